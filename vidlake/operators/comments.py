@@ -115,7 +115,8 @@ def feed_cut_diagnostics(comment_pages: DataFrame) -> DataFrame:
         .where(F.col("page_no") < F.col("_cut_page"))
         .groupBy(*FEED).agg(F.sum("n_items").alias("_before"))
     )
-    out = cuts.join(before, on=FEED, how="left")
+    # A feed whose pages are all empty has no items, hence no row.
+    out = cuts.where(F.col("items") > 0).join(before, on=FEED, how="left")
     first_break = F.when(
         F.col("cut").isNotNull(), F.coalesce(F.col("_before"), F.lit(0)) + F.col("cut.break_pos")
     ).cast("bigint")
