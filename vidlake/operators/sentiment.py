@@ -1,15 +1,17 @@
 """Binary sentiment model over short texts, trained and applied with Spark ML.
 
 Texts are lower-cased and split into word tokens (emoji and non-Latin words
-included), hashed into a sparse term-frequency vector, IDF-weighted and fed to
-a logistic regression.  Training, scoring and evaluation all run as Spark jobs.
+included) and hashed into a sparse term-frequency vector.  An L1-regularised
+logistic regression then keeps the few words that carry sentiment and ignores
+the filler, which generalises well from small labelled sets.  Training,
+scoring and evaluation all run as Spark jobs.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +33,12 @@ def held_out(examples: DataFrame, folds: int = 5) -> tuple[DataFrame, DataFrame]
     return examples.where(~test), examples.where(test)
 
 
-def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.05) -> Pipeline:
+def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.02) -> Pipeline:
     return Pipeline(stages=[
         SQLTransformer(statement="SELECT *, coalesce(text, '') AS _text FROM __THIS__"),
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[\s\p{Punct}]+", toLowercase=True),
-        NGram(n=2, inputCol="_words", outputCol="_bigrams"),
-        SQLTransformer(statement="SELECT *, concat(_words, _bigrams) AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="features", minDocFreq=1),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=100),
+        HashingTF(inputCol="_words", outputCol="features", numFeatures=num_features),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=1.0, maxIter=100),
     ])
 
 
