@@ -88,46 +88,78 @@ def _chain_pages(pages_by_endpoint: dict[str, DataFrame]) -> DataFrame:
 def page_chain_order(pages_by_endpoint: dict[str, DataFrame], checkpoint: bool = True) -> DataFrame:
     """Position of each page in its feed's token chain, walked from the first page.
 
-    The walk is a parallel list ranking by pointer doubling: each page knows
-    the page 2^j steps ahead, and the set of reached pages doubles its reach
-    each round, keeping the smallest position per page.  Rounds grow with the
-    logarithm of the longest feed; no feed is ever gathered into one task.
+    Well-formed feeds (one first page, consecutive page numbers, each token
+    leading to the next page) are recognised with one join and one aggregation
+    and need no walk.  The rest are ranked in parallel by pointer doubling: each
+    page knows the page 2^j steps ahead, and the set of reached pages doubles
+    its reach each round, keeping the smallest position per page.  Rounds grow
+    with the logarithm of the longest irregular feed; no feed is ever gathered
+    into one task.
     """
     pages = _chain_pages(pages_by_endpoint)
     return _rank_chains(pages, checkpoint)[0]
 
 
-def _rank_chains(pages: DataFrame, checkpoint: bool) -> tuple[DataFrame, DataFrame]:
+def _rank_chains(pages: DataFrame, checkpoint: bool, checkpoint_every: int = 3) -> tuple[DataFrame, DataFrame]:
     key = FEED_KEY + ["page_no"]
+    if checkpoint:
+        checkpoint_root(pages.sparkSession)
+    pages = pages.persist()
     # A token leads to a page only when exactly one page of the feed carries it.
     carriers = pages.where(F.col("page_token").isNotNull()).groupBy(*FEED_KEY, "page_token").agg(
         F.count(F.lit(1)).alias("_carriers"), F.min("page_no").alias("_to")
     )
     unique = carriers.where(F.col("_carriers") == 1).select(*FEED_KEY, F.col("page_token").alias("next_page_token"), "_to")
-    step = pages.join(unique, on=FEED_KEY + ["next_page_token"], how="inner").select(*key, "_to")
-
-    def persist(df: DataFrame) -> DataFrame:
-        # Each round's result is written out so the lineage stays short.
-        return df.checkpoint() if checkpoint else df.cache()
-
-    if checkpoint:
-        checkpoint_root(pages.sparkSession)
-
-    reached = persist(pages.where(F.col("page_token").isNull()).select(*key, F.lit(0).alias("chain_pos")))
-    jump = persist(step)
-    longest = pages.groupBy(*FEED_KEY).count().agg(F.max("count")).first()[0] or 0
-    span = 1
+    step = pages.join(unique, on=FEED_KEY + ["next_page_token"], how="inner").select(*key, "_to").persist()
+
+    # Fast path: a feed whose single first page has its lowest page_no, whose page
+    # numbers are consecutive and whose every token leads to page_no + 1 is a
+    # well-formed chain, and its chain position is simply page_no - first page_no.
+    linked = pages.join(step, on=key, how="left")
+    feeds = linked.groupBy(*FEED_KEY).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("page_no").alias("_lo"), F.max("page_no").alias("_hi"),
+        F.count_if(F.col("page_token").isNull()).alias("_firsts"),
+        F.min(F.when(F.col("page_token").isNull(), F.col("page_no"))).alias("_first_no"),
+        F.count_if(F.col("_to") == F.col("page_no") + 1).alias("_good_steps"),
+    )
+    well_formed = (
+        (F.col("_firsts") == 1) & (F.col("_first_no") == F.col("_lo"))
+        & (F.col("_hi") - F.col("_lo") + 1 == F.col("_n")) & (F.col("_good_steps") == F.col("_n") - 1)
+    )
+    feeds = feeds.withColumn("_simple", well_formed).persist()
+    simple = pages.join(feeds.where("_simple").select(*FEED_KEY, "_lo"), on=FEED_KEY, how="inner").select(
+        *key, (F.col("page_no") - F.col("_lo")).alias("chain_pos"))
+    other_feeds = feeds.where(~F.col("_simple")).select(*FEED_KEY)
+    other = pages.join(other_feeds, on=FEED_KEY, how="left_semi")
+    longest = feeds.where(~F.col("_simple")).agg(F.max("_n")).first()[0] or 0
+
+    # Other feeds: parallel list ranking by pointer doubling.
+    jump = step.join(other_feeds, on=FEED_KEY, how="left_semi").persist()
+    reached = other.where(F.col("page_token").isNull()).select(*key, F.lit(0).alias("chain_pos")).persist()
+    held = [jump, reached]
+    span, round_no = 1, 0
     while span < longest:
+        round_no += 1
         ahead = reached.withColumnRenamed("page_no", "_from").join(
             jump.withColumnRenamed("page_no", "_from"), on=FEED_KEY + ["_from"], how="inner"
         ).select(*FEED_KEY, F.col("_to").alias("page_no"), (F.col("chain_pos") + span).alias("chain_pos"))
-        reached = persist(reached.unionByName(ahead).groupBy(*key).agg(F.min("chain_pos").alias("chain_pos")))
+        reached = reached.unionByName(ahead).groupBy(*key).agg(F.min("chain_pos").alias("chain_pos"))
         span *= 2
         if span < longest:
             second = jump.select(*FEED_KEY, F.col("page_no").alias("_to"), F.col("_to").alias("_to2"))
-            jump = persist(jump.join(second, on=FEED_KEY + ["_to"], how="inner").select(
-                *FEED_KEY, "page_no", F.col("_to2").alias("_to")))
-    order = reached.select(*key, F.col("chain_pos").cast("int"))
+            jump = jump.join(second, on=FEED_KEY + ["_to"], how="inner").select(
+                *FEED_KEY, "page_no", F.col("_to2").alias("_to"))
+        if checkpoint and round_no % checkpoint_every == 0:
+            # Written to the shared checkpoint folder: lineage and recovery work stay short,
+            # and the cached rounds before it can be released.
+            reached, jump = reached.checkpoint(), jump.checkpoint()
+            for df in held:
+                df.unpersist()
+            held = []
+        else:
+            reached, jump = reached.persist(), jump.persist()
+            held += [reached, jump]
+    order = simple.unionByName(reached).select(*key, F.col("chain_pos").cast("int"))
     return order, pages
 
 

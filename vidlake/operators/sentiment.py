@@ -33,12 +33,12 @@ def held_out(examples: DataFrame, folds: int = 5) -> tuple[DataFrame, DataFrame]
     return examples.where(~test), examples.where(test)
 
 
-def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.02) -> Pipeline:
+def sentiment_pipeline(num_features: int = 1 << 16, reg: float = 0.02) -> Pipeline:
     return Pipeline(stages=[
         SQLTransformer(statement="SELECT *, coalesce(text, '') AS _text FROM __THIS__"),
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[\s\p{Punct}]+", toLowercase=True),
         HashingTF(inputCol="_words", outputCol="features", numFeatures=num_features),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=1.0, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=1.0, maxIter=50),
     ])
 
 

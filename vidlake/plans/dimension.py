@@ -39,12 +39,14 @@ def _merged_days(spark: SparkSession, root: str) -> list[tuple[int, date]]:
     return sorted((r["version"], r["load_day"]) for r in log.collect())
 
 
-def current(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed version of the table."""
-    merged = _merged_days(spark, root)
-    if not merged:
+def current(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """A committed version of the table (the latest one by default)."""
+    if version is None:
+        merged = _merged_days(spark, root)
+        version = merged[-1][0] if merged else 0
+    if version == 0:
         return spark.createDataFrame([], DIMENSION_SCHEMA)
-    return spark.read.schema(DIMENSION_SCHEMA).parquet(f"{root}/v={merged[-1][0]:06d}")
+    return spark.read.schema(DIMENSION_SCHEMA).parquet(f"{root}/v={version:06d}")
 
 
 def merge_day(table: DataFrame, day_rows: DataFrame) -> DataFrame:
@@ -79,9 +81,9 @@ def upsert_video_dimension(spark: SparkSession, video_lake: DataFrame, root: str
     for day in days:
         if day in done or (last_done is not None and day < last_done):
             continue
-        table = current(spark, root)
+        table = current(spark, root, version)
         version += 1
         merge_day(table, for_load_day(video_lake, day)).write.mode("overwrite").parquet(f"{root}/v={version:06d}")
         (spark.createDataFrame([(version, day)], "version int, load_day date")
          .write.mode("append").parquet(f"{root}/_merge_log"))
-    return current(spark, root).select(*COLUMNS)
+    return current(spark, root, version).select(*COLUMNS)
