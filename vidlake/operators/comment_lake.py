@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.functions.parsing import author_key, has_author_key, utc_day
-from vidlake.operators.ordering import asc, desc_int, first_per_group, order_key
+from vidlake.operators.ordering import asc, desc, first_per_group
 from vidlake.operators.ranking import number_within_groups, top_k_per_group
 from vidlake.sources.lake import load_day
 
@@ -22,11 +22,9 @@ DEDUP_COLUMNS = ["comment_id", "channel_id", "video_id", "text", "author", "publ
 def dedup_comment_lake(comment_lake: DataFrame) -> DataFrame:
     """One row per comment_id: earliest load, then most likes, then smallest values."""
     rows = comment_lake.where(F.col("comment_id").isNotNull()).withColumn("loaded_on", load_day())
-    key = order_key(
-        asc("year"), asc("month"), asc("day"), desc_int("like_count"),
-        asc("channel_id"), asc("video_id"), asc("text"), asc("author"), asc("published_at"),
-    )
-    return first_per_group(rows, ["comment_id"], key, DEDUP_COLUMNS)
+    order = [asc("year"), asc("month"), asc("day"), desc("like_count"),
+             asc("channel_id"), asc("video_id"), asc("text"), asc("author"), asc("published_at")]
+    return first_per_group(rows, ["comment_id"], order, DEDUP_COLUMNS)
 
 
 def with_author_key(comments: DataFrame) -> DataFrame:

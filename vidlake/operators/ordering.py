@@ -1,38 +1,29 @@
-"""Order keys and per-group selection helpers.
+"""Per-group selection: keep the first row of each key in a given order.
 
-``first_per_group`` picks one row per key with ``min_by`` over a composite
-order key, which Spark computes as a partial (map-side) then final aggregate,
-so repeated copies are reduced before they are shuffled.  Order keys are built
-as structs whose ascending order equals the requested mixed order.
+``row_number() = 1`` over the key lets Spark plan a partial window group limit
+before the shuffle, so repeated copies are reduced map-side and each key's
+rows are then sorted once.  Groups here are small (copies of one comment, one
+video-day or one video), so a window partition never grows with the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def asc(c: str | Column, nulls_last: bool = True) -> list[Column]:
-    col = F.col(c) if isinstance(c, str) else c
-    flag = col.isNull() if nulls_last else col.isNotNull()
-    return [flag, col]
-
-
-def desc_int(c: str | Column, nulls_last: bool = True) -> list[Column]:
-    """Descending order of an integral column (bitwise NOT reverses it without overflow)."""
-    col = F.col(c) if isinstance(c, str) else c
-    flag = col.isNull() if nulls_last else col.isNotNull()
-    return [flag, F.bitwise_not(col)]
+def first_per_group(df: DataFrame, keys: list[str], order: list[Column], columns: list[str] | None = None) -> DataFrame:
+    """One row per ``keys``: the first in ``order``; returns ``columns`` (all by default)."""
+    columns = columns or df.columns
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).select(*columns)
 
 
-def order_key(*parts: list[Column]) -> Column:
-    fields = [p for part in parts for p in part]
-    return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
+def asc(c: str) -> Column:
+    """Ascending, NULLs last (strings compare in binary order)."""
+    return F.col(c).asc_nulls_last()
 
 
-def first_per_group(df: DataFrame, keys: list[str], key: Column, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``keys``: the row with the smallest ``key``; returns ``columns``."""
-    columns = columns or df.columns
-    payload = [c for c in columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*payload), key).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*columns)
+def desc(c: str) -> Column:
+    """Descending, NULLs last (NULL counts as the lowest value)."""
+    return F.col(c).desc_nulls_last()

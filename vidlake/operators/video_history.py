@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake.functions.parsing import utc_day, utc_midnight
-from vidlake.operators.ordering import asc, desc_int, first_per_group, order_key
+from vidlake.operators.ordering import asc, desc, first_per_group
 from vidlake.operators.ranking import top_k_per_group
 from vidlake.sources.lake import load_day
 
@@ -22,8 +22,8 @@ SNAPSHOT_COLUMNS = ["video_id", "snapshot_date", "channel_id", "title", "publish
 COUNTERS = ["view_count", "like_count", "comment_count"]
 
 
-def _latest_load_key(*counters: str) -> list[list[Column]]:
-    return [desc_int("year"), desc_int("month"), desc_int("day"), *[desc_int(c) for c in counters]]
+def _latest_load_order(*counters: str) -> list[Column]:
+    return [desc("year"), desc("month"), desc("day"), *[desc(c) for c in counters]]
 
 
 def video_day_snapshots(video_lake: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def video_day_snapshots(video_lake: DataFrame) -> DataFrame:
     rows = video_lake.where(F.col("video_id").isNotNull() & F.col("date").isNotNull()).select(
         "*", utc_day("date").alias("snapshot_date"), load_day().alias("loaded_on")
     )
-    key = order_key(*_latest_load_key(*COUNTERS), asc("channel_id"), asc("title"), asc("published_at"))
-    return first_per_group(rows, ["video_id", "snapshot_date"], key, SNAPSHOT_COLUMNS)
+    order = _latest_load_order(*COUNTERS) + [asc("channel_id"), asc("title"), asc("published_at")]
+    return first_per_group(rows, ["video_id", "snapshot_date"], order, SNAPSHOT_COLUMNS)
 
 
 def latest_video_snapshot(snapshots: DataFrame) -> DataFrame:
@@ -68,9 +68,9 @@ def channel_day_snapshots(channel_lake: DataFrame) -> DataFrame:
     rows = channel_lake.where(F.col("channel_id").isNotNull() & F.col("date").isNotNull()).select(
         "*", utc_day("date").alias("snapshot_date")
     )
-    key = order_key(*_latest_load_key("subscriber_count", "view_count", "video_count"))
+    order = _latest_load_order("subscriber_count", "view_count", "video_count")
     cols = ["channel_id", "snapshot_date", "subscriber_count", "view_count", "video_count"]
-    return first_per_group(rows, ["channel_id", "snapshot_date"], key, cols)
+    return first_per_group(rows, ["channel_id", "snapshot_date"], order, cols)
 
 
 def channel_daily_growth(channel_lake: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vidlake.functions.parsing import counter_or_zero, parse_iso_utc
 from vidlake.operators.channels import uploads_playlists
-from vidlake.operators.ordering import asc, first_per_group, order_key
+from vidlake.operators.ordering import asc, first_per_group
 from vidlake.operators.ranking import number_within_groups
 from vidlake.sources.pages import page_items
 
@@ -73,9 +73,8 @@ def chosen_video_items(video_pages: DataFrame) -> DataFrame:
     """One detail item per (snapshot_date, id): smallest request_key, then earliest place."""
     items = page_items(video_pages).where(F.col("item.id").isNotNull())
     items = items.withColumn("video_id", F.col("item.id"))
-    key = order_key(asc("request_key"), asc("page_no"), asc("pos"))
     return first_per_group(
-        items, ["snapshot_date", "video_id"], key,
+        items, ["snapshot_date", "video_id"], [asc("request_key"), asc("page_no"), asc("pos")],
         ["snapshot_date", "video_id", "request_key", "page_no", "pos", "item"],
     )
 

@@ -18,7 +18,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.operators.ordering import asc, desc_int, first_per_group, order_key
+from pyspark.sql import Window
+
+from vidlake.operators.ordering import asc, desc
 from vidlake.operators.video_history import video_day_snapshots
 from vidlake.sources.lake import for_load_day
 
@@ -56,15 +58,12 @@ def merge_day(table: DataFrame, day_rows: DataFrame) -> DataFrame:
         F.col("snapshot_date").alias("last_snapshot"), "loaded_on", F.col("snapshot_date").alias("first_seen"),
     )
     both = table.unionByName(incoming)
-    key = order_key(desc_int(F.unix_date("last_snapshot")), desc_int(F.unix_date("loaded_on")),
-                    desc_int("view_count"), desc_int("like_count"), desc_int("comment_count"),
-                    asc("channel_id"), asc("title"), asc("published_at"))
-    payload = ["channel_id", "title", "published_at", "view_count", "like_count", "comment_count",
-               "last_snapshot", "loaded_on"]
-    merged = both.groupBy("video_id").agg(
-        F.min_by(F.struct(*payload), key).alias("_row"), F.min("first_seen").alias("first_seen")
-    )
-    return merged.select("video_id", "_row.*", "first_seen")
+    video = Window.partitionBy("video_id")
+    preferred = video.orderBy(desc("last_snapshot"), desc("loaded_on"), desc("view_count"), desc("like_count"),
+                              desc("comment_count"), asc("channel_id"), asc("title"), asc("published_at"))
+    ranked = both.withColumn("first_seen", F.min("first_seen").over(video)).withColumn(
+        "_pick", F.row_number().over(preferred))
+    return ranked.where(F.col("_pick") == 1).drop("_pick")
 
 
 def upsert_video_dimension(spark: SparkSession, video_lake: DataFrame, root: str) -> DataFrame:

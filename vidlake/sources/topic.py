@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidlake.functions.codec import encode_json
+from vidlake.functions.parsing import utc_midnight
 
 TOPIC_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -80,13 +81,18 @@ def subscribe(
     return reader.parquet(_stream_path(spark, path)).where(F.col("topic") == topic)
 
 
-def as_messages(records: DataFrame, topic: str, fields: list[str]) -> DataFrame:
-    """Records as keyless JSON messages in topic-row shape (file topics)."""
+def as_messages(records: DataFrame, topic: str, fields: list[str], published: date | None = None) -> DataFrame:
+    """Records as keyless JSON messages in topic-row shape (file topics).
+
+    The message time is 00:00 UTC of the ``published`` day, so publishing never
+    reads a clock and a re-published day carries the same times.
+    """
+    stamp = utc_midnight(published) if published else F.lit(None).cast("timestamp")
     return records.select(
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
         F.monotonically_increasing_id().alias("offset"),
-        F.current_timestamp().alias("timestamp"),
+        stamp.alias("timestamp"),
         F.lit(1).alias("timestamp_type"),
         F.lit(None).cast("binary").alias("key"),
         encode_json(fields).alias("value"),
@@ -127,7 +133,7 @@ def publish(
         return False
     # New files land directly in the topic folder, where a file stream finds them;
     # the log folder starts with '_' so readers of the topic skip it.
-    as_messages(records, topic, fields).write.mode("append").parquet(path)
+    as_messages(records, topic, fields, run_date).write.mode("append").parquet(path)
     if run_date is not None:
         (spark.createDataFrame([(run_date,)], "run_date date")
          .write.mode("append").parquet(f"{path}/_publish_log"))
