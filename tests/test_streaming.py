@@ -75,3 +75,16 @@ def test_comment_load_keeps_text_exactly(spark, scratch):
     load_messages(spark, COMMENT, dt.date(2025, 3, 16), topic, lake, cp)
     row = read_lake(spark, lake, COMMENT).first()
     assert (row["text"], row["author"], row["like_count"], row["day"]) == ("  café ☕ ", "Ann ", 3, 16)
+
+
+def test_publishing_a_day_twice_puts_it_on_the_topic_once(spark, scratch):
+    from vidlake.sources.topic import publish, read_topic
+
+    # Made-up records; the second publish of the same day is skipped, also without its log entry.
+    recs = spark.createDataFrame([("UCa", "v1")], "channel_id string, video_id string")
+    day = dt.date(2025, 3, 11)
+    assert publish(recs, "video_stats", ["channel_id", "video_id"], path=f"{scratch}/t", run_date=day)
+    assert not publish(recs, "video_stats", ["channel_id", "video_id"], path=f"{scratch}/t", run_date=day)
+    spark.createDataFrame([], "run_date date").write.mode("overwrite").parquet(f"{scratch}/t/_publish_log")
+    assert not publish(recs, "video_stats", ["channel_id", "video_id"], path=f"{scratch}/t", run_date=day)
+    assert read_topic(spark, f"{scratch}/t", "video_stats").count() == 1

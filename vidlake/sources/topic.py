@@ -99,12 +99,25 @@ def as_messages(records: DataFrame, topic: str, fields: list[str], published: da
     )
 
 
-def _published(spark: SparkSession, path: str, run_date: date) -> bool:
+def _published(spark: SparkSession, path: str, topic: str, run_date: date) -> bool:
+    """Whether run_date is already on the file topic.
+
+    The publish log answers quickly; without an entry, the topic itself is
+    checked for messages stamped with that day (a filter the Parquet scan
+    pushes down), which covers a run that stopped after writing its messages
+    but before logging them.
+    """
     try:
         log = spark.read.parquet(f"{path}/_publish_log")
-    except Exception:  # no log yet: nothing was published
+        if log.where(F.col("run_date") == F.lit(run_date)).limit(1).count() > 0:
+            return True
+    except Exception:  # no log yet
+        pass
+    try:
+        messages = read_topic(spark, path, topic)
+    except Exception:  # no topic folder yet
         return False
-    return log.where(F.col("run_date") == F.lit(run_date)).limit(1).count() > 0
+    return messages.where(F.col("timestamp") == utc_midnight(run_date)).limit(1).count() > 0
 
 
 def publish(
@@ -129,7 +142,7 @@ def publish(
          .option("kafka.bootstrap.servers", bootstrap_servers)
          .option("topic", topic).save())
         return True
-    if run_date is not None and _published(spark, path, run_date):
+    if run_date is not None and _published(spark, path, topic, run_date):
         return False
     # New files land directly in the topic folder, where a file stream finds them;
     # the log folder starts with '_' so readers of the topic skip it.
