@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidlake.sources.pages import page_items
+from vidlake.sources.pages import CHANNEL_FIELDS, fields, page_items
 
 
 def channel_page_items(channel_pages: DataFrame) -> DataFrame:
     """Every item of every distinct channel page, API text values unparsed."""
-    items = page_items(channel_pages)
+    items = page_items(channel_pages, CHANNEL_FIELDS)
     return items.select(
         "snapshot_date", "request_key", "page_no", "pos",
         F.col("item.id").alias("channel_id"),
-        F.col("item.snippet.title").alias("title"),
-        F.col("item.snippet.description").alias("description"),
-        F.col("item.snippet.publishedAt").alias("published_at_text"),
-        F.col("item.snippet.country").alias("country"),
-        F.col("item.statistics.viewCount").alias("view_count_text"),
-        F.col("item.statistics.subscriberCount").alias("subscriber_count_text"),
-        F.col("item.statistics.videoCount").alias("video_count_text"),
-        F.col("item.contentDetails.relatedPlaylists.uploads").alias("uploads_playlist"),
+        F.col("item.title").alias("title"),
+        F.col("item.description").alias("description"),
+        F.col("item.publishedAt").alias("published_at_text"),
+        F.col("item.country").alias("country"),
+        F.col("item.viewCount").alias("view_count_text"),
+        F.col("item.subscriberCount").alias("subscriber_count_text"),
+        F.col("item.videoCount").alias("video_count_text"),
+        F.col("item.uploads").alias("uploads_playlist"),
     )
 
 
@@ -31,18 +31,18 @@ def uploads_playlists(channel_pages: DataFrame) -> DataFrame:
     The first item is the one at the lowest (page_no, pos); later items on the
     page are ignored even when they name another playlist.
     """
-    items = page_items(channel_pages)
+    items = page_items(channel_pages, fields(CHANNEL_FIELDS, "uploads"))
     first = items.groupBy("snapshot_date", "request_key").agg(
-        F.min_by(F.col("item.contentDetails.relatedPlaylists.uploads"), F.struct("page_no", "pos")).alias("playlist_id")
+        F.min_by(F.col("item.uploads"), F.struct("page_no", "pos")).alias("playlist_id")
     )
     return first.where(F.col("playlist_id").isNotNull()).select(
         "snapshot_date", F.col("request_key").alias("channel_id"), "playlist_id"
     )
 
 
-def last_items(channel_pages: DataFrame) -> DataFrame:
+def last_items(channel_pages: DataFrame, item_fields: dict[str, str] = CHANNEL_FIELDS) -> DataFrame:
     """Per (snapshot_date, request_key): the last item returned, and how many there were."""
-    items = page_items(channel_pages)
+    items = page_items(channel_pages, item_fields)
     last = items.groupBy("snapshot_date", "request_key").agg(
         F.max_by(F.struct("page_no", "pos", "item"), F.struct("page_no", "pos")).alias("_last"),
         F.count("*").cast("int").alias("items_returned"),
@@ -52,9 +52,9 @@ def last_items(channel_pages: DataFrame) -> DataFrame:
 
 def last_channel_item(channel_pages: DataFrame) -> DataFrame:
     """The item an overwrite-in-a-loop collector keeps: the last one returned."""
-    return last_items(channel_pages).select(
+    return last_items(channel_pages, fields(CHANNEL_FIELDS, "id", "title")).select(
         "snapshot_date", "request_key",
         F.col("item.id").alias("channel_id"),
-        F.col("item.snippet.title").alias("title"),
+        F.col("item.title").alias("title"),
         "items_returned",
     )

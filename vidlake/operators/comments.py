@@ -16,34 +16,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.functions.parsing import date_prefix, parse_iso_utc
-from vidlake.sources.pages import distinct_pages, page_items
+from vidlake.sources.pages import COMMENT_FIELDS, distinct_pages, fields, page_items
 
 FEED = ["snapshot_date", "video_id"]
-_TOP = ("snippet", "topLevelComment", "snippet")
-
-
-def _top(x: Column, field: str) -> Column:
-    for part in _TOP:
-        x = x[part]
-    return x[field]
+# Fields a collected comment record needs.
+RECORD_FIELDS = fields(COMMENT_FIELDS, "id", "textDisplay", "authorDisplayName", "publishedAt", "likeCount")
+# Fields the feed cut itself needs.
+CUT_FIELDS = fields(COMMENT_FIELDS, "id", "publishedAt")
 
 
 def thread_columns(item: str = "item") -> list[Column]:
-    top = f"{item}.snippet.topLevelComment.snippet"
     return [
         F.col(f"{item}.id").alias("comment_id"),
-        F.col(f"{top}.textDisplay").alias("text"),
-        F.col(f"{top}.authorDisplayName").alias("author"),
-        F.col(f"{top}.publishedAt").alias("published_at_text"),
-        parse_iso_utc(F.col(f"{top}.publishedAt")).alias("published_at"),
-        F.col(f"{top}.likeCount").alias("like_count"),
-        F.col(f"{item}.snippet.totalReplyCount").alias("reply_count"),
+        F.col(f"{item}.textDisplay").alias("text"),
+        F.col(f"{item}.authorDisplayName").alias("author"),
+        F.col(f"{item}.publishedAt").alias("published_at_text"),
+        parse_iso_utc(F.col(f"{item}.publishedAt")).alias("published_at"),
+        F.col(f"{item}.likeCount").alias("like_count"),
+        F.col(f"{item}.totalReplyCount").alias("reply_count"),
     ]
 
 
 def comment_thread_items(comment_pages: DataFrame) -> DataFrame:
     """One typed row per thread of every distinct comment page, at its feed place."""
-    items = page_items(comment_pages)
+    items = page_items(comment_pages, COMMENT_FIELDS)
     return items.select(
         "snapshot_date", F.col("request_key").alias("video_id"), "page_no", "pos", *thread_columns()
     )
@@ -51,14 +47,18 @@ def comment_thread_items(comment_pages: DataFrame) -> DataFrame:
 
 def posted_on(day_text: Column):
     """Item test: the publishedAt text before its first 'T' equals ``day_text``; NULL fails."""
-    return lambda x: F.coalesce(date_prefix(_top(x, "publishedAt")) == day_text, F.lit(False))
+    return lambda x: F.coalesce(date_prefix(x["publishedAt"]) == day_text, F.lit(False))
 
 
-def feed_pages(comment_pages: DataFrame) -> DataFrame:
-    """Distinct feed pages with per-page counts and the page's first failing position."""
+def feed_pages(comment_pages: DataFrame, item_fields: dict[str, str] = CUT_FIELDS) -> DataFrame:
+    """Distinct feed pages with per-page counts and the page's first failing position.
+
+    ``item_fields`` are the item fields kept for the rows that survive the cut;
+    ``publishedAt`` is always read, as the cut is decided on it.
+    """
     test = posted_on(F.col("snapshot_date").cast("string"))
     first_fail = F.array_position(F.transform("items", test), False)
-    return distinct_pages(comment_pages).select(
+    return distinct_pages(comment_pages, {**item_fields, **fields(COMMENT_FIELDS, "publishedAt")}).select(
         "snapshot_date", F.col("request_key").alias("video_id"), "page_no", "items",
         F.size("items").cast("bigint").alias("n_items"),
         F.size(F.filter("items", test)).cast("bigint").alias("n_same"),
@@ -88,9 +88,9 @@ def _kept_pages(pages: DataFrame, cuts: DataFrame) -> DataFrame:
     return trimmed.withColumn("items", F.slice("items", 1, F.col("_keep"))).drop("_keep", "cut")
 
 
-def take_while_items(comment_pages: DataFrame) -> DataFrame:
+def take_while_items(comment_pages: DataFrame, item_fields: dict[str, str] = CUT_FIELDS) -> DataFrame:
     """Items of the leading same-day run of every feed, one row per item."""
-    pages = feed_pages(comment_pages)
+    pages = feed_pages(comment_pages, item_fields)
     kept = _kept_pages(pages, feed_cuts(pages))
     return kept.select(*FEED, "page_no", F.posexplode("items").alias("pos", "item"))
 
@@ -100,13 +100,13 @@ def same_day_comment_feed(comment_pages: DataFrame) -> DataFrame:
     items = take_while_items(comment_pages)
     return items.select(
         *FEED, "page_no", "pos", F.col("item.id").alias("comment_id"),
-        parse_iso_utc(F.col("item.snippet.topLevelComment.snippet.publishedAt")).alias("published_at"),
+        parse_iso_utc(F.col("item.publishedAt")).alias("published_at"),
     )
 
 
 def feed_cut_diagnostics(comment_pages: DataFrame) -> DataFrame:
     """Per feed: items, kept by take-while, kept by a plain date filter, first break index."""
-    pages = feed_pages(comment_pages)
+    pages = feed_pages(comment_pages, fields(COMMENT_FIELDS, "publishedAt"))
     cuts = feed_cuts(pages)
     cut_pages = cuts.where(F.col("cut").isNotNull()).select(*FEED, F.col("cut.page_no").alias("_cut_page"))
     before = (
@@ -130,7 +130,9 @@ def feed_cut_diagnostics(comment_pages: DataFrame) -> DataFrame:
 
 def repeated_feed_threads(comment_pages: DataFrame) -> DataFrame:
     """Threads found at two or more places of one day's feed of a video."""
-    items = comment_thread_items(comment_pages).where(F.col("comment_id").isNotNull())
+    items = page_items(comment_pages, fields(COMMENT_FIELDS, "id")).select(
+        "snapshot_date", F.col("request_key").alias("video_id"), "page_no", "pos", F.col("item.id").alias("comment_id")
+    ).where(F.col("comment_id").isNotNull())
     grouped = items.groupBy("snapshot_date", "video_id", "comment_id").agg(
         F.count("*").alias("occurrences"), F.min(F.struct("page_no", "pos")).alias("_first")
     )
@@ -146,5 +148,5 @@ def matching_items(comment_pages: DataFrame) -> DataFrame:
     The plain date filter used to rebuild past days: NULL dates are dropped and
     other-day comments are skipped rather than ending the feed.
     """
-    items = page_items(comment_pages).withColumnRenamed("request_key", "video_id")
+    items = page_items(comment_pages, RECORD_FIELDS).withColumnRenamed("request_key", "video_id")
     return items.where(posted_on(F.col("snapshot_date").cast("string"))(F.col("item")))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from vidlake.functions.parsing import counter_or_zero, is_integer_text
 from vidlake.session import checkpoint_root
-from vidlake.sources.pages import PAGE_KEY, distinct_pages, page_items
+from vidlake.sources.pages import (
+    CHANNEL_FIELDS, COMMENT_FIELDS, PAGE_KEY, PLAYLIST_FIELDS, VIDEO_FIELDS, fields, page_items, page_keys,
+)
 
 INT32_MIN, INT32_MAX = -2_147_483_648, 2_147_483_647
 
@@ -23,12 +25,20 @@ COUNTER_FIELDS = {
 }
 
 
+# One small leaf per endpoint whose array has one entry per item: item counts are
+# taken from it, so counting items never reads the item payloads.
+_COUNT_LEAF = {
+    "channels": CHANNEL_FIELDS["id"], "playlist_items": PLAYLIST_FIELDS["videoId"],
+    "videos": VIDEO_FIELDS["id"], "comment_threads": COMMENT_FIELDS["id"],
+}
+
+
 def landed_page_duplicates(pages_by_endpoint: dict[str, DataFrame]) -> DataFrame:
     """Per endpoint and day: landed rows, distinct pages, extra copies and items."""
     out = None
     for endpoint, pages in pages_by_endpoint.items():
         per_page = pages.groupBy(*PAGE_KEY).agg(
-            F.count(F.lit(1)).alias("_copies"), F.max(F.size("items")).alias("_items")
+            F.count(F.lit(1)).alias("_copies"), F.max(F.size(F.col(f"items.{_COUNT_LEAF[endpoint]}"))).alias("_items")
         )
         per_day = per_page.groupBy("snapshot_date").agg(
             F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("pages"), F.sum("_items").cast("bigint").alias("items")
@@ -43,9 +53,10 @@ def landed_page_duplicates(pages_by_endpoint: dict[str, DataFrame]) -> DataFrame
 
 def counter_cells(pages: DataFrame, endpoint: str) -> DataFrame:
     """One row per item and counter with the raw text (landed copies once)."""
-    items = page_items(pages)
+    catalog = CHANNEL_FIELDS if endpoint == "channels" else VIDEO_FIELDS
+    items = page_items(pages, fields(catalog, "id", *COUNTER_FIELDS[endpoint]))
     cells = F.array(*[
-        F.struct(F.lit(f).alias("counter"), F.col(f"item.statistics.{f}").alias("raw_text"))
+        F.struct(F.lit(f).alias("counter"), F.col(f"item.{f}").alias("raw_text"))
         for f in COUNTER_FIELDS[endpoint]
     ])
     return items.select(
@@ -78,7 +89,7 @@ FEED_KEY = ["endpoint", "snapshot_date", "request_key"]
 def _chain_pages(pages_by_endpoint: dict[str, DataFrame]) -> DataFrame:
     out = None
     for endpoint, pages in pages_by_endpoint.items():
-        rows = distinct_pages(pages).select(
+        rows = page_keys(pages, "page_token", "next_page_token").select(
             F.lit(endpoint).alias("endpoint"), "snapshot_date", "request_key", "page_no", "page_token", "next_page_token"
         )
         out = rows if out is None else out.unionByName(rows)

@@ -10,20 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidlake.sources.pages import page_items
+from vidlake.sources.pages import CHANNEL_FIELDS, COMMENT_FIELDS, VIDEO_FIELDS, fields, page_items
 
-_TOP = "snippet.topLevelComment.snippet"
-
-# Required item fields per endpoint, in reporting order: (path in the item, reported name).
+# Required item fields per endpoint, in reporting order (short names of the page readers).
 REQUIRED_FIELDS = {
-    "channels": [("id", "id"), ("snippet.title", "title"),
-                 ("snippet.description", "description"), ("snippet.publishedAt", "publishedAt")],
-    "videos": [("id", "id"), ("snippet.title", "title"),
-               ("snippet.description", "description"), ("snippet.publishedAt", "publishedAt")],
-    "comment_threads": [("id", "id"), (f"{_TOP}.textDisplay", "textDisplay"),
-                        (f"{_TOP}.authorDisplayName", "authorDisplayName"),
-                        (f"{_TOP}.publishedAt", "publishedAt")],
+    "channels": ["id", "title", "description", "publishedAt"],
+    "videos": ["id", "title", "description", "publishedAt"],
+    "comment_threads": ["id", "textDisplay", "authorDisplayName", "publishedAt"],
 }
+_CATALOGS = {"channels": CHANNEL_FIELDS, "videos": VIDEO_FIELDS, "comment_threads": COMMENT_FIELDS}
 
 
 class RejectedItemsError(ValueError):
@@ -35,7 +30,7 @@ def missing_fields(endpoint: str, item: str = "item") -> Column:
 
     A field is missing when it, or any struct above it, is NULL; empty text is present.
     """
-    names = [F.when(F.col(f"{item}.{path}").isNull(), F.lit(name)) for path, name in REQUIRED_FIELDS[endpoint]]
+    names = [F.when(F.col(f"{item}.{name}").isNull(), F.lit(name)) for name in REQUIRED_FIELDS[endpoint]]
     joined = F.concat_ws(",", *names)
     return F.when(joined != "", joined)
 
@@ -59,7 +54,8 @@ def rejected_items(channel_pages: DataFrame, video_pages: DataFrame, comment_pag
     """Every landed item lacking a required field, across the three detail endpoints."""
     out = None
     for endpoint, pages in (("channels", channel_pages), ("videos", video_pages), ("comment_threads", comment_pages)):
-        _, rejects = split_valid(page_items(pages), endpoint)
+        items = page_items(pages, fields(_CATALOGS[endpoint], *REQUIRED_FIELDS[endpoint]))
+        _, rejects = split_valid(items, endpoint)
         rows = reject_rows(rejects, endpoint)
         out = rows if out is None else out.unionByName(rows)
     return out

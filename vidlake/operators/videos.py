@@ -9,17 +9,19 @@ from vidlake.functions.parsing import counter_or_zero, parse_iso_utc
 from vidlake.operators.channels import uploads_playlists
 from vidlake.operators.ordering import asc, first_per_group
 from vidlake.operators.ranking import number_within_groups
-from vidlake.sources.pages import page_items
+from vidlake.sources.pages import PLAYLIST_FIELDS, VIDEO_FIELDS, fields, page_items
 
 VIDEO_COUNTERS = [("view_count", "viewCount"), ("like_count", "likeCount"), ("comment_count", "commentCount")]
+DETAIL_FIELDS = fields(VIDEO_FIELDS, "id", "channelId", "title", "description", "publishedAt",
+                       "viewCount", "likeCount", "commentCount")
 
 
 def playlist_video_ids(playlist_pages: DataFrame) -> DataFrame:
     """Video ids of every playlist page in feed order; duplicates and private entries kept."""
-    items = page_items(playlist_pages)
+    items = page_items(playlist_pages, PLAYLIST_FIELDS)
     return items.select(
         "snapshot_date", F.col("request_key").alias("playlist_id"), "page_no", "pos",
-        F.col("item.snippet.resourceId.videoId").alias("video_id"),
+        F.col("item.videoId").alias("video_id"),
     ).where(F.col("video_id").isNotNull())
 
 
@@ -55,23 +57,29 @@ def video_id_batches(uploads: DataFrame, size: int = 50) -> DataFrame:
 def _detail_columns(item: str = "item") -> list:
     return [
         F.col(f"{item}.id").alias("video_id"),
-        F.col(f"{item}.snippet.channelId").alias("channel_id"),
-        F.col(f"{item}.snippet.title").alias("title"),
-        F.col(f"{item}.snippet.description").alias("description"),
-        parse_iso_utc(F.col(f"{item}.snippet.publishedAt")).alias("published_at"),
-        *[counter_or_zero(F.col(f"{item}.statistics.{api}")).alias(name) for name, api in VIDEO_COUNTERS],
+        F.col(f"{item}.channelId").alias("channel_id"),
+        F.col(f"{item}.title").alias("title"),
+        F.col(f"{item}.description").alias("description"),
+        parse_iso_utc(F.col(f"{item}.publishedAt")).alias("published_at"),
+        *[counter_or_zero(F.col(f"{item}.{api}")).alias(name) for name, api in VIDEO_COUNTERS],
     ]
 
 
 def video_detail_items(video_pages: DataFrame) -> DataFrame:
     """One typed row per returned video detail item and day."""
-    items = page_items(video_pages)
+    items = page_items(video_pages, DETAIL_FIELDS)
     return items.select("snapshot_date", "request_key", "page_no", "pos", *_detail_columns())
 
 
+def video_titles(video_pages: DataFrame) -> DataFrame:
+    """(snapshot_date, video_id, title) of every detail item; descriptions are never read."""
+    items = page_items(video_pages, fields(VIDEO_FIELDS, "id", "title"))
+    return items.select("snapshot_date", F.col("item.id").alias("video_id"), F.col("item.title").alias("title"))
+
+
 def chosen_video_items(video_pages: DataFrame) -> DataFrame:
     """One detail item per (snapshot_date, id): smallest request_key, then earliest place."""
-    items = page_items(video_pages).where(F.col("item.id").isNotNull())
+    items = page_items(video_pages, DETAIL_FIELDS).where(F.col("item.id").isNotNull())
     items = items.withColumn("video_id", F.col("item.id"))
     return first_per_group(
         items, ["snapshot_date", "video_id"], [asc("request_key"), asc("page_no"), asc("pos")],
@@ -81,7 +89,8 @@ def chosen_video_items(video_pages: DataFrame) -> DataFrame:
 
 def missing_video_details(uploads: DataFrame, video_pages: DataFrame) -> DataFrame:
     """Listed videos for which that day's detail lookups returned no item."""
-    returned = page_items(video_pages).select("snapshot_date", F.col("item.id").alias("video_id")).where(
+    returned = page_items(video_pages, fields(VIDEO_FIELDS, "id")).select(
+        "snapshot_date", F.col("item.id").alias("video_id")).where(
         F.col("video_id").isNotNull()
     ).distinct()
     missing = uploads.join(returned, on=["snapshot_date", "video_id"], how="left_anti")

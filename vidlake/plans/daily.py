@@ -23,18 +23,17 @@ from pyspark.sql import functions as F
 from vidlake.entities import CHANNEL, COMMENT, PARTITION_COLUMNS, VIDEO, Entity
 from vidlake.functions.parsing import parse_iso_utc
 from vidlake.operators.channels import last_items
-from vidlake.operators.comments import _kept_pages, feed_cuts, feed_pages, matching_items
+from vidlake.operators.comments import RECORD_FIELDS, _kept_pages, feed_cuts, feed_pages, matching_items
 from vidlake.operators.validation import enforce, split_valid
 from vidlake.operators.videos import channel_uploads, chosen_video_items, video_id_batches
 from vidlake.plans.layout import Layout
 from vidlake.plans.publish import publish_day
 from vidlake.sources.lake import read_lake
-from vidlake.sources.pages import for_days
+from vidlake.sources.pages import CHANNEL_FIELDS, fields, for_days
 from vidlake.sources.topic import publish
 from vidlake.sources.warehouse import ensure_database, ensure_table, table_day, write_day
 from vidlake.streaming.load import load_messages
 
-_TOP = "item.snippet.topLevelComment.snippet"
 
 
 def _counter_text(c: str) -> Column:
@@ -62,17 +61,19 @@ def channel_records(channel_pages: DataFrame, run_date: date) -> tuple[DataFrame
     Each request keeps its last returned item, as the collector's loop overwrites
     earlier ones; an item lacking a required field is rejected.
     """
-    last = last_items(for_days(channel_pages, run_date, run_date))
+    wanted = fields(CHANNEL_FIELDS, "id", "title", "description", "publishedAt", "country",
+                    "viewCount", "subscriberCount", "videoCount")
+    last = last_items(for_days(channel_pages, run_date, run_date), wanted)
     valid, rejects = split_valid(last, "channels")
     records = valid.select(
         F.col("item.id").alias("channel_id"),
-        F.col("item.snippet.title").alias("title"),
-        F.col("item.snippet.description").alias("description"),
-        F.col("item.snippet.publishedAt").alias("published_at"),
-        F.col("item.snippet.country").alias("country"),
-        _counter_text("item.statistics.viewCount").alias("view_count"),
-        _counter_text("item.statistics.subscriberCount").alias("subscriber_count"),
-        _counter_text("item.statistics.videoCount").alias("video_count"),
+        F.col("item.title").alias("title"),
+        F.col("item.description").alias("description"),
+        F.col("item.publishedAt").alias("published_at"),
+        F.col("item.country").alias("country"),
+        _counter_text("item.viewCount").alias("view_count"),
+        _counter_text("item.subscriberCount").alias("subscriber_count"),
+        _counter_text("item.videoCount").alias("video_count"),
         F.lit(run_date.isoformat()).alias("date"),
     )
     return records, rejects.select("snapshot_date", "request_key", "page_no", "pos", "missing")
@@ -99,12 +100,12 @@ def video_records(listings: DataFrame, video_pages: DataFrame, run_date: date) -
     joined = listings.join(valid.select("video_id", "item"), on="video_id", how="inner")
     records = joined.select(
         "channel_id", "video_id",
-        F.col("item.snippet.title").alias("title"),
-        F.col("item.snippet.description").alias("description"),
-        F.col("item.snippet.publishedAt").alias("published_at"),
-        _counter_text("item.statistics.viewCount").alias("view_count"),
-        _counter_text("item.statistics.likeCount").alias("like_count"),
-        _counter_text("item.statistics.commentCount").alias("comment_count"),
+        F.col("item.title").alias("title"),
+        F.col("item.description").alias("description"),
+        F.col("item.publishedAt").alias("published_at"),
+        _counter_text("item.viewCount").alias("view_count"),
+        _counter_text("item.likeCount").alias("like_count"),
+        _counter_text("item.commentCount").alias("comment_count"),
         F.lit(run_date.isoformat()).alias("date"),
     )
     return records, rejects.select("snapshot_date", "request_key", "page_no", "pos", "missing")
@@ -125,21 +126,21 @@ def run_videos(spark: SparkSession, channel_pages: DataFrame, playlist_pages: Da
 
 def comment_items_of_day(comment_pages: DataFrame, run_date: date) -> DataFrame:
     """run_date's feeds cut at the first comment from another day, one row per kept item."""
-    pages = feed_pages(for_days(comment_pages, run_date, run_date))
+    pages = feed_pages(for_days(comment_pages, run_date, run_date), RECORD_FIELDS)
     kept = _kept_pages(pages, feed_cuts(pages))
     return kept.select("snapshot_date", F.col("video_id").alias("request_key"), "page_no",
                        F.posexplode("items").alias("pos", "item"))
 
 
 def _comment_columns(typed: bool) -> list[Column]:
-    published = F.col(f"{_TOP}.publishedAt")
+    published = F.col("item.publishedAt")
     return [
         "channel_id", "video_id",
         F.col("item.id").alias("comment_id"),
-        F.col(f"{_TOP}.textDisplay").alias("text"),
-        F.col(f"{_TOP}.authorDisplayName").alias("author"),
+        F.col("item.textDisplay").alias("text"),
+        F.col("item.authorDisplayName").alias("author"),
         (parse_iso_utc(published) if typed else published).alias("published_at"),
-        F.col(f"{_TOP}.likeCount").alias("like_count"),
+        F.col("item.likeCount").alias("like_count"),
     ]
 
 

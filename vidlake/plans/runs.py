@@ -141,7 +141,7 @@ def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vh.video_title_history(vi.video_detail_items(_t(spark, data_dir, "video_pages")))
+    return vh.video_title_history(vi.video_titles(_t(spark, data_dir, "video_pages")))
 
 
 def comment_collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

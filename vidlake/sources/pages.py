@@ -4,6 +4,11 @@ Each endpoint lands one row per response page: ``request_key`` (what was
 asked for), ``page_no`` (order within one request on one day), the page tokens,
 the ``items`` array and ``snapshot_date``.  A page may land more than once;
 rows that agree on ``(snapshot_date, request_key, page_no)`` are copies.
+
+Readers name the item fields they need.  Each field is taken from the items
+as its own array *before* copies are removed, which lets the Parquet scan read
+just those leaves (a feed check never reads comment texts, a counter check
+never reads descriptions); the arrays are zipped back into slim items after.
 """
 
 from __future__ import annotations
@@ -23,6 +28,33 @@ ENDPOINT_TABLES = {
     "comment_threads": "comment_pages",
 }
 
+_TOP = "snippet.topLevelComment.snippet"
+
+# Item fields used per endpoint: short name -> path inside an item.
+CHANNEL_FIELDS = {
+    "id": "id", "title": "snippet.title", "description": "snippet.description",
+    "publishedAt": "snippet.publishedAt", "country": "snippet.country",
+    "viewCount": "statistics.viewCount", "subscriberCount": "statistics.subscriberCount",
+    "videoCount": "statistics.videoCount", "uploads": "contentDetails.relatedPlaylists.uploads",
+}
+PLAYLIST_FIELDS = {"videoId": "snippet.resourceId.videoId"}
+VIDEO_FIELDS = {
+    "id": "id", "channelId": "snippet.channelId", "title": "snippet.title",
+    "description": "snippet.description", "publishedAt": "snippet.publishedAt",
+    "viewCount": "statistics.viewCount", "likeCount": "statistics.likeCount",
+    "commentCount": "statistics.commentCount",
+}
+COMMENT_FIELDS = {
+    "id": "id", "textDisplay": f"{_TOP}.textDisplay", "authorDisplayName": f"{_TOP}.authorDisplayName",
+    "publishedAt": f"{_TOP}.publishedAt", "likeCount": f"{_TOP}.likeCount",
+    "totalReplyCount": "snippet.totalReplyCount",
+}
+
+
+def fields(catalog: dict[str, str], *names: str) -> dict[str, str]:
+    """The named subset of an endpoint's item fields."""
+    return {n: catalog[n] for n in names}
+
 
 def for_days(pages: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """Keep pages fetched between ``first`` and ``last`` (inclusive); pushed to the scan."""
@@ -34,16 +66,27 @@ def for_days(pages: DataFrame, first: date | None = None, last: date | None = No
     return out
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per landed page: later copies of the same page count once."""
-    return pages.dropDuplicates(PAGE_KEY)
+def distinct_pages(pages: DataFrame, item_fields: dict[str, str], *extra: str) -> DataFrame:
+    """One row per landed page, ``items`` narrowed to ``item_fields``.
+
+    Later copies of the same page count once; ``extra`` page columns are kept.
+    """
+    arrays = [F.col(f"items.{path}").alias(name) for name, path in item_fields.items()]
+    narrow = pages.select(*PAGE_KEY, *extra, *arrays).dropDuplicates(PAGE_KEY)
+    return narrow.select(*PAGE_KEY, *extra, F.arrays_zip(*[F.col(n) for n in item_fields]).alias("items"))
+
+
+def page_keys(pages: DataFrame, *extra: str) -> DataFrame:
+    """One row per landed page with only key and ``extra`` columns (no items read)."""
+    return pages.select(*PAGE_KEY, *extra).dropDuplicates(PAGE_KEY)
 
 
-def page_items(pages: DataFrame, *extra: str) -> DataFrame:
+def page_items(pages: DataFrame, item_fields: dict[str, str], *extra: str) -> DataFrame:
     """One row per item of each distinct page, with its 0-based position ``pos``.
 
-    Pages with an empty item list give no rows.
+    ``item`` holds the requested fields under their short names.  Pages with an
+    empty item list give no rows.
     """
-    return distinct_pages(pages).select(
+    return distinct_pages(pages, item_fields, *extra).select(
         *PAGE_KEY, *extra, F.posexplode("items").alias("pos", "item")
     )
