@@ -83,3 +83,8 @@ def test_encode_then_decode_round_trips(spark):
     back = decode_records(msg, COMMENT).first()
     assert back["text"] == "héllo\nwörld 😀" and back["author"] is None and back["like_count"] == 7
     assert back["published_at"] == dt.datetime(2025, 3, 1, 1, 2, 3)
+
+
+def test_legacy_int_counters_store_null_above_32_bits(spark):
+    got = _values(spark, ["2147483647", "2147483648", " 5 "], lambda c: parse_counter(c, "int"))
+    assert got == [2147483647, None, 5]

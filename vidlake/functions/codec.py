@@ -40,13 +40,13 @@ def decode_fields(df: DataFrame, entity: Entity, value: str = "value") -> DataFr
     return df.withColumn("_msg", F.from_json(message_text(value), entity.message_schema))
 
 
-def typed_fields(entity: Entity, struct_col: str = "_msg") -> list[Column]:
+def typed_fields(entity: Entity, struct_col: str = "_msg", counter_type: str = "bigint") -> list[Column]:
     """Typed record columns from the decoded message struct."""
     cols = []
     for f in entity.fields:
         raw = F.col(f"{struct_col}.{f}")
         if f in entity.counters:
-            cols.append(parse_counter(raw).alias(f))
+            cols.append(parse_counter(raw, counter_type).alias(f))
         elif f in entity.timestamps:
             cols.append(parse_iso_utc(raw).alias(f))
         elif f in entity.days:
@@ -56,7 +56,8 @@ def typed_fields(entity: Entity, struct_col: str = "_msg") -> list[Column]:
     return cols
 
 
-def decode_records(df: DataFrame, entity: Entity, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_records(df: DataFrame, entity: Entity, value: str = "value", keep: tuple[str, ...] = (),
+                   counter_type: str = "bigint") -> DataFrame:
     """Decode message values into typed record columns (plus any ``keep`` columns)."""
     decoded = decode_fields(df, entity, value)
-    return decoded.select(*[F.col(k) for k in keep], *typed_fields(entity))
+    return decoded.select(*[F.col(k) for k in keep], *typed_fields(entity, counter_type=counter_type))

@@ -30,13 +30,15 @@ def is_integer_text(text: Column | str) -> Column:
     return t.rlike(INTEGER_TEXT) & t.try_cast("bigint").isNotNull()
 
 
-def parse_counter(text: Column | str) -> Column:
+def parse_counter(text: Column | str, counter_type: str = "bigint") -> Column:
     """Counter text to BIGINT; text that is not a whole 64-bit number gives NULL.
 
     ``" 12 "`` and ``"00042"`` parse; ``""``, ``"abc"``, ``"1.9"`` and ``"1e3"`` do not.
+    ``counter_type="int"`` reproduces legacy 32-bit tables, where a count above
+    2,147,483,647 was silently stored as NULL; the column stays BIGINT.
     """
     t = F.trim(_col(text))
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
+    return F.when(t.rlike(INTEGER_TEXT), t.try_cast(counter_type).cast("bigint"))
 
 
 def counter_or_zero(text: Column | str) -> Column:

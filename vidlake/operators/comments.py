@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.functions.parsing import date_prefix, parse_iso_utc
+from vidlake.operators.ranking import top_k_per_group
 from vidlake.sources.pages import COMMENT_FIELDS, distinct_pages, fields, page_items
 
 FEED = ["snapshot_date", "video_id"]
@@ -150,3 +151,16 @@ def matching_items(comment_pages: DataFrame) -> DataFrame:
     """
     items = page_items(comment_pages, RECORD_FIELDS).withColumnRenamed("request_key", "video_id")
     return items.where(posted_on(F.col("snapshot_date").cast("string"))(F.col("item")))
+
+
+def comment_reply_leaders(comment_pages: DataFrame, k: int = 5) -> DataFrame:
+    """Per feed and day, the k threads with the most replies (ties by thread id).
+
+    Threads repeated in the feed count once, at their reply count's maximum.
+    """
+    items = page_items(comment_pages, fields(COMMENT_FIELDS, "id", "totalReplyCount")).where(
+        F.col("item.id").isNotNull() & F.col("item.totalReplyCount").isNotNull())
+    threads = items.groupBy("snapshot_date", F.col("request_key").alias("video_id"), F.col("item.id").alias("comment_id")).agg(
+        F.max("item.totalReplyCount").alias("replies"))
+    top = top_k_per_group(threads, FEED, [F.col("replies").desc(), F.col("comment_id").asc()], k)
+    return top.select(*FEED, "rank", "comment_id", "replies")

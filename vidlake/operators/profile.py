@@ -57,9 +57,14 @@ def positive_texts(texts: DataFrame) -> DataFrame:
     return binarise(texts).where(F.col("target_new") == 1).select("id", "text")
 
 
+def where_equals(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose ``column`` equals ``value`` (pushed to the scan, or pruned on a partition column)."""
+    return df.where(F.col(column) == F.lit(value))
+
+
 def rows_on_day_of_month(lake: DataFrame, day_of_month: int) -> DataFrame:
     """Lake rows loaded on a given day of the month, in any month and year."""
-    return lake.where(F.col("day") == day_of_month)
+    return where_equals(lake, "day", day_of_month)
 
 
 def preview(df: DataFrame, order: list[str], n: int = 20, name: str = "preview_pos") -> DataFrame:
@@ -94,3 +99,21 @@ def partition_inventory(lake: DataFrame, entity: Entity, label: str) -> DataFram
         F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("late_rows"),
     ).select(F.lit(label).alias("lake"), *PARTITION_COLUMNS,
              *[F.col(c).cast("bigint") for c in ("rows", "null_rows", "distinct_rows", "late_rows")])
+
+
+def load_latency_profile(lake: DataFrame, entity: Entity, label: str) -> DataFrame:
+    """Per load partition: how many days rows lag behind their own record day.
+
+    Rows without a record day are counted apart; lag is load day minus the UTC
+    day the row describes (negative when a row is dated after its load).
+    """
+    lag = F.datediff(load_day(), utc_day(entity.record_day))
+    return lake.groupBy(*PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag.isNull()).alias("undated"),
+        F.count_if(lag == 0).alias("same_day"),
+        F.count_if(lag > 0).alias("late"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+        F.avg(F.when(lag > 0, lag)).alias("mean_late_days"),
+    ).select(F.lit(label).alias("lake"), *PARTITION_COLUMNS, "rows", "undated", "same_day", "late",
+             "max_lag_days", "mean_late_days")

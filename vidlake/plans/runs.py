@@ -205,6 +205,10 @@ def repeated_feed_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.repeated_feed_threads(_t(spark, data_dir, "comment_pages"))
 
 
+def comment_reply_leaders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return cm.comment_reply_leaders(_t(spark, data_dir, "comment_pages"), k)
+
+
 def rejected_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return va.rejected_items(_t(spark, data_dir, "channel_pages"), _t(spark, data_dir, "video_pages"),
                              _t(spark, data_dir, "comment_pages"))
@@ -353,6 +357,14 @@ def lake_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def load_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = None
+    for e in (CHANNEL, VIDEO, COMMENT):
+        prof = pr.load_latency_profile(_lake(spark, data_dir, e), e, e.name)
+        out = prof if out is None else out.unionByName(prof)
+    return out
+
+
 def distinct_channel_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.distinct_channel_countries(_lake(spark, data_dir, CHANNEL))
 

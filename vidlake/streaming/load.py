@@ -18,9 +18,10 @@ from vidlake.sources.lake import stamp
 from vidlake.sources.topic import subscribe
 
 
-def decoded_stream(stream: DataFrame, entity: Entity, run_date: date) -> DataFrame:
+def decoded_stream(stream: DataFrame, entity: Entity, run_date: date, counter_type: str = "bigint") -> DataFrame:
     """Typed, stamped lake rows from a stream of topic rows."""
-    return stamp(decode_records(stream, entity), run_date).select(*entity.lake_columns)
+    rows = decode_records(stream, entity, counter_type=counter_type)
+    return stamp(rows, run_date).select(*entity.lake_columns)
 
 
 def load_messages(
@@ -31,11 +32,15 @@ def load_messages(
     lake_path: str,
     checkpoint_path: str,
     kind: str = "file",
+    counter_type: str = "bigint",
     **source_options,
 ) -> int:
-    """Drain the entity's topic into the lake; returns the number of micro-batches run."""
+    """Drain the entity's topic into the lake; returns the number of micro-batches run.
+
+    ``counter_type="int"`` reproduces legacy 32-bit counter columns.
+    """
     stream = subscribe(spark, entity.topic, path=topic_path, kind=kind, **source_options)
-    rows = decoded_stream(stream, entity, run_date)
+    rows = decoded_stream(stream, entity, run_date, counter_type)
     query = (
         rows.writeStream.format("parquet")
         .option("path", lake_path)
