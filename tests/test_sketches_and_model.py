@@ -56,3 +56,15 @@ def test_sentiment_model_beats_the_accuracy_bar_on_held_out_ids(spark):
     assert all((r["prediction"] == 1) == (r["probability"] >= 0.5) for r in rows)
     accuracy = sum(r["prediction"] == r["label"] for r in rows) / len(rows)
     assert accuracy >= 0.80
+
+
+def test_heavy_videos_are_estimated_and_others_counted_exactly(spark):
+    from vidlake.entities import COMMENT
+    from vidlake.operators.sketches import approx_distinct_commenters
+    from vidlake.sources.lake import read_lake
+
+    lake = read_lake(spark, _dir() + "/comment_lake.parquet", COMMENT)
+    exact = {r["video_id"]: r["approx_authors"] for r in approx_distinct_commenters(lake, heavy_rows=10**9).collect()}
+    mixed = {r["video_id"]: r["approx_authors"] for r in approx_distinct_commenters(lake, heavy_rows=50).collect()}
+    assert exact.keys() == mixed.keys()
+    assert all(abs(mixed[v] - exact[v]) <= 0.05 * exact[v] for v in exact)
