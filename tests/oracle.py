@@ -60,7 +60,7 @@ def duckdb_rows(data_dir: str, sql: str, names: list[str]) -> Counter:
     rel = con.sql(sql)
     cols = rel.columns
     missing = [n for n in names if n not in cols]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"expected-result SQL lacks columns {missing}"
     idx = [cols.index(n) for n in names]
     out = Counter()
     for r in rel.fetchall():

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly the statement's rows."""
+"""Every job with an expected-result SQL statement returns exactly the statement's rows."""
 
 import pytest
 
@@ -12,7 +12,7 @@ STATEMENTS = oracle_queries()
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_expected_sql(spark, name, scale):
     data_dir = data_root().rstrip("/") + "/" + scale
     job = getattr(runs, name)
     assert_same(job(spark, data_dir), data_dir, STATEMENTS[name])

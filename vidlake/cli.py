@@ -52,7 +52,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"vidlake-{args.command}").getOrCreate()
     if args.command == "query":
-        getattr(runs, args.name)(spark, args.data).write.mode("overwrite").parquet(args.output)
+        # The output folder must not exist yet: nothing the user already has is replaced.
+        getattr(runs, args.name)(spark, args.data).write.parquet(args.output)
         return
     layout = Layout(root=args.root, database=args.database)
     if args.command == "channels":

@@ -30,7 +30,7 @@ from vidlake.plans.layout import Layout
 from vidlake.plans.publish import publish_day
 from vidlake.sources.lake import read_lake
 from vidlake.sources.pages import CHANNEL_FIELDS, fields, for_days
-from vidlake.sources.topic import publish
+from vidlake.sources.topic import is_published, publish
 from vidlake.sources.warehouse import ensure_database, ensure_table, table_day, write_day
 from vidlake.streaming.load import load_messages
 
@@ -43,13 +43,15 @@ def _counter_text(c: str) -> Column:
 
 def _write_rejects(rejects: DataFrame, layout: Layout, entity: Entity, run_date: date) -> None:
     folder = f"{layout.rejects(entity)}/run_date={run_date.isoformat()}"
-    rejects.write.mode("overwrite").parquet(folder)
+    rejects.write.mode("append").parquet(folder)
 
 
-def _finish(spark: SparkSession, records: DataFrame, entity: Entity, layout: Layout, run_date: date,
-            mode: str) -> DataFrame:
-    """Publish the records, load the topic into the lake and publish the day."""
-    publish(records, entity.topic, list(entity.fields), path=layout.topic(entity), run_date=run_date)
+def _already_published(spark: SparkSession, entity: Entity, layout: Layout, run_date: date) -> bool:
+    return is_published(spark, layout.topic(entity), entity.topic, run_date)
+
+
+def _finish(spark: SparkSession, entity: Entity, layout: Layout, run_date: date, mode: str) -> DataFrame:
+    """Load the topic into the lake and publish the day to the catalog table."""
     load_messages(spark, entity, run_date, layout.topic(entity), layout.lake(entity), layout.checkpoint(entity))
     lake = read_lake(spark, layout.lake(entity), entity)
     return publish_day(spark, lake, entity, run_date, layout.database, layout.warehouse(entity), mode)
@@ -82,10 +84,12 @@ def channel_records(channel_pages: DataFrame, run_date: date) -> tuple[DataFrame
 def run_channels(spark: SparkSession, channel_pages: DataFrame, run_date: date, layout: Layout,
                  strict: bool = False, mode: str = "overwrite") -> DataFrame:
     """Daily channel snapshots: pages -> topic -> lake -> run_date partition of the table."""
-    records, rejects = channel_records(channel_pages, run_date)
-    _write_rejects(rejects, layout, CHANNEL, run_date)
-    enforce(rejects, strict)
-    return _finish(spark, records, CHANNEL, layout, run_date, mode)
+    if not _already_published(spark, CHANNEL, layout, run_date):
+        records, rejects = channel_records(channel_pages, run_date)
+        _write_rejects(rejects, layout, CHANNEL, run_date)
+        enforce(rejects, strict)
+        publish(records, CHANNEL.topic, list(CHANNEL.fields), path=layout.topic(CHANNEL), run_date=run_date)
+    return _finish(spark, CHANNEL, layout, run_date, mode)
 
 
 def day_listings(channel_pages: DataFrame, playlist_pages: DataFrame, run_date: date) -> DataFrame:
@@ -115,13 +119,15 @@ def run_videos(spark: SparkSession, channel_pages: DataFrame, playlist_pages: Da
                run_date: date, layout: Layout, strict: bool = False, mode: str = "overwrite",
                batch_size: int = 50) -> DataFrame:
     """Daily video snapshots: uploads -> id batches -> details -> topic -> lake -> table."""
-    listings = day_listings(channel_pages, playlist_pages, run_date)
-    manifest = f"{layout.manifest('video_batches')}/run_date={run_date.isoformat()}"
-    video_id_batches(listings, batch_size).write.mode("overwrite").parquet(manifest)
-    records, rejects = video_records(listings, video_pages, run_date)
-    _write_rejects(rejects, layout, VIDEO, run_date)
-    enforce(rejects, strict)
-    return _finish(spark, records, VIDEO, layout, run_date, mode)
+    if not _already_published(spark, VIDEO, layout, run_date):
+        listings = day_listings(channel_pages, playlist_pages, run_date)
+        manifest = f"{layout.manifest('video_batches')}/run_date={run_date.isoformat()}"
+        video_id_batches(listings, batch_size).write.mode("append").parquet(manifest)
+        records, rejects = video_records(listings, video_pages, run_date)
+        _write_rejects(rejects, layout, VIDEO, run_date)
+        enforce(rejects, strict)
+        publish(records, VIDEO.topic, list(VIDEO.fields), path=layout.topic(VIDEO), run_date=run_date)
+    return _finish(spark, VIDEO, layout, run_date, mode)
 
 
 def comment_items_of_day(comment_pages: DataFrame, run_date: date) -> DataFrame:
@@ -158,11 +164,14 @@ def run_comments(spark: SparkSession, channel_pages: DataFrame, playlist_pages:
                  comment_pages: DataFrame, run_date: date, layout: Layout, strict: bool = False,
                  mode: str = "overwrite") -> DataFrame:
     """Daily new comments: listed videos' feeds, newest first, up to the first other-day comment."""
-    listings = day_listings(channel_pages, playlist_pages, run_date)
-    records, rejects = comment_records(listings, comment_items_of_day(comment_pages, run_date))
-    _write_rejects(rejects, layout, COMMENT, run_date)
-    enforce(rejects, strict)
-    return _finish(spark, records.drop("snapshot_date"), COMMENT, layout, run_date, mode)
+    if not _already_published(spark, COMMENT, layout, run_date):
+        listings = day_listings(channel_pages, playlist_pages, run_date)
+        records, rejects = comment_records(listings, comment_items_of_day(comment_pages, run_date))
+        _write_rejects(rejects, layout, COMMENT, run_date)
+        enforce(rejects, strict)
+        publish(records.drop("snapshot_date"), COMMENT.topic, list(COMMENT.fields), path=layout.topic(COMMENT),
+                run_date=run_date)
+    return _finish(spark, COMMENT, layout, run_date, mode)
 
 
 def backfill_comments(spark: SparkSession, channel_pages: DataFrame, playlist_pages: DataFrame,
@@ -181,12 +190,13 @@ def backfill_comments(spark: SparkSession, channel_pages: DataFrame, playlist_pa
         "video_id", "request_key"
     )
     records, rejects = comment_records(listings, items, typed=True)
-    rejects.write.mode("overwrite").parquet(layout.staging("backfill_rejects"))
-    enforce(spark.read.parquet(layout.staging("backfill_rejects")), strict)
+    rejects_path = layout.staging("backfill_rejects")
+    rejects.write.parquet(rejects_path)
+    enforce(spark.read.parquet(rejects_path), strict)
     staged_path = layout.staging("backfill_comments")
     (records.withColumns({"year": F.year("snapshot_date"), "month": F.month("snapshot_date"),
                           "day": F.dayofmonth("snapshot_date")})
-     .drop("snapshot_date").write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staged_path))
+     .drop("snapshot_date").write.partitionBy(*PARTITION_COLUMNS).parquet(staged_path))
     staged = read_lake(spark, staged_path, COMMENT)
     ensure_database(spark, layout.database)
     name = ensure_table(spark, layout.database, COMMENT.table, COMMENT, layout.warehouse(COMMENT))

@@ -1,9 +1,10 @@
 """A current-state video table maintained by merging load days in order.
 
 The table is stored as numbered Parquet versions next to a merge log.  Merging
-a load day writes a new version and then appends the day to the log; the log
-is the commit, so a run stopped midway resumes from the next unmerged day and a
-day already in the log is never merged again.
+a load day writes a new version folder (named uniquely per attempt) and then
+appends the day and that folder to the log; the log is the commit, so a run
+stopped midway resumes from the next unmerged day, a day already in the log is
+never merged again, and a half-written attempt is simply never referenced.
 
 The merge keeps, per video, the snapshot that :func:`video_day_snapshots`
 prefers: the later snapshot day, then the later load, then higher counters.
@@ -13,6 +14,7 @@ yields the same table.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,23 +34,23 @@ COLUMNS = ["video_id", "channel_id", "title", "view_count", "like_count", "comme
            "last_snapshot", "first_seen"]
 
 
-def _merged_days(spark: SparkSession, root: str) -> list[tuple[int, date]]:
+def _merged_days(spark: SparkSession, root: str) -> list[tuple[int, date, str]]:
     try:
         log = spark.read.parquet(f"{root}/_merge_log")
     except Exception:  # nothing merged yet
         return []
     # The log has one row per merged load day: a small, bounded list.
-    return sorted((r["version"], r["load_day"]) for r in log.collect())
+    return sorted((r["version"], r["load_day"], r["folder"]) for r in log.collect())
 
 
-def current(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+def current(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """A committed version of the table (the latest one by default)."""
-    if version is None:
+    if folder is None:
         merged = _merged_days(spark, root)
-        version = merged[-1][0] if merged else 0
-    if version == 0:
+        folder = merged[-1][2] if merged else None
+    if folder is None:
         return spark.createDataFrame([], DIMENSION_SCHEMA)
-    return spark.read.schema(DIMENSION_SCHEMA).parquet(f"{root}/v={version:06d}")
+    return spark.read.schema(DIMENSION_SCHEMA).parquet(f"{root}/{folder}")
 
 
 def merge_day(table: DataFrame, day_rows: DataFrame) -> DataFrame:
@@ -69,8 +71,9 @@ def merge_day(table: DataFrame, day_rows: DataFrame) -> DataFrame:
 def upsert_video_dimension(spark: SparkSession, video_lake: DataFrame, root: str) -> DataFrame:
     """Merge every load day of the lake not yet merged, in ascending order."""
     merged = _merged_days(spark, root)
-    done = {d for _, d in merged}
+    done = {d for _, d, _ in merged}
     version = merged[-1][0] if merged else 0
+    folder = merged[-1][2] if merged else None
     last_done = max(done) if done else None
     # One row per load partition present in the lake: the list of days to merge.
     days = sorted(
@@ -80,9 +83,11 @@ def upsert_video_dimension(spark: SparkSession, video_lake: DataFrame, root: str
     for day in days:
         if day in done or (last_done is not None and day < last_done):
             continue
-        table = current(spark, root, version)
+        table = current(spark, root, folder)
         version += 1
-        merge_day(table, for_load_day(video_lake, day)).write.mode("overwrite").parquet(f"{root}/v={version:06d}")
-        (spark.createDataFrame([(version, day)], "version int, load_day date")
+        attempt = f"v={version:06d}-{uuid.uuid4().hex[:8]}"
+        merge_day(table, for_load_day(video_lake, day)).write.parquet(f"{root}/{attempt}")
+        (spark.createDataFrame([(version, day, attempt)], "version int, load_day date, folder string")
          .write.mode("append").parquet(f"{root}/_merge_log"))
-    return current(spark, root, version).select(*COLUMNS)
+        folder = attempt
+    return current(spark, root, folder).select(*COLUMNS)

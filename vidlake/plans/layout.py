@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from vidlake.entities import Entity
@@ -38,4 +39,5 @@ class Layout:
         return f"{self.root}/manifests/{name}"
 
     def staging(self, name: str) -> str:
-        return f"{self.root}/staging/{name}"
+        """A staging folder no earlier run has used."""
+        return f"{self.root}/staging/{name}-{uuid.uuid4().hex[:12]}"

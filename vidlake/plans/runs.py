@@ -423,13 +423,13 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save the model and its test accuracy, and return the held-out predictions."""
     root = fresh_work_dir(spark, "sentiment")
     model, test_rows = _trained(spark, data_dir)
-    model.write().overwrite().save(f"{root}/model")
+    model.write().save(f"{root}/model")
     predictions = se.predict(model, test_rows, ["id", "label"])
     result = predictions.select("id", "label", "prediction", "probability")
-    result.write.mode("overwrite").parquet(f"{root}/test_predictions")
+    result.write.parquet(f"{root}/test_predictions")
     scored = spark.read.parquet(f"{root}/test_predictions")
     scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-               F.count(F.lit(1)).alias("test_rows")).write.mode("overwrite").json(f"{root}/metrics")
+               F.count(F.lit(1)).alias("test_rows")).write.json(f"{root}/metrics")
     return scored
 
 

@@ -99,7 +99,7 @@ def as_messages(records: DataFrame, topic: str, fields: list[str], published: da
     )
 
 
-def _published(spark: SparkSession, path: str, topic: str, run_date: date) -> bool:
+def is_published(spark: SparkSession, path: str, topic: str, run_date: date) -> bool:
     """Whether run_date is already on the file topic.
 
     The publish log answers quickly; without an entry, the topic itself is
@@ -142,7 +142,7 @@ def publish(
          .option("kafka.bootstrap.servers", bootstrap_servers)
          .option("topic", topic).save())
         return True
-    if run_date is not None and _published(spark, path, topic, run_date):
+    if run_date is not None and is_published(spark, path, topic, run_date):
         return False
     # New files land directly in the topic folder, where a file stream finds them;
     # the log folder starts with '_' so readers of the topic skip it.

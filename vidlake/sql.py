@@ -1,4 +1,4 @@
-"""Reference SQL stating the expected results of queries, for testing.
+"""Expected-result SQL: plain statements of what each query returns, for testing.
 
 Each ``operators/sql/<query>.sql`` file is one DuckDB statement over the
 tables registered under their own names (``channel_pages``, ``video_lake``,
@@ -21,7 +21,7 @@ TABLES = (
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> reference SQL text."""
+    """Query name -> expected-result SQL text."""
     folder = resources.files(SQL_PACKAGE)
     out = {}
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):

@@ -1,10 +1,11 @@
 """Stateful stream results kept as a versioned change table.
 
 An ``update``-mode stream emits, per micro-batch, the new value of every key
-it changed.  Each batch is written to its own ``batch_id=N`` folder with
-overwrite, so a batch replayed after a failure replaces its own output, and
-the current value of a key is the one from its highest batch.  Nothing is
-collected on the driver, and readers see only completed batches.
+it changed.  Each batch appends to its own ``batch_id=N`` folder, and the
+current value of a key is the one from its highest batch.  A batch replayed
+after a failure writes the same rows again into the same folder, which the
+readers resolve to the same value, so nothing is ever deleted.  Nothing is
+collected on the driver, and readers see only committed writes.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ def version_writer(path: str):
     """A ``foreachBatch`` function appending one idempotent version per batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
