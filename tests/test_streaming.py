@@ -88,3 +88,10 @@ def test_publishing_a_day_twice_puts_it_on_the_topic_once(spark, scratch):
     spark.createDataFrame([], "run_date date").write.mode("overwrite").parquet(f"{scratch}/t/_publish_log")
     assert not publish(recs, "video_stats", ["channel_id", "video_id"], path=f"{scratch}/t", run_date=day)
     assert read_topic(spark, f"{scratch}/t", "video_stats").count() == 1
+
+
+def test_streams_over_a_topic_without_their_messages_give_empty_results(spark, scratch):
+    topic = f"{scratch}/topic"
+    _arrive(spark, topic, [topic_row("channel_stats", 0, "{}")])
+    assert dedup.update_distinct_payloads(spark, VIDEO, topic, f"{scratch}/p", f"{scratch}/cp1").count() == 0
+    assert counts.update_comment_counts(spark, topic, f"{scratch}/c", f"{scratch}/cp2").count() == 0

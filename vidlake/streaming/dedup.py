@@ -41,8 +41,16 @@ def update_distinct_payloads(
     return distinct_payloads(spark, entity, output_path)
 
 
+FIRST_SCHEMA = (
+    "digest string, first struct<timestamp: timestamp, partition: int, offset: bigint, value: binary>, batch_id int"
+)
+
+
 def distinct_payloads(spark: SparkSession, entity: Entity, output_path: str) -> DataFrame:
-    versions = spark.read.parquet(output_path)
+    """Every distinct payload seen so far, from its earliest copy, decoded."""
+    try:
+        versions = spark.read.parquet(output_path)
+    except Exception:  # the stream has not written a batch yet
+        versions = spark.createDataFrame([], FIRST_SCHEMA)
     firsts = versions.groupBy("digest").agg(F.min("first").alias("first")).select("first.*")
-    decoded = decode_records(firsts, entity, keep=("partition", "offset"))
-    return decoded
+    return decode_records(firsts, entity, keep=("partition", "offset"))
