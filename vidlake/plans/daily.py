@@ -54,7 +54,8 @@ def _finish(spark: SparkSession, entity: Entity, layout: Layout, run_date: date,
     """Load the topic into the lake and publish the day to the catalog table."""
     load_messages(spark, entity, run_date, layout.topic(entity), layout.lake(entity), layout.checkpoint(entity))
     lake = read_lake(spark, layout.lake(entity), entity)
-    return publish_day(spark, lake, entity, run_date, layout.database, layout.warehouse(entity), mode)
+    return publish_day(spark, lake, entity, run_date, layout.database, layout.warehouse(entity), mode,
+                       layout.database_location)
 
 
 def channel_records(channel_pages: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
@@ -198,7 +199,7 @@ def backfill_comments(spark: SparkSession, channel_pages: DataFrame, playlist_pa
                           "day": F.dayofmonth("snapshot_date")})
      .drop("snapshot_date").write.partitionBy(*PARTITION_COLUMNS).parquet(staged_path))
     staged = read_lake(spark, staged_path, COMMENT)
-    ensure_database(spark, layout.database)
+    ensure_database(spark, layout.database, layout.database_location)
     name = ensure_table(spark, layout.database, COMMENT.table, COMMENT, layout.warehouse(COMMENT))
     day = first_date
     while day <= last_date:

@@ -32,6 +32,11 @@ class Layout:
     def warehouse(self, entity: Entity) -> str:
         return f"{self.root}/warehouse/{entity.table}"
 
+    @property
+    def database_location(self) -> str:
+        """Folder of the catalog database itself, kept inside the layout."""
+        return f"{self.root}/warehouse/_database/{self.database}.db"
+
     def rejects(self, entity: Entity) -> str:
         return f"{self.root}/rejects/{entity.name}"
 

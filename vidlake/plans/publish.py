@@ -19,13 +19,14 @@ def publish_day(
     database: str,
     table_path: str,
     mode: str = "overwrite",
+    database_location: str | None = None,
 ) -> DataFrame:
     """Replace (or, with ``mode="append"``, add to) the run_date partition of the table.
 
     Rows are chosen by their load partition, not by their own date, so a late
     row belongs to the day it was loaded.  Returns the table's rows for run_date.
     """
-    ensure_database(spark, database)
+    ensure_database(spark, database, database_location)
     name = ensure_table(spark, database, entity.table, entity, table_path)
     write_day(spark, for_load_day(lake, run_date), name, entity, run_date, mode)
     return table_day(spark, name, run_date)

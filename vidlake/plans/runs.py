@@ -280,7 +280,7 @@ def load_comment_messages(spark: SparkSession, data_dir: str, run_date: date = L
 def _publish(spark: SparkSession, data_dir: str, entity, run_date: date) -> DataFrame:
     layout = _layout(spark, f"publish_{entity.name}")
     return publish_day(spark, _lake(spark, data_dir, entity), entity, run_date, layout.database,
-                       layout.warehouse(entity))
+                       layout.warehouse(entity), database_location=layout.database_location)
 
 
 def publish_video_day(spark: SparkSession, data_dir: str, run_date: date = PUBLISH_RUN_DATE) -> DataFrame:
