@@ -76,8 +76,12 @@ def feed_cuts(pages: DataFrame) -> DataFrame:
     )
 
 
-def _kept_pages(pages: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Pages trimmed to the items before their feed's cut."""
+def trim_to_cut(pages: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Pages trimmed to the items before their feed's cut (pages after it are dropped).
+
+    The join brings one cut row per feed to its pages; AQE broadcasts the cuts
+    when they are small and otherwise splits a hot feed's pages over tasks.
+    """
     joined = pages.join(cuts.select(*FEED, "cut"), on=FEED, how="inner")
     keep = (
         F.when(F.col("cut").isNull(), F.col("n_items"))
@@ -92,7 +96,7 @@ def _kept_pages(pages: DataFrame, cuts: DataFrame) -> DataFrame:
 def take_while_items(comment_pages: DataFrame, item_fields: dict[str, str] = CUT_FIELDS) -> DataFrame:
     """Items of the leading same-day run of every feed, one row per item."""
     pages = feed_pages(comment_pages, item_fields)
-    kept = _kept_pages(pages, feed_cuts(pages))
+    kept = trim_to_cut(pages, feed_cuts(pages))
     return kept.select(*FEED, "page_no", F.posexplode("items").alias("pos", "item"))
 
 

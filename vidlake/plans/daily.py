@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vidlake.entities import CHANNEL, COMMENT, PARTITION_COLUMNS, VIDEO, Entity
 from vidlake.functions.parsing import parse_iso_utc
 from vidlake.operators.channels import last_items
-from vidlake.operators.comments import RECORD_FIELDS, _kept_pages, feed_cuts, feed_pages, matching_items
+from vidlake.operators.comments import RECORD_FIELDS, trim_to_cut, feed_cuts, feed_pages, matching_items
 from vidlake.operators.validation import enforce, split_valid
 from vidlake.operators.videos import channel_uploads, chosen_video_items, video_id_batches
 from vidlake.plans.layout import Layout
@@ -134,7 +134,7 @@ def run_videos(spark: SparkSession, channel_pages: DataFrame, playlist_pages: Da
 def comment_items_of_day(comment_pages: DataFrame, run_date: date) -> DataFrame:
     """run_date's feeds cut at the first comment from another day, one row per kept item."""
     pages = feed_pages(for_days(comment_pages, run_date, run_date), RECORD_FIELDS)
-    kept = _kept_pages(pages, feed_cuts(pages))
+    kept = trim_to_cut(pages, feed_cuts(pages))
     return kept.select("snapshot_date", F.col("video_id").alias("request_key"), "page_no",
                        F.posexplode("items").alias("pos", "item"))
 
