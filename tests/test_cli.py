@@ -20,3 +20,11 @@ def test_channels_command_publishes_the_day(spark, scratch):
     published = spark.table(f"`{db}`.`{CHANNEL.table}`")
     assert published.count() > 0
     assert {(r["year"], r["month"], r["day"]) for r in published.collect()} == {(2025, 3, 11)}
+
+
+def test_sql_command_runs_a_parameterised_statement(spark, scratch):
+    data = data_root() + "/sf0.01"
+    main(["sql", "SELECT count(*) AS n FROM video_data_analytics WHERE day >= :d", "--data", data,
+          "--param", "d=12", "--output", f"{scratch}/sql"])
+    expected = spark.read.parquet(data + "/video_lake.parquet").where("day >= 12").count()
+    assert spark.read.parquet(f"{scratch}/sql").first()["n"] == expected

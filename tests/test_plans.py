@@ -23,7 +23,7 @@ PLANNED = [
     "message_quality_report", "offset_gap_report", "republished_messages", "topic_backlog_by_day",
     "video_day_snapshots", "latest_video_snapshot", "video_daily_view_gain", "channel_daily_growth",
     "top_videos_by_view_gain", "video_engagement_rates", "channel_day_summary", "new_videos_per_day",
-    "videos_missing_from_snapshot", "counter_regressions", "comment_reply_leaders", "load_latency_profile",
+    "videos_missing_from_snapshot", "counter_regressions", "comment_reply_leaders", "load_latency_profile", "channel_hidden_subscribers",
 ]
 # The one job that runs Python by design: per-partition frequency summaries.
 PYTHON_ALLOWED = {"approx_top_commenters"}

@@ -7,6 +7,8 @@ local defaults)::
     python -m vidlake backfill-comments --pages /landing --root hdfs:///vidlake --database analytics \\
         --first 2025-03-03 --last 2025-03-16
     python -m vidlake query daily_comment_volume --data /landing --output /reports/daily_comment_volume
+    python -m vidlake sql "SELECT channel_id, count(*) AS n FROM video_data_analytics WHERE date >= :since \
+        GROUP BY 1" --data /lake --param since=2025-03-10 --output /reports/videos_per_channel
 
 ``--pages`` is a folder holding ``channel_pages``, ``playlist_pages``,
 ``video_pages`` and ``comment_pages`` as Parquet; ``--root`` the shared folder
@@ -48,6 +50,11 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("name")
     q.add_argument("--data", required=True)
     q.add_argument("--output", required=True)
+    s = sub.add_parser("sql", help="run SQL over the channel, video and comment tables of a lake folder")
+    s.add_argument("statement")
+    s.add_argument("--data", required=True, help="folder with channel_lake, video_lake and comment_lake")
+    s.add_argument("--param", action="append", default=[], help="name=value, used as :name in the statement")
+    s.add_argument("--output", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"vidlake-{args.command}").getOrCreate()
@@ -55,6 +62,10 @@ def main(argv: list[str] | None = None) -> None:
         # The output folder must not exist yet: nothing the user already has is replaced.
         getattr(runs, args.name)(spark, args.data).write.parquet(args.output)
         return
+    if args.command == "sql":
+        params = dict(p.split("=", 1) for p in args.param)
+        runs.sql_over_lakes(spark, args.data, args.statement, params).write.parquet(args.output)
+        return
     layout = Layout(root=args.root, database=args.database)
     if args.command == "channels":
         (channels,) = _pages(spark, args.pages, "channel_pages")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake.sources.pages import CHANNEL_FIELDS, fields, page_items
@@ -58,3 +58,26 @@ def last_channel_item(channel_pages: DataFrame) -> DataFrame:
         F.col("item.title").alias("title"),
         "items_returned",
     )
+
+
+def channel_hidden_subscribers(channel_pages: DataFrame) -> DataFrame:
+    """Channels whose subscriber count was hidden, with the days and periods it stayed hidden.
+
+    Each channel request and day is judged by its last returned item, as the
+    snapshot job uses.  A period is a run of hidden days with no visible or
+    missing day in between.
+    """
+    last = last_items(channel_pages, fields(CHANNEL_FIELDS, "id", "hiddenSubscriberCount")).select(
+        "snapshot_date", F.col("request_key").alias("channel_id"),
+        F.coalesce(F.col("item.hiddenSubscriberCount"), F.lit(False)).alias("hidden"),
+    )
+    hidden = last.where("hidden")
+    w = Window.partitionBy("channel_id").orderBy("snapshot_date")
+    starts = hidden.withColumn("_prev", F.lag("snapshot_date").over(w)).withColumn(
+        "_start", F.col("_prev").isNull() | (F.datediff("snapshot_date", "_prev") > 1))
+    return starts.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("hidden_days"),
+        F.min("snapshot_date").alias("first_hidden"),
+        F.max("snapshot_date").alias("last_hidden"),
+        F.count_if("_start").alias("periods"),
+    )

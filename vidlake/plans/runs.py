@@ -165,6 +165,10 @@ def uploads_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.uploads_playlists(_t(spark, data_dir, "channel_pages"))
 
 
+def channel_hidden_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ch.channel_hidden_subscribers(_t(spark, data_dir, "channel_pages"))
+
+
 def last_channel_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.last_channel_item(_t(spark, data_dir, "channel_pages"))
 
@@ -295,9 +299,15 @@ def publish_comment_day(spark: SparkSession, data_dir: str, run_date: date = PUB
     return _publish(spark, data_dir, COMMENT, run_date)
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, since: date = BACKFILL_FIRST) -> DataFrame:
+def sql_over_lakes(spark: SparkSession, data_dir: str, statement: str, params: dict | None = None) -> DataFrame:
+    """Run a user statement with the three lakes exposed under their published table names."""
     tables = {e.table: _lake(spark, data_dir, e) for e in (CHANNEL, VIDEO, COMMENT)}
-    return adhoc.run_sql(spark, adhoc.CHANNEL_ACTIVITY_SQL, tables, {"since": since})
+    return adhoc.run_sql(spark, statement, tables, params)
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str, since: date = BACKFILL_FIRST) -> DataFrame:
+    """The example channel activity report, parameterised by its first day."""
+    return sql_over_lakes(spark, data_dir, adhoc.CHANNEL_ACTIVITY_SQL, {"since": since})
 
 
 # Streams over the topic

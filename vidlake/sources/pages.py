@@ -35,7 +35,8 @@ CHANNEL_FIELDS = {
     "id": "id", "title": "snippet.title", "description": "snippet.description",
     "publishedAt": "snippet.publishedAt", "country": "snippet.country",
     "viewCount": "statistics.viewCount", "subscriberCount": "statistics.subscriberCount",
-    "videoCount": "statistics.videoCount", "uploads": "contentDetails.relatedPlaylists.uploads",
+    "videoCount": "statistics.videoCount", "hiddenSubscriberCount": "statistics.hiddenSubscriberCount",
+    "uploads": "contentDetails.relatedPlaylists.uploads",
 }
 PLAYLIST_FIELDS = {"videoId": "snippet.resourceId.videoId"}
 VIDEO_FIELDS = {
