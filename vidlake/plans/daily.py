@@ -121,13 +121,15 @@ def run_videos(spark: SparkSession, channel_pages: DataFrame, playlist_pages: Da
                batch_size: int = 50) -> DataFrame:
     """Daily video snapshots: uploads -> id batches -> details -> topic -> lake -> table."""
     if not _already_published(spark, VIDEO, layout, run_date):
-        listings = day_listings(channel_pages, playlist_pages, run_date)
+        # The day's listings feed the manifest and the records: computed once.
+        listings = day_listings(channel_pages, playlist_pages, run_date).persist()
         manifest = f"{layout.manifest('video_batches')}/run_date={run_date.isoformat()}"
         video_id_batches(listings, batch_size).write.mode("append").parquet(manifest)
         records, rejects = video_records(listings, video_pages, run_date)
         _write_rejects(rejects, layout, VIDEO, run_date)
         enforce(rejects, strict)
         publish(records, VIDEO.topic, list(VIDEO.fields), path=layout.topic(VIDEO), run_date=run_date)
+        listings.unpersist()
     return _finish(spark, VIDEO, layout, run_date, mode)
 
 
@@ -167,11 +169,14 @@ def run_comments(spark: SparkSession, channel_pages: DataFrame, playlist_pages:
     """Daily new comments: listed videos' feeds, newest first, up to the first other-day comment."""
     if not _already_published(spark, COMMENT, layout, run_date):
         listings = day_listings(channel_pages, playlist_pages, run_date)
-        records, rejects = comment_records(listings, comment_items_of_day(comment_pages, run_date))
+        # The day's kept feed items feed both the rejects and the records: cut once.
+        kept = comment_items_of_day(comment_pages, run_date).persist()
+        records, rejects = comment_records(listings, kept)
         _write_rejects(rejects, layout, COMMENT, run_date)
         enforce(rejects, strict)
         publish(records.drop("snapshot_date"), COMMENT.topic, list(COMMENT.fields), path=layout.topic(COMMENT),
                 run_date=run_date)
+        kept.unpersist()
     return _finish(spark, COMMENT, layout, run_date, mode)
 
 
