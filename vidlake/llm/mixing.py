@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.llm.sums import sum_arrays
-from vidlake.llm.tokenizing import TextEncoder
+from vidlake.llm.tokenizing import text_encoder
 from vidlake.llm.words import chunks
 from vidlake.session import fresh_work_dir
 
@@ -91,7 +91,7 @@ def fit_mix(spark: SparkSession, docs: DataFrame, domain: str, targets: Mapping[
     classifier = fit_classifier(docs, domain, domains)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         for chunk in chunks(batches, "text"):
             sizes = np.diff(encoder.encode(chunk.column("text"))[1])
             members = memberships(classifier, chunk.column("text"))

@@ -23,6 +23,7 @@ from vidlake.session import fresh_work_dir
 
 LENGTH = 400
 ANCHOR = 128  # bytes of the strings that anchors are chosen from
+GROUP_WIDTHS = (16, 1)  # windows compared together after those of a whole anchor
 _PLACES = np.uint64((1 << 24) - 1)
 _PIECE = 1 << 22  # bytes handled at once; far fewer than the places an anchor's key can hold
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -55,7 +56,7 @@ def string_hashes(data: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarray
 
 
 def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: anchor hash, content hash, first and last window start."""
+    """Runs of windows with one anchor: its hash, the run's content hash, first and last window start, anchor's place."""
     parts = []
     for start in range(0, len(data) - length + 1, _PIECE):
         piece = data[start : start + _PIECE + length - 1]
@@ -68,9 +69,27 @@ def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         places = (keys & _PLACES).astype(np.int64)
         first = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
         last = np.append(first[1:], len(places)) - 1
-        content = _joined(_joined(windows[first], windows[last]), (last - first).astype(np.uint64))
-        parts.append((anchors[places[first]].view(np.int64), content.view(np.int64), first + start, last + start))
-    return tuple(np.concatenate(p) for p in zip(*parts, strict=True)) if parts else tuple(np.empty(0, np.int64) for _ in range(4))
+        parts.append((anchors[places[first]].view(np.int64), _content(windows, first, last), first + start, last + start, places[first] + start))
+    return tuple(np.concatenate(p) for p in zip(*parts, strict=True)) if parts else tuple(np.empty(0, np.int64) for _ in range(5))
+
+
+def _content(windows: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of all the text under the windows from ``first`` to ``last``, which overlap."""
+    return _joined(_joined(windows[first], windows[last]), (last - first).astype(np.uint64)).view(np.int64)
+
+
+def split_run(data: np.ndarray, length: int, width: int, first: int, last: int, place: int) -> tuple[np.ndarray, ...]:
+    """Cut a run into groups of up to ``width`` windows: key, content hash, first and last window start.
+
+    Groups are cut at fixed distances from the anchor.  The key is the hash of the text
+    that all ``width`` windows of such a group have in common, so groups that share a
+    window share their key.
+    """
+    cuts = np.arange((first - place) // width, (last - place) // width + 1) * width + place
+    low, high = np.maximum(cuts, first), np.minimum(cuts + width - 1, last)
+    begin = max(0, first - width)
+    common, windows = string_hashes(data[begin : last + width + length], (length - width + 1, length))
+    return common[cuts + width - 1 - begin].view(np.int64), _content(windows, low - begin, high - begin), low, high
 
 
 def without_windows(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, str]:
@@ -102,59 +121,54 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
         for chunk in chunks(batches, "data"):
             data = [value.as_buffer() for value in chunk.column("data")]
             runs = [anchored_runs(np.frombuffer(d, np.uint8), length) for d in data]
-            lists = [pa.array([r[k] for r in runs], pa.list_(pa.int64() if k < 2 else pa.int32())) for k in range(4)]
+            lists = [pa.array([r[k] for r in runs], pa.list_(pa.int64() if k < 2 else pa.int32())) for k in range(5)]
             whole = [pa.array([d.size for d in data], pa.int64()), pa.array([hashlib.sha256(d).hexdigest() for d in data])]
             yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), chunk.column("text_hash"), *whole, *lists], ["doc_id", "text_hash", "n_bytes", "sha256", *_RUN])
 
-    schema = "doc_id long, text_hash long, n_bytes long, sha256 string, anchor array<long>, content array<long>, first array<int>, last array<int>"
-    texts.mapInArrow(find_runs, schema).write.parquet(f"{path}/runs")
-    rows = spark.read.parquet(f"{path}/runs")
-
-    # Runs whose anchor string occurs again; "mixed" if not all text around it is the same.
-    each = rows.select("text_hash", F.explode(F.arrays_zip(*_RUN)).alias("r")).select("text_hash", "r.*")
-    anchors = each.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
-    each.join(anchors.select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "anchor").drop("anchor").write.parquet(f"{path}/shared")
-    shared = spark.read.parquet(f"{path}/shared")
-    contents = shared.where("mixed").groupBy("content").agg(F.count("*").alias("n"), F.min(F.struct("text_hash", "first", "last")).alias("at"))
-    singles = contents.where("n = 1").select("content", F.lit(True).alias("single"))
-    repeated = shared.join(singles, "content", "left").where("single is null").select("text_hash", "first", "last").distinct()
-    repeated = repeated.groupBy("text_hash").agg(F.collect_list(F.struct("first", "last")).alias("repeated"))
-    models = contents.groupBy(F.col("at.text_hash").alias("text_hash")).agg(F.collect_list(F.struct("at.first", "at.last", "n")).alias("models"))
-
-    # Read the texts behind those runs once more, one document for each different text.
-    wanted = rows.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id")).join(repeated.join(models, "text_hash", "full"), "text_hash")
+    schema = "doc_id long, text_hash long, n_bytes long, sha256 string, key array<long>, content array<long>, first array<int>, last array<int>, place array<int>"
+    texts.mapInArrow(find_runs, schema).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    groups = rows.select("text_hash", F.explode(F.arrays_zip(*_RUN)).alias("r")).select("text_hash", "r.*", F.lit(False).alias("known"))
+    repeated, models = _compare(spark, groups, f"{path}/compared")
+
+    # Read the texts behind shared anchors once more, one document for each different text.
+    shared = repeated.select("text_hash").union(models.select("text_hash")).distinct()
+    wanted = rows.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id")).join(shared, "text_hash")
     same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_hash"] == wanted["text_hash"])
-    texts.join(wanted, same).select(texts["text_hash"], "data", "repeated", "models").write.parquet(f"{path}/texts")
+    texts.join(wanted, same, "left_semi").select("text_hash", "data").write.parquet(f"{path}/texts")
     again = spark.read.parquet(f"{path}/texts")
 
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "data"):
-            for text_hash, data, runs in zip(*(chunk.column(c) for c in ("text_hash", "data", "models")), strict=True):
-                buffer = np.frombuffer(data.as_buffer(), np.uint8)
-                for run in runs.as_py():
-                    (windows,) = string_hashes(buffer[run["first"] : run["last"] + length], (length,))
-                    count = len(windows)
-                    columns = [pa.array(windows.view(np.int64)), pa.array(np.full(count, text_hash.as_py())), pa.array(np.arange(run["first"], run["last"] + 1, dtype=np.int32)), pa.array(np.full(count, run["n"] > 1))]
-                    yield pa.RecordBatch.from_arrays(columns, ["window", "text_hash", "start", "twice"])
-
-    windows = again.where("models is not null").select("text_hash", "data", "models").mapInArrow(hash_windows, "window long, text_hash long, start int, twice boolean")
-    windows.write.parquet(f"{path}/windows")
-    windows = spark.read.parquet(f"{path}/windows")
-    place = F.xxhash64("text_hash", "start")
-    known = windows.groupBy("window").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.max("twice").alias("twice")).where("twice or low != high")
-    starts = windows.where("not twice").join(known.select("window"), "window").groupBy("text_hash").agg(F.collect_set("start").alias("starts"))
+    for width in GROUP_WIDTHS:
+
+        def split(batches: Iterator[pa.RecordBatch], width: int = width) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches, "data"):
+                for text_hash, data, runs in zip(*(chunk.column(c) for c in ("text_hash", "data", "runs")), strict=True):
+                    buffer = np.frombuffer(data.as_buffer(), np.uint8)
+                    runs = runs.as_py()
+                    parts = [split_run(buffer, length, width, r["first"], r["last"], r["place"]) for r in runs]
+                    sizes = [len(p[0]) for p in parts]
+                    columns = [pa.array(np.concatenate(c), t) for c, t in zip(zip(*parts, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)]
+                    place, known = (pa.array(np.repeat([r[k] for r in runs], sizes), t) for k, t in (("place", pa.int32()), ("known", pa.bool_())))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(sum(sizes), text_hash.as_py())), *columns, place, known], ["text_hash", *_RUN, "known"])
+
+        runs = models.groupBy("text_hash").agg(F.collect_list(F.struct("first", "last", "place", "known")).alias("runs"))
+        groups = again.join(runs, "text_hash").select("text_hash", "data", "runs").mapInArrow(split, "text_hash long, key long, content long, first int, last int, place int, known boolean")
+        # A document that is in the table twice was read twice, but its groups count once.
+        groups.distinct().write.parquet(f"{path}/groups-{width}")
+        more, models = _compare(spark, spark.read.parquet(f"{path}/groups-{width}"), f"{path}/compared-{width}")
+        repeated = repeated.union(more)
+    found = repeated.distinct().groupBy("text_hash").agg(F.collect_list(F.struct("first", "last")).alias("repeated"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "data"):
             results = []
-            for data, runs, single in zip(*(chunk.column(c) for c in ("data", "repeated", "starts")), strict=True):
-                runs, single = runs.as_py() or [], np.array(single.as_py() or [], np.int64)
-                first, last = (np.array([r[k] for r in runs], np.int64) for k in ("first", "last"))
-                results.append(without_windows(data.as_buffer(), np.concatenate((first, single)), np.concatenate((last, single)) + length))
+            for data, runs in zip(chunk.column("data"), chunk.column("repeated"), strict=True):
+                first, last = np.array([(r["first"], r["last"]) for r in runs.as_py()], np.int64).T
+                results.append(without_windows(data.as_buffer(), first, last + length))
             columns = [pa.array(c, t) for c, t in zip(zip(*results, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=True)]
             yield pa.RecordBatch.from_arrays([chunk.column("text_hash"), *columns], ["text_hash", "removed", "spans", "kept"])
 
-    cut = again.join(starts, "text_hash", "left").select("text_hash", "data", "repeated", "starts")
+    cut = again.join(found, "text_hash").select("text_hash", "data", "repeated")
     cut = cut.mapInArrow(remove, "text_hash long, removed long, spans long, kept string").dropDuplicates(["text_hash"])
     return rows.select("doc_id", "text_hash", "n_bytes", "sha256").join(cut, "text_hash", "left").select(
         "doc_id",
@@ -165,4 +179,20 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
     )
 
 
-_RUN = ("anchor", "content", "first", "last")
+_RUN = ("key", "content", "first", "last", "place")
+
+
+def _compare(spark: SparkSession, groups: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Compare groups of windows (text_hash, the columns of a run, and known, if found to be repeated before).
+
+    Returns the groups that are repeated as a whole, and one model of each different
+    content for keys under which contents differ: those are to be compared more finely.
+    """
+    keys = groups.groupBy("key").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
+    groups.join(keys.select("key", (F.col("low") != F.col("high")).alias("mixed")), "key").drop("key").write.parquet(path)
+    shared = spark.read.parquet(path)
+    model = F.min(F.struct("text_hash", "first", "last", "place")).alias("model")
+    contents = shared.where("mixed").groupBy("content").agg(model, (F.max("known") | (F.count("*") > 1)).alias("known"))
+    contents = contents.select("content", "model.*", "known")
+    single = contents.where("not known").select("content")
+    return shared.join(single, "content", "left_anti").where("not known").select("text_hash", "first", "last"), contents

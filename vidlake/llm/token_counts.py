@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vidlake.llm.tokenizing import TextEncoder, with_end
+from vidlake.llm.tokenizing import text_encoder, with_end
 from vidlake.llm.words import chunks
 
 BLOCK_IDS = 1 << 19
@@ -32,7 +32,7 @@ def write_flat_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(tokenizer_path, plain_specials=True), TaskContext.get().partitionId()
+        encoder, part = text_encoder(tokenizer_path, plain_specials=True), TaskContext.get().partitionId()
         if encoder.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("flat token files hold 16-bit ids; this tokenizer has more")
 

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vidlake.llm.tokenizing import TextEncoder, with_end
+from vidlake.llm.tokenizing import text_encoder, with_end
 from vidlake.llm.words import chunks
 
 CHUNK_BITS = 8
@@ -78,7 +78,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, written = TextEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, written = text_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         for number, chunk in enumerate(chunks(batches, "text")):
             ids, starts = with_end(*encoder.encode(chunk.column("text")), end_id)
             columns = [[part], [number], [written], [len(ids)], [chunk.column("doc_id").to_pylist()], [np.diff(starts)]]
@@ -101,11 +101,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
     """Segments with ``start``, the number of ids in the corpus before each."""
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
-    # One row for each written part: as many as the write had tasks.
+    # One short row for each task of the write, so the offsets are small whatever the corpus.
     parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = F.coalesce(F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = parts.select("part", before.alias("part_offset"))
-    return segments.join(offsets, "part").withColumn("start", F.col("part_offset") + F.col("part_start")).drop("part_offset")
+    return segments.join(F.broadcast(offsets), "part").withColumn("start", F.col("part_offset") + F.col("part_start")).drop("part_offset")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -62,3 +63,9 @@ class TextEncoder:
 def with_end(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Put ``end_id`` behind each text's ids."""
     return np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
+
+
+@lru_cache(maxsize=2)
+def text_encoder(path: str, plain_specials: bool = False) -> TextEncoder:
+    """The worker process's encoder; the tasks that it runs one after another share what is remembered."""
+    return TextEncoder(path, plain_specials)
