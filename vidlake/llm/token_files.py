@@ -95,7 +95,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         .sortWithinPartitions("doc_id", "tie")
         .select("doc_id", "text")
     )
-    ordered.mapInArrow(encode, SEGMENT_SCHEMA).write.option("compression", "zstd").parquet(path)
+    ordered.mapInArrow(encode, SEGMENT_SCHEMA).write.parquet(path)
 
 
 def read_segments(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,8 @@ import pyarrow as pa
 
 from vidlake.llm.words import split_words, spread
 
-MEMO_WORDS = 400_000
+MEMO_WORDS = 600_000
+_WORDS_A_LIST = 1_000
 _PROBE = ("The", "end,", "wasn't", "Été", "12.5", "(a)", "x_y", "世界")
 
 
@@ -20,7 +21,8 @@ class TextEncoder:
 
     When the tokenizer treats words apart from each other, whatever white space
     lies between them, each distinct word is encoded once and remembered (up to
-    ``MEMO_WORDS`` words, which bounds memory); other tokenizers get whole texts.
+    ``MEMO_WORDS`` words, which bounds memory), and a comma or full stop behind a word
+    counts as a word of its own; other tokenizers get whole texts.
     Strings of special tokens inside a text are encoded as the tokenizer file says,
     or as ordinary text with ``plain_specials``.
     """
@@ -31,9 +33,11 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
-        self.memo: dict[str, np.ndarray] = {}
+        self.memo: dict[str, bytes] = {}
         parts = list(chain.from_iterable(self._ids(_PROBE)))
         self.by_word = all(parts == self._ids([space.join(_PROBE)])[0] for space in (" ", "\n", " \t "))
+        self.by_word &= self._ids(["end,", "Été."]) == self._ids(["end ,", "Été ."])
+        self.comma = self._ids([","])[0]
 
     def _ids(self, texts) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
@@ -45,20 +49,52 @@ class TextEncoder:
             starts = np.cumsum([0, *map(len, ids)])
             return np.fromiter(chain.from_iterable(ids), np.uint32, int(starts[-1])), starts
         words = split_words(texts)
-        table = [self.memo.get(w) for w in words.vocabulary]
-        missing = [i for i, ids in enumerate(table) if ids is None]
-        for i, ids in zip(missing, self._ids(words.vocabulary[i] for i in missing), strict=True):
-            table[i] = np.array(ids, np.uint32)
-            if len(self.memo) < MEMO_WORDS:
-                self.memo[words.vocabulary[i]] = table[i]
         if not len(words.codes):
             return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        lengths = np.fromiter(map(len, table), np.int64, len(table))
+        table = self._encode_words(words.vocabulary)
+        lengths = np.fromiter(map(len, table), np.int64, len(table)) // 4
         places = np.cumsum(lengths) - lengths
         per_word = lengths[words.codes]
-        ids = np.concatenate(table)[spread(places[words.codes], per_word)]
+        ids = np.frombuffer(b"".join(table), "<u4")[spread(places[words.codes], per_word)]
         return ids, np.concatenate(([0], np.cumsum(per_word)))[words.starts]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Each word's ids as bytes."""
+        memo = self.memo
+        table = [memo.get(w) for w in words]
+        missing = [i for i, ids in enumerate(table) if ids is None]
+        stems = {i: words[i][:-1] for i in missing if words[i][-1] in ",." and words[i][:-1].isalpha()}
+        new = list({stems.get(i, words[i]) for i in missing}.union(",." if stems else ()) - memo.keys())
+        fresh = dict(zip(new, self._encode_apart(new), strict=True))
+        for i in missing:
+            stem = stems.get(i)
+            table[i] = fresh[words[i]] if stem is None else self._known(fresh, stem) + self._known(fresh, words[i][-1])
+        for word, ids in fresh.items():
+            if len(memo) >= MEMO_WORDS:
+                break
+            memo[word] = ids
+        return table
+
+    def _encode_apart(self, words: list[str]) -> list[bytes]:
+        """Ids of words; those of letters alone go through the tokenizer as lists with commas, which is faster."""
+        found: list[bytes] = [b""] * len(words)
+        plain = [i for i, w in enumerate(words) if w.isalpha()] if len(self.comma) == 1 else []
+        for start in range(0, len(plain), _WORDS_A_LIST):
+            part = plain[start : start + _WORDS_A_LIST]
+            ids = np.array(self._ids([" , ".join(words[i] for i in part)])[0], "<u4")
+            ends = [*np.flatnonzero(ids == self.comma[0]).tolist(), len(ids)]
+            data, begin = ids.tobytes(), 0
+            for i, end in zip(part, ends, strict=True):
+                found[i], begin = data[4 * begin : 4 * end], end + 1
+        rest = sorted(set(range(len(words))).difference(plain))
+        for i, ids in zip(rest, self._ids(words[i] for i in rest), strict=True):
+            found[i] = np.array(ids, "<u4").tobytes()
+        return found
+
+    def _known(self, fresh: dict[str, bytes], word: str) -> bytes:
+        ids = fresh.get(word)
+        return self.memo[word] if ids is None else ids
+
 
 def with_end(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Put ``end_id`` behind each text's ids."""

@@ -43,7 +43,7 @@ def split_words(texts: pa.Array) -> Words:
     offsets = lists.offsets.to_numpy()
     coded = lists.flatten().dictionary_encode()
     codes = coded.indices.to_numpy(zero_copy_only=False)
-    vocabulary = coded.dictionary.to_pylist()
+    vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
     starts = offsets - offsets[0]
     if "" in vocabulary:  # white space at either end of a text leaves an empty word
         real = codes != vocabulary.index("")
