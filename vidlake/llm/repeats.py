@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.llm.words import chunks
+from vidlake.llm.words import chunks, spread
 from vidlake.session import fresh_work_dir
 
 LENGTH = 400
@@ -78,18 +78,21 @@ def _content(windows: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nda
     return _joined(_joined(windows[first], windows[last]), (last - first).astype(np.uint64)).view(np.int64)
 
 
-def split_run(data: np.ndarray, length: int, width: int, first: int, last: int, place: int) -> tuple[np.ndarray, ...]:
-    """Cut a run into groups of up to ``width`` windows: key, content hash, first and last window start.
+def split_runs(data: np.ndarray, length: int, width: int, first: np.ndarray, last: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut runs into groups of up to ``width`` windows: run, key, content hash, first and last window start.
 
     Groups are cut at fixed distances from the anchor.  The key is the hash of the text
     that all ``width`` windows of such a group have in common, so groups that share a
     window share their key.
     """
-    cuts = np.arange((first - place) // width, (last - place) // width + 1) * width + place
-    low, high = np.maximum(cuts, first), np.minimum(cuts + width - 1, last)
-    begin = max(0, first - width)
-    common, windows = string_hashes(data[begin : last + width + length], (length - width + 1, length))
-    return common[cuts + width - 1 - begin].view(np.int64), _content(windows, low - begin, high - begin), low, high
+    begin = max(0, int(first.min()) - width)
+    common, windows = string_hashes(data[begin : int(last.max()) + width + length], (length - width + 1, length))
+    low = (first - place) // width
+    counts = (last - place) // width - low + 1
+    run = np.repeat(np.arange(len(first)), counts)
+    cuts = spread(low, counts) * width + place[run]
+    low, high = np.maximum(cuts, first[run]), np.minimum(cuts + width - 1, last[run])
+    return run, common[cuts + width - 1 - begin].view(np.int64), _content(windows, low - begin, high - begin), low, high
 
 
 def without_windows(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, str]:
@@ -143,13 +146,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
         def split(batches: Iterator[pa.RecordBatch], width: int = width) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, "data"):
                 for text_hash, data, runs in zip(*(chunk.column(c) for c in ("text_hash", "data", "runs")), strict=True):
-                    buffer = np.frombuffer(data.as_buffer(), np.uint8)
-                    runs = runs.as_py()
-                    parts = [split_run(buffer, length, width, r["first"], r["last"], r["place"]) for r in runs]
-                    sizes = [len(p[0]) for p in parts]
-                    columns = [pa.array(np.concatenate(c), t) for c, t in zip(zip(*parts, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)]
-                    place, known = (pa.array(np.repeat([r[k] for r in runs], sizes), t) for k, t in (("place", pa.int32()), ("known", pa.bool_())))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(sum(sizes), text_hash.as_py())), *columns, place, known], ["text_hash", *_RUN, "known"])
+                    runs = runs.values.flatten()  # first, last, place, known
+                    run, *columns = split_runs(np.frombuffer(data.as_buffer(), np.uint8), length, width, *(r.to_numpy().astype(np.int64) for r in runs[:3]))
+                    arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(run), text_hash.as_py())), *arrays, *(r.take(pa.array(run)) for r in runs[2:])], ["text_hash", *_RUN, "known"])
 
         runs = models.groupBy("text_hash").agg(F.collect_list(F.struct("first", "last", "place", "known")).alias("runs"))
         groups = again.join(runs, "text_hash").select("text_hash", "data", "runs").mapInArrow(split, "text_hash long, key long, content long, first int, last int, place int, known boolean")
