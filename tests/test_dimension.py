@@ -48,3 +48,10 @@ def test_merged_table_equals_latest_snapshots_on_the_odd_tables(spark, scratch):
         "video_id", "channel_id", "title", "view_count", "like_count", "comment_count",
         F.col("snapshot_date").alias("last_snapshot"), F.col("first_snapshot").alias("first_seen"))
     assert spark_rows(merged)[1] == spark_rows(latest)[1]
+
+
+def test_a_load_day_that_arrives_late_is_merged(spark, scratch):
+    full = _lake(spark, [("v1", 10, 1, 1), ("new", 4, 2, 2), ("v1", 20, 3, 3)])
+    dimension.upsert_video_dimension(spark, full.where("day != 2"), scratch)
+    late = dimension.upsert_video_dimension(spark, full, scratch)
+    assert {r["video_id"]: r["view_count"] for r in late.collect()} == {"v1": 20, "new": 4}

@@ -88,3 +88,11 @@ def test_encode_then_decode_round_trips(spark):
 def test_legacy_int_counters_store_null_above_32_bits(spark):
     got = _values(spark, ["2147483647", "2147483648", " 5 "], lambda c: parse_counter(c, "int"))
     assert got == [2147483647, None, 5]
+
+
+def test_white_space_newlines_and_long_fractions(spark):
+    from vidlake.functions.parsing import author_key, parse_counter, parse_iso_utc
+
+    row = spark.sql("SELECT '\\t Ann\\u00a0\\n' AS author, '12\\n' AS n, '2025-03-01T00:00:00.123456789Z' AS a, '2025-03-01T00:00:00+00:00' AS b")
+    got = row.select(author_key("author"), parse_counter("n"), parse_iso_utc("a").cast("string"), parse_iso_utc("b").cast("string")).first()
+    assert tuple(got) == ("ann", None, "2025-03-01 00:00:00.123456", "2025-03-01 00:00:00")

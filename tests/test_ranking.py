@@ -35,3 +35,16 @@ def test_top_k_keeps_k_per_group_in_order(spark):
     df = spark.createDataFrame([("a", 5), ("a", 9), ("a", 7), ("b", 1)], "g string, v int")
     out = top_k_per_group(df, ["g"], [F.col("v").desc()], 2)
     assert sorted((r["g"], r["rank"], r["v"]) for r in out.collect()) == [("a", 1, 9), ("a", 2, 7), ("b", 1, 1)]
+
+
+def test_numbering_does_not_depend_on_sampled_boundaries(spark):
+    # An extra column and a tiny sample make a second range partitioning choose other boundaries.
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(setting, "2")
+    try:
+        df = spark.range(0, 60_000, 1, 6).selectExpr("concat('g', id % 3) AS g", "hash(id) AS x", "id", "repeat('t', 20) AS extra")
+        out = number_within_groups(df, ["g"], [F.col("x").asc(), F.col("id").asc()], "n", num_partitions=8)
+        found = out.groupBy("g").agg(F.min("n"), F.max("n"), F.count("*"), F.countDistinct("n")).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert sorted(map(tuple, found)) == [(g, 1, 20_000, 20_000, 20_000) for g in ("g0", "g1", "g2")]

@@ -58,13 +58,10 @@ def test_sentiment_model_beats_the_accuracy_bar_on_held_out_ids(spark):
     assert accuracy >= 0.80
 
 
-def test_heavy_videos_are_estimated_and_others_counted_exactly(spark):
-    from vidlake.entities import COMMENT
+def test_distinct_commenters_of_a_very_large_video(spark):
     from vidlake.operators.sketches import approx_distinct_commenters
-    from vidlake.sources.lake import read_lake
 
-    lake = read_lake(spark, _dir() + "/comment_lake.parquet", COMMENT)
-    exact = {r["video_id"]: r["approx_authors"] for r in approx_distinct_commenters(lake, heavy_rows=10**9).collect()}
-    mixed = {r["video_id"]: r["approx_authors"] for r in approx_distinct_commenters(lake, heavy_rows=50).collect()}
-    assert exact.keys() == mixed.keys()
-    assert all(abs(mixed[v] - exact[v]) <= 0.05 * exact[v] for v in exact)
+    # Made-up comments: one video with 150,000 commenters and one with three.
+    rows = spark.range(300_003).selectExpr("if(id < 300000, 'hot', 'small') AS video_id", "concat('u', id % 150000) AS author")
+    got = {r["video_id"]: r["approx_authors"] for r in approx_distinct_commenters(rows).collect()}
+    assert abs(got["hot"] - 150_000) <= 0.05 * 150_000 and got["small"] == 3

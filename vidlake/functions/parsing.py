@@ -13,10 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An API counter is whole-number text: optional minus sign, then ASCII digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 # ISO-8601 instant in UTC, with or without fractional seconds (up to microseconds).
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"
-DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+SURROUNDING_SPACE = r"\A[\s\p{Z}]+|[\s\p{Z}]+\z"
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -48,9 +49,13 @@ def counter_or_zero(text: Column | str) -> Column:
 
 
 def parse_iso_utc(text: Column | str) -> Column:
-    """ISO-8601 UTC text (``...Z``) to TIMESTAMP; anything else gives NULL."""
+    """ISO-8601 UTC text (``...Z`` or ``...+00:00``) to TIMESTAMP; anything else gives NULL.
+
+    Digits beyond microseconds are cut off.
+    """
     c = _col(text)
-    return F.when(c.endswith("Z"), F.try_to_timestamp(c, F.lit(ISO_UTC_FORMAT)))
+    plain = F.regexp_replace(F.regexp_replace(c, r"\+00:00\z", "Z"), r"(\.[0-9]{6})[0-9]{1,3}Z\z", "$1Z")
+    return F.when(plain.endswith("Z"), F.try_to_timestamp(plain, F.lit(ISO_UTC_FORMAT)))
 
 
 def parse_day_text(text: Column | str) -> Column:
@@ -77,11 +82,11 @@ def date_prefix(text: Column | str) -> Column:
 
 
 def author_key(author: Column | str) -> Column:
-    """Commenter identity: the name trimmed of surrounding spaces and lower-cased.
+    """Commenter identity: the name trimmed of surrounding white space and lower-cased.
 
     Empty keys identify nobody; callers drop them with :func:`has_author_key`.
     """
-    return F.lower(F.trim(_col(author)))
+    return F.lower(F.regexp_replace(_col(author), SURROUNDING_SPACE, ""))
 
 
 def has_author_key(key: Column | str) -> Column:

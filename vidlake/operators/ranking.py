@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidlake.session import fresh_work_dir
+
 
 def number_within_groups(
     df: DataFrame,
@@ -31,9 +33,14 @@ def number_within_groups(
     sort_cols = [F.col(c).asc() for c in group_cols] + list(order)
     parts = [num_partitions] if num_partitions else []
     ranged = df.repartitionByRange(*parts, *sort_cols).sortWithinPartitions(*sort_cols)
+    # Both uses below must see the same partitions, and a range partitioning computed
+    # twice may sample other boundaries; so the numbered rows are written once.
     # Within a partition, monotonically_increasing_id follows the sorted order, and
     # each group occupies one contiguous run of ids.
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    path = fresh_work_dir(df.sparkSession, "numbering")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.parquet(path)
     runs = tagged.groupBy("_pid", *group_cols).agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

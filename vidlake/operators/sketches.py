@@ -1,7 +1,6 @@
 """Bounded-error summaries for groups too large to count exactly.
 
-* distinct commenters: HyperLogLog++ (``approx_count_distinct``) for videos
-  with very many comments, exact two-phase counts for the rest;
+* distinct commenters: one HyperLogLog sketch per video;
 * view quantiles: Greenwald-Khanna summaries (``percentile_approx``);
 * heavy commenters: Misra-Gries frequency summaries, one per partition, each
   holding at most ``capacity`` counters.  Summing the partition summaries per
@@ -20,27 +19,18 @@ from pyspark.sql import functions as F
 from vidlake.functions.parsing import author_key, has_author_key
 
 
-def approx_distinct_commenters(comments: DataFrame, rsd: float = 0.01, heavy_rows: int = 100_000) -> DataFrame:
-    """Distinct author keys per video: exact for ordinary videos, HLL++ for heavy ones.
+def approx_distinct_commenters(comments: DataFrame, log_size: int = 14) -> DataFrame:
+    """Distinct author keys per video, estimated by one HyperLogLog sketch each.
 
-    A video with at least ``heavy_rows`` comments is estimated with
-    ``approx_count_distinct`` (relative standard deviation ``rsd``), whose
-    fixed-size registers are merged partially before the shuffle.  Every other
-    video is counted exactly with a two-phase distinct, which for small groups
-    moves less data than one sketch per group and has no estimation error.
-    The heavy set has at most N / heavy_rows videos; AQE picks the join
-    strategy for it from its runtime size.
+    Sketches of 2 ** ``log_size`` registers are merged before the shuffle, so a video
+    with a large share of all comments costs no more than any other; small groups
+    are held as lists of hashes and come out exact.
     """
     rows = comments.where(F.col("video_id").isNotNull()).select(
         "video_id", author_key("author").alias("author_key")
     ).where(has_author_key("author_key"))
-    heavy = rows.groupBy("video_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= heavy_rows)
-    tagged = rows.join(heavy.select("video_id", F.lit(True).alias("_heavy")), on="video_id", how="left")
-    exact = tagged.where(F.col("_heavy").isNull()).select("video_id", "author_key").distinct().groupBy(
-        "video_id").agg(F.count(F.lit(1)).alias("approx_authors"))
-    estimated = tagged.where(F.col("_heavy")).groupBy("video_id").agg(
-        F.approx_count_distinct("author_key", rsd).alias("approx_authors"))
-    return exact.unionByName(estimated)
+    sketch = F.hll_sketch_agg("author_key", F.lit(log_size))
+    return rows.groupBy("video_id").agg(F.hll_sketch_estimate(sketch).alias("approx_authors"))
 
 
 def approx_view_quantiles(latest: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Window
 from vidlake.operators.ordering import asc, desc
 from vidlake.operators.video_history import video_day_snapshots
 from vidlake.sources.lake import for_load_day
+from vidlake.session import path_exists
 
 DIMENSION_SCHEMA = (
     "video_id string, channel_id string, title string, published_at timestamp, view_count bigint, "
@@ -35,10 +36,9 @@ COLUMNS = ["video_id", "channel_id", "title", "view_count", "like_count", "comme
 
 
 def _merged_days(spark: SparkSession, root: str) -> list[tuple[int, date, str]]:
-    try:
-        log = spark.read.parquet(f"{root}/_merge_log")
-    except Exception:  # nothing merged yet
+    if not path_exists(spark, f"{root}/_merge_log"):  # nothing merged yet
         return []
+    log = spark.read.parquet(f"{root}/_merge_log")
     # The log has one row per merged load day: a small, bounded list.
     return sorted((r["version"], r["load_day"], r["folder"]) for r in log.collect())
 
@@ -69,19 +69,18 @@ def merge_day(table: DataFrame, day_rows: DataFrame) -> DataFrame:
 
 
 def upsert_video_dimension(spark: SparkSession, video_lake: DataFrame, root: str) -> DataFrame:
-    """Merge every load day of the lake not yet merged, in ascending order."""
+    """Merge every load day of the lake not yet merged; a day that arrives late gives the same table."""
     merged = _merged_days(spark, root)
     done = {d for _, d, _ in merged}
     version = merged[-1][0] if merged else 0
     folder = merged[-1][2] if merged else None
-    last_done = max(done) if done else None
     # One row per load partition present in the lake: the list of days to merge.
     days = sorted(
         date(r["year"], r["month"], r["day"])
         for r in video_lake.select("year", "month", "day").distinct().collect()
     )
     for day in days:
-        if day in done or (last_done is not None and day < last_done):
+        if day in done:
             continue
         table = current(spark, root, folder)
         version += 1

@@ -3,8 +3,8 @@
 Jobs that must cut lineage or keep state (stream checkpoints, staged tables,
 saved models) write below the session's checkpoint folder, which a cluster
 names through ``spark.checkpoint.dir`` so that every executor can reach it.
-Only when the session names none (a local run or a test) is a private
-temporary folder created and registered as the checkpoint folder.
+Only a local session that names none gets a private temporary folder; on a
+cluster other machines could not read it, so a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -25,11 +25,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    require_local(sc.master)
     local = tempfile.mkdtemp(prefix="vidlake-checkpoints-")
     sc.setCheckpointDir(local)
     return local
 
 
+def require_local(master: str) -> None:
+    """Fail unless all of a session's work runs on this machine."""
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/vidlake/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from vidlake.functions.codec import encode_json
 from vidlake.functions.parsing import utc_midnight
+from vidlake.session import path_exists
 
 TOPIC_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -81,9 +82,19 @@ def subscribe(
     return reader.parquet(_stream_path(spark, path)).where(F.col("topic") == topic)
 
 
-def as_messages(records: DataFrame, topic: str, fields: list[str], published: date | None = None) -> DataFrame:
+def next_offset(spark: SparkSession, path: str, topic: str) -> int:
+    """The first offset that no message of a file topic has yet."""
+    if not path_exists(spark, path):
+        return 0
+    last = read_topic(spark, path, topic).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def as_messages(records: DataFrame, topic: str, fields: list[str], published: date | None = None, first_offset: int = 0) -> DataFrame:
     """Records as keyless JSON messages in topic-row shape (file topics).
 
+    Each partition's offsets count up from ``first_offset``.
+
     The message time is 00:00 UTC of the ``published`` day, so publishing never
     reads a clock and a re-published day carries the same times.
     """
@@ -91,7 +102,8 @@ def as_messages(records: DataFrame, topic: str, fields: list[str], published: da
     return records.select(
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        # The id's lower 33 bits number the rows of a partition.
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(first_offset)).alias("offset"),
         stamp.alias("timestamp"),
         F.lit(1).alias("timestamp_type"),
         F.lit(None).cast("binary").alias("key"),
@@ -107,16 +119,13 @@ def is_published(spark: SparkSession, path: str, topic: str, run_date: date) ->
     pushes down), which covers a run that stopped after writing its messages
     but before logging them.
     """
-    try:
+    if path_exists(spark, f"{path}/_publish_log"):
         log = spark.read.parquet(f"{path}/_publish_log")
         if log.where(F.col("run_date") == F.lit(run_date)).limit(1).count() > 0:
             return True
-    except Exception:  # no log yet
-        pass
-    try:
-        messages = read_topic(spark, path, topic)
-    except Exception:  # no topic folder yet
+    if not path_exists(spark, path):
         return False
+    messages = read_topic(spark, path, topic)
     return messages.where(F.col("timestamp") == utc_midnight(run_date)).limit(1).count() > 0
 
 
@@ -146,7 +155,7 @@ def publish(
         return False
     # New files land directly in the topic folder, where a file stream finds them;
     # the log folder starts with '_' so readers of the topic skip it.
-    as_messages(records, topic, fields, run_date).write.mode("append").parquet(path)
+    as_messages(records, topic, fields, run_date, next_offset(spark, path, topic)).write.mode("append").parquet(path)
     if run_date is not None:
         (spark.createDataFrame([(run_date,)], "run_date date")
          .write.mode("append").parquet(f"{path}/_publish_log"))

@@ -15,6 +15,7 @@ from vidlake.entities import Entity
 from vidlake.functions.codec import decode_records
 from vidlake.sources.topic import subscribe
 from vidlake.streaming.state import version_writer
+from vidlake.session import path_exists
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
@@ -48,9 +49,7 @@ FIRST_SCHEMA = (
 
 def distinct_payloads(spark: SparkSession, entity: Entity, output_path: str) -> DataFrame:
     """Every distinct payload seen so far, from its earliest copy, decoded."""
-    try:
-        versions = spark.read.parquet(output_path)
-    except Exception:  # the stream has not written a batch yet
-        versions = spark.createDataFrame([], FIRST_SCHEMA)
+    written = path_exists(spark, output_path)  # not before the stream's first batch
+    versions = spark.read.parquet(output_path) if written else spark.createDataFrame([], FIRST_SCHEMA)
     firsts = versions.groupBy("digest").agg(F.min("first").alias("first")).select("first.*")
     return decode_records(firsts, entity, keep=("partition", "offset"))

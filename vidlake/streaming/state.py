@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidlake.session import path_exists
+
 
 def version_writer(path: str):
     """A ``foreachBatch`` function appending one idempotent version per batch."""
@@ -25,10 +27,9 @@ def version_writer(path: str):
 
 def current_versions(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """Latest version of every key across all written batches."""
-    try:
-        versions = spark.read.parquet(path)
-    except Exception:  # no batch has been written yet
+    if not path_exists(spark, path):  # no batch has been written yet
         return spark.createDataFrame([], schema)
+    versions = spark.read.parquet(path)
     values = [c for c in versions.columns if c not in keys and c != "batch_id"]
     latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, "_v.*")
