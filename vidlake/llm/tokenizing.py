@@ -63,7 +63,7 @@ class TextEncoder:
         memo = self.memo
         table = [memo.get(w) for w in words]
         missing = [i for i, ids in enumerate(table) if ids is None]
-        stems = {i: words[i][:-1] for i in missing if words[i][-1] in ",." and words[i][:-1].isalpha()}
+        stems = {i: words[i][:-1] for i in missing if words[i][-1:] in (",", ".") and words[i][:-1].isalpha()}
         new = list({stems.get(i, words[i]) for i in missing}.union(",." if stems else ()) - memo.keys())
         fresh = dict(zip(new, self._encode_apart(new), strict=True))
         for i in missing:
