@@ -35,18 +35,20 @@ class Mix(NamedTuple):
     least_rate: float
 
 
-def trigram_counts(text: str | None) -> np.ndarray:
-    """Hashed counts of the byte trigrams of a text in lower case."""
-    data = np.frombuffer((text or "").lower().encode("utf-8", "replace"), np.uint8).astype(np.int32)
-    return np.bincount((data[:-2] * 961 + data[1:-1] * 31 + data[2:]) % BUCKETS, minlength=BUCKETS) if len(data) > 2 else np.zeros(BUCKETS, np.int64)
+def trigrams(text: str | None) -> np.ndarray:
+    """Hashed byte trigrams of a text in lower case."""
+    data = np.frombuffer((text or "").lower().encode("utf-8", "replace"), np.uint8).astype(np.uint16)
+    return (data[:-2] * np.uint16(961) + data[1:-1] * np.uint16(31) + data[2:]) & np.uint16(BUCKETS - 1)
 
 
 def memberships(classifier: np.ndarray, texts: pa.Array) -> np.ndarray:
     """Posterior of each domain for each text; texts of under three bytes get the domains' prior."""
     scores = np.empty((len(texts), classifier.shape[1]))
+    weights = np.ascontiguousarray(classifier[:-1].T)
     for row, text in enumerate(texts.to_pylist()):
-        counts = trigram_counts(text)
-        scores[row] = counts @ classifier[:-1] * (EVIDENCE / max(1, counts.sum())) + classifier[-1]
+        found = trigrams(text)
+        scores[row] = weights @ np.bincount(found, minlength=BUCKETS).astype(float) * (EVIDENCE / max(1, len(found)))
+    scores += classifier[-1]
     likely = np.exp(scores - scores.max(1, keepdims=True))
     return likely / likely.sum(1, keepdims=True)
 
@@ -64,7 +66,7 @@ def fit_classifier(docs: DataFrame, domain: str, domains: list[str], sample_rows
     def count(batch: pa.RecordBatch) -> np.ndarray:
         total = np.zeros((BUCKETS + 1, len(domains)))
         for name, text in zip(batch.column("domain").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            total[:-1, domains.index(name)] += trigram_counts(text)
+            total[:-1, domains.index(name)] += np.bincount(trigrams(text), minlength=BUCKETS)
             total[-1, domains.index(name)] += 1
         return total.ravel()
 
@@ -93,9 +95,9 @@ def fit_mix(spark: SparkSession, docs: DataFrame, domain: str, targets: Mapping[
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
         for chunk in chunks(batches, "text"):
-            sizes = np.diff(encoder.encode(chunk.column("text"))[1])
+            sizes = encoder.count(chunk.column("text"))
             members = memberships(classifier, chunk.column("text"))
-            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(members.tolist(), pa.list_(pa.float64()))], ["doc_id", "n_tokens", "members"])
+            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(sizes), pa.array(members.tolist(), pa.list_(pa.float64()))], ["doc_id", "n_tokens", "members"])
 
     path = fresh_work_dir(spark, "memberships")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from functools import lru_cache
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,12 @@ class TextEncoder:
         parts = list(chain.from_iterable(self._ids(_PROBE)))
         self.by_word = all(parts == self._ids([space.join(_PROBE)])[0] for space in (" ", "\n", " \t "))
         self.by_word &= self._ids(["end,", "Été."]) == self._ids(["end ,", "Été ."])
-        self.comma = self._ids([","])[0]
+        self.ignores_case = self._ids([ascii_uppercase, *_PROBE[:2]]) == self._ids([ascii_lowercase, *map(str.lower, _PROBE[:2])])
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last_of_word = None  # for each id, whether it ends a word, where the tokenizer marks that
+        if suffix:
+            size = self.tokenizer.get_vocab_size()
+            self.last_of_word = np.fromiter(((self.tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(size)), bool, size)
 
     def _ids(self, texts) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
@@ -51,15 +57,24 @@ class TextEncoder:
         words = split_words(texts)
         if not len(words.codes):
             return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        table = self._encode_words(words.vocabulary)
-        lengths = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        table, lengths = self._encode_words(words.vocabulary)
         places = np.cumsum(lengths) - lengths
         per_word = lengths[words.codes]
         ids = np.frombuffer(b"".join(table), "<u4")[spread(places[words.codes], per_word)]
         return ids, np.concatenate(([0], np.cumsum(per_word)))[words.starts]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Each word's ids as bytes."""
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Number of ids of each text; the ids themselves are not put together."""
+        if not self.by_word:
+            return np.diff(self.encode(texts)[1])
+        words = split_words(texts)
+        if not len(words.codes):
+            return np.zeros(len(texts), np.int64)
+        lengths = self._encode_words(words.vocabulary)[1]
+        return np.diff(np.concatenate(([0], np.cumsum(lengths[words.codes])))[words.starts])
+
+    def _encode_words(self, words: list[str]) -> tuple[list[bytes], np.ndarray]:
+        """Each word's ids as bytes, and their number."""
         memo = self.memo
         table = [memo.get(w) for w in words]
         missing = [i for i, ids in enumerate(table) if ids is None]
@@ -73,23 +88,23 @@ class TextEncoder:
             if len(memo) >= MEMO_WORDS:
                 break
             memo[word] = ids
-        return table
+        return table, np.fromiter(map(len, table), np.int64, len(table)) // 4
 
     def _encode_apart(self, words: list[str]) -> list[bytes]:
-        """Ids of words; those of letters alone go through the tokenizer as lists with commas, which is faster."""
-        found: list[bytes] = [b""] * len(words)
-        plain = [i for i, w in enumerate(words) if w.isalpha()] if len(self.comma) == 1 else []
+        """Ids of words; those of letters alone go through the tokenizer as lists, which is faster."""
+        found: dict[str, bytes] = {}
+        keys = [w.lower() if self.ignores_case and w.isascii() and w.isalpha() else w for w in words]
+        plain = list({w for w in keys if w.isalpha()}) if self.last_of_word is not None else []
         for start in range(0, len(plain), _WORDS_A_LIST):
             part = plain[start : start + _WORDS_A_LIST]
-            ids = np.array(self._ids([" , ".join(words[i] for i in part)])[0], "<u4")
-            ends = [*np.flatnonzero(ids == self.comma[0]).tolist(), len(ids)]
-            data, begin = ids.tobytes(), 0
-            for i, end in zip(part, ends, strict=True):
-                found[i], begin = data[4 * begin : 4 * end], end + 1
-        rest = sorted(set(range(len(words))).difference(plain))
-        for i, ids in zip(rest, self._ids(words[i] for i in rest), strict=True):
-            found[i] = np.array(ids, "<u4").tobytes()
-        return found
+            ids = np.array(self._ids([" ".join(part)])[0], "<u4")
+            ends = (4 * np.flatnonzero(self.last_of_word[ids]) + 4).tolist()
+            if len(ends) == len(part):  # else the tokenizer cuts one of them in two
+                data = ids.tobytes()
+                found.update((w, data[i:j]) for w, i, j in zip(part, [0, *ends], ends))
+        rest = list(set(keys) - found.keys())
+        found.update((w, np.array(ids, "<u4").tobytes()) for w, ids in zip(rest, self._ids(rest), strict=True))
+        return [found[k] for k in keys]
 
     def _known(self, fresh: dict[str, bytes], word: str) -> bytes:
         ids = fresh.get(word)
