@@ -1,26 +1,11 @@
-"""Misra-Gries summaries with a capacity small enough to force decrements."""
+"""Heavy-commenter summaries with fewer counters than there are commenters."""
 
 import math
 from collections import Counter
 
-import pandas as pd
 from pyspark.sql import functions as F
 
-from vidlake.operators.sketches import _misra_gries, approx_top_commenters
-
-
-def test_summary_underestimates_by_at_most_n_over_capacity():
-    # Made-up keys: one hot key, a few warm ones and a long tail, in several batches.
-    keys = ["hot"] * 400 + [f"warm{i % 5}" for i in range(300)] + [f"tail{i}" for i in range(500)]
-    batches = [pd.DataFrame({"key": keys[i:i + 97]}) for i in range(0, len(keys), 97)]
-    capacity = 8
-    out = next(_misra_gries(capacity)(iter(batches)))
-    total = int(out.loc[out["key"].isna(), "count"].iloc[0])
-    est = {k: int(c) for k, c in zip(out["key"], out["count"]) if k is not None}
-    exact = Counter(keys)
-    assert total == len(keys) and len(est) <= capacity
-    for key, c in exact.items():
-        assert c - len(keys) / (capacity + 1) <= est.get(key, 0) <= c
+from vidlake.operators.sketches import approx_top_commenters
 
 
 def test_heavy_commenters_bounds_hold_with_a_small_summary(spark):
@@ -34,5 +19,5 @@ def test_heavy_commenters_bounds_hold_with_a_small_summary(spark):
     n = len(rows)
     assert all(k in got for k, c in exact.items() if c >= support * n)
     assert all(exact[k] >= (support - error) * n and abs(v - exact[k]) <= error * n for k, v in got.items())
-    assert math.ceil(2 / error) < len(exact)
+    assert math.ceil(8 / error) < len(exact)
     assert df.select(F.countDistinct("author")).first()[0] == len(exact)

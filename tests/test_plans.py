@@ -26,7 +26,7 @@ PLANNED = [
     "videos_missing_from_snapshot", "counter_regressions", "comment_reply_leaders", "load_latency_profile", "channel_hidden_subscribers",
 ]
 # The one job that runs Python by design: per-partition frequency summaries.
-PYTHON_ALLOWED = {"approx_top_commenters"}
+PYTHON_ALLOWED = set()
 # A window over at most n rows, after the ordered limit.
 GLOBAL_WINDOW_ALLOWED = {"preview_rows"}
 

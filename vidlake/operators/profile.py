@@ -85,18 +85,26 @@ def distinct_channel_countries(channel_lake: DataFrame) -> DataFrame:
 
 
 def partition_inventory(lake: DataFrame, entity: Entity, label: str) -> DataFrame:
-    """Per load partition: rows, all-NULL rows, distinct rows and late rows."""
-    data_cols = list(entity.fields)
-    counted = lake.groupBy(*lake.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Per load partition: rows, all-NULL rows, distinct rows and late rows.
+
+    Rows are told apart by a digest, so texts are never shuffled.
+    """
     all_null = F.lit(True)
-    for c in data_cols:
-        all_null = all_null & F.col(c).isNull()
+    values = []
+    for field in lake.select(*entity.fields).schema:
+        all_null = all_null & F.col(field.name).isNull()
+        # JSON would cut timestamps to milliseconds.
+        exact = F.unix_micros(field.name) if field.dataType.typeName() == "timestamp" else F.col(field.name)
+        values.append(exact.alias(field.name))
     late = F.coalesce(utc_day(entity.record_day) < load_day(), F.lit(False))
+    rows = lake.select(*PARTITION_COLUMNS, F.sha2(F.to_json(F.struct(*values)), 256).alias("_digest"),
+                       all_null.alias("_all_null"), late.alias("_late"))
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
     return counted.groupBy(*PARTITION_COLUMNS).agg(
         F.sum("_n").alias("rows"),
-        F.sum(F.when(all_null, F.col("_n")).otherwise(0)).alias("null_rows"),
+        F.sum(F.when(F.col("_all_null"), F.col("_n")).otherwise(0)).alias("null_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("late_rows"),
+        F.sum(F.when(F.col("_late"), F.col("_n")).otherwise(0)).alias("late_rows"),
     ).select(F.lit(label).alias("lake"), *PARTITION_COLUMNS,
              *[F.col(c).cast("bigint") for c in ("rows", "null_rows", "distinct_rows", "late_rows")])
 

@@ -2,17 +2,14 @@
 
 * distinct commenters: one HyperLogLog sketch per video;
 * view quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy commenters: Misra-Gries frequency summaries, one per partition, each
-  holding at most ``capacity`` counters.  Summing the partition summaries per
-  key underestimates any count by at most N / (capacity + 1).
+* heavy commenters: frequent-item summaries with a fixed number of counters, one
+  per partition, merged in the same aggregation that counts the comments.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,41 +46,16 @@ def approx_view_quantiles(latest: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def _misra_gries(capacity: int):
-    """A mapInPandas function summarising each partition's keys in ``capacity`` counters."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            keys = batch["key"]
-            seen += len(keys)
-            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest count and keep what stays positive.
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"key": counters.index.astype(object), "count": counters.values.astype("int64")})
-        total = pd.DataFrame({"key": [None], "count": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarise
-
-
 def approx_top_commenters(comments: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Author keys with about ``support`` of all comments or more, with estimated counts.
 
     Every key with count >= support*N is returned, none below (support-error)*N,
-    and each estimate is within error*N below the exact count.
+    and each estimate is within error*N of the exact count.
     """
-    capacity = math.ceil(2.0 / error)  # per-summary error N/(capacity+1) < error*N/2
+    # A summary of m counters is off by less than 3 * N / m.
+    tracked, most = math.ceil(8 / error), math.ceil(1 / (support - error))
     keys = comments.select(author_key("author").alias("key")).where(has_author_key("key"))
-    summaries = keys.mapInPandas(_misra_gries(capacity), "key string, count long")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("approx_comments"))
-    total = merged.where(F.col("key").isNull()).select(F.lit(1).alias("_one"), F.col("approx_comments").alias("_n"))
-    # ``total`` is the single row of the summed partition sizes, so broadcasting it is bounded.
-    joined = merged.where(F.col("key").isNotNull()).withColumn("_one", F.lit(1)).join(F.broadcast(total), on="_one")
-    threshold = (support - error / 2.0) * F.col("_n")
-    return joined.where(F.col("approx_comments") >= threshold).select(
-        F.col("key").alias("author_key"), F.col("approx_comments").cast("bigint")
+    summary = keys.agg(F.expr(f"approx_top_k(key, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    return summary.select("n", F.inline("top")).where(F.col("count") >= (support - error / 2) * F.col("n")).select(
+        F.col("item").alias("author_key"), F.col("count").cast("bigint").alias("approx_comments")
     )

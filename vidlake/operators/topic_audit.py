@@ -77,7 +77,8 @@ def offset_gap_report(messages: DataFrame, bucket_bits: int = 16) -> DataFrame:
 def republished_messages(messages: DataFrame) -> DataFrame:
     """Byte-identical payloads published two or more times on one topic."""
     rows = messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
-    groups = rows.groupBy("topic", "value").agg(
+    # Equal payloads meet by their digest, so payloads themselves are never shuffled.
+    groups = rows.groupBy("topic", F.sha2("value", 256).alias("_digest")).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
         F.max("timestamp").alias("last_timestamp"),

@@ -63,6 +63,22 @@ def video_daily_view_gain(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def unusual_view_gains(gains: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Judge each view gain against the median of the video's gains in the seven days before.
+
+    Days with fewer than three earlier gains are not judged.  A gain is unusual when
+    it is positive and above ``factor`` times that median.
+    """
+    week = Window.partitionBy("video_id").orderBy(F.unix_date("snapshot_date")).rangeBetween(-7, -1)
+    judged = gains.where(F.col("view_gain").isNotNull()).select(
+        "video_id", "snapshot_date", "channel_id", "view_gain",
+        F.percentile("view_gain", F.lit(0.5)).over(week).alias("baseline"),
+        F.count("view_gain").over(week).cast("int").alias("days"),
+    ).where(F.col("days") >= 3)
+    unusual = (F.col("view_gain") > 0) & (F.col("view_gain") > F.lit(factor) * F.col("baseline"))
+    return judged.withColumn("unusual", unusual)
+
+
 def channel_day_snapshots(channel_lake: DataFrame) -> DataFrame:
     """One snapshot per (channel_id, UTC day): latest load, then highest counters."""
     rows = channel_lake.where(F.col("channel_id").isNotNull() & F.col("date").isNotNull()).select(

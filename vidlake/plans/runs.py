@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from vidlake.entities import CHANNEL, COMMENT, VIDEO
 from vidlake.operators import channels as ch
 from vidlake.operators import comment_lake as cl
+from vidlake.operators import commenter_cohorts as cc
 from vidlake.operators import comments as cm
 from vidlake.operators import page_audit as pa
 from vidlake.operators import profile as pr
@@ -94,6 +95,10 @@ def cross_channel_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.cross_channel_commenters(_dedup_comments(spark, data_dir))
 
 
+def commenter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cc.commenter_retention(_dedup_comments(spark, data_dir))
+
+
 def newest_first_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.newest_first_positions(_lake(spark, data_dir, COMMENT))
 
@@ -120,6 +125,10 @@ def top_videos_by_view_gain(spark: SparkSession, data_dir: str, k: int = 10) ->
     return vh.top_videos_by_view_gain(vh.video_daily_view_gain(_video_snapshots(spark, data_dir)), k)
 
 
+def unusual_view_gains(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    return vh.unusual_view_gains(vh.video_daily_view_gain(_video_snapshots(spark, data_dir)), factor)
+
+
 def video_engagement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return vh.video_engagement_rates(vh.latest_video_snapshot(_video_snapshots(spark, data_dir)))
 
@@ -305,8 +314,8 @@ def sql_over_lakes(spark: SparkSession, data_dir: str, statement: str, params: d
     return adhoc.run_sql(spark, statement, tables, params)
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, since: date = BACKFILL_FIRST) -> DataFrame:
-    """The example channel activity report, parameterised by its first day."""
+def adhoc_sql(spark: SparkSession, data_dir: str, since: date = date(1970, 1, 1)) -> DataFrame:
+    """The example channel activity report over all days, or from ``since`` on."""
     return sql_over_lakes(spark, data_dir, adhoc.CHANNEL_ACTIVITY_SQL, {"since": since})
 
 
