@@ -28,3 +28,14 @@ def test_sql_command_runs_a_parameterised_statement(spark, scratch):
           "--param", "d=12", "--output", f"{scratch}/sql"])
     expected = spark.read.parquet(data + "/video_lake.parquet").where("day >= 12").count()
     assert spark.read.parquet(f"{scratch}/sql").first()["n"] == expected
+
+
+def test_stages_run_alone_and_sql_reads_the_published_table(spark, scratch):
+    db = fresh_database_name("cli")
+    job = ["channels", "--root", f"{scratch}/root", "--database", db, "--date", "2025-03-11"]
+    main([*job, "--stage", "extract", "--pages", data_root() + "/sf0.001"])
+    main([*job, "--stage", "load"])
+    main([*job, "--stage", "publish"])
+    main(["sql", "SELECT count(*) AS n FROM channel_data_analytics", "--root", f"{scratch}/root", "--database", db,
+          "--output", f"{scratch}/sql"])
+    assert spark.read.parquet(f"{scratch}/sql").first()["n"] == spark.table(f"`{db}`.`{CHANNEL.table}`").count() > 0

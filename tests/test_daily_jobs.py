@@ -13,6 +13,7 @@ from vidlake.operators.validation import RejectedItemsError
 from vidlake.plans import daily
 from vidlake.plans.layout import Layout
 from vidlake.session import fresh_database_name
+from vidlake.sources.day_outputs import read_day_output
 
 DAY = dt.date(2025, 3, 11)
 
@@ -44,7 +45,7 @@ def test_channel_snapshots_are_published_once_per_day(spark, scratch):
     assert (rows["UCd"]["view_count"], rows["UCd"]["video_count"]) == (0, 0)
     assert rows["UCd"]["published_at"] == dt.datetime(2020, 1, 1, 0, 0, 0, 500000)
     assert rows["UCa"]["date"] == dt.datetime(2025, 3, 11) and (rows["UCa"]["year"], rows["UCa"]["day"]) == (2025, 11)
-    rejects = spark.read.parquet(f"{layout.rejects(daily.CHANNEL)}/run_date=2025-03-11").collect()
+    rejects = read_day_output(spark, layout.rejects(daily.CHANNEL), DAY).collect()
     assert [(r["request_key"], r["missing"]) for r in rejects] == [("UCc", "title")]
     again = daily.run_channels(spark, _channels(spark), DAY, layout)
     assert again.count() == 3
@@ -71,7 +72,7 @@ def test_video_snapshots_follow_uploads_to_details(spark, scratch):
     out = daily.run_videos(spark, channels, playlists, videos, DAY, layout, batch_size=2)
     rows = [(r["channel_id"], r["video_id"], r["view_count"], r["like_count"]) for r in out.collect()]
     assert sorted(rows) == [("UCa", "v1", 2147483648, 0), ("UCa", "v1", 2147483648, 0)]
-    manifest = spark.read.parquet(f"{layout.manifest('video_batches')}/run_date=2025-03-11")
+    manifest = read_day_output(spark, layout.manifest("video_batches"), DAY)
     assert sorted((r["batch_no"], r["ids"], r["n_ids"]) for r in manifest.collect()) == [(0, "v1,v2", 2), (1, "v1,v3", 2)]
     assert daily.run_videos(spark, channels, playlists, videos, DAY, layout).count() == 2
 
@@ -91,3 +92,31 @@ def test_comments_stop_at_the_first_other_day_comment(spark, scratch):
     assert sorted(r["comment_id"] for r in back.collect()) == ["c1", "c1", "c4", "c4", "c6"]
     again = daily.backfill_comments(spark, channels, playlists, comments, DAY, DAY, layout)
     assert again.where(F.col("day") == 11).count() == 5
+
+
+def test_video_items_without_an_id_are_rejected_each(spark, scratch):
+    layout = _layout(scratch)
+    channels, playlists, _ = _video_inputs(spark)
+    videos = spark.createDataFrame([page("v1,v2", [video_item("v1"), video_item(None), video_item(None, title=None)])], VIDEO_PAGES)
+    assert daily.run_videos(spark, channels, playlists, videos, DAY, layout).count() == 2
+    rejects = read_day_output(spark, layout.rejects(daily.VIDEO), DAY).collect()
+    assert sorted((r["pos"], r["missing"]) for r in rejects) == [(1, "id"), (2, "id,title")]
+
+
+def test_a_retry_after_a_strict_failure_leaves_one_set_of_rejects(spark, scratch):
+    layout = _layout(scratch)
+    with pytest.raises(RejectedItemsError):
+        daily.run_channels(spark, _channels(spark), DAY, layout, strict=True)
+    assert daily.run_channels(spark, _channels(spark), DAY, layout).count() == 3
+    assert read_day_output(spark, layout.rejects(daily.CHANNEL), DAY).count() == 1
+
+
+def test_kafka_settings_reach_the_topic(spark, scratch, monkeypatch):
+    layout = Layout(scratch, "unused", kafka_servers="broker:9092", starting_offsets="latest")
+    seen = {}
+    monkeypatch.setattr(daily, "publish", lambda *args, **options: seen.update(sent=options))
+    monkeypatch.setattr(daily, "load_messages", lambda *args, **options: seen.update(read=options))
+    daily.extract_channels(spark, _channels(spark), DAY, layout)
+    daily.load_day(spark, daily.CHANNEL, layout, DAY)
+    assert seen["sent"] == {"kind": "kafka", "bootstrap_servers": "broker:9092"}
+    assert seen["read"] == seen["sent"] | {"starting_offsets": "latest", "fail_on_data_loss": False}

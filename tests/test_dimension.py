@@ -55,3 +55,13 @@ def test_a_load_day_that_arrives_late_is_merged(spark, scratch):
     dimension.upsert_video_dimension(spark, full.where("day != 2"), scratch)
     late = dimension.upsert_video_dimension(spark, full, scratch)
     assert {r["video_id"]: r["view_count"] for r in late.collect()} == {"v1": 20, "new": 4}
+
+
+def test_merging_a_small_day_leaves_other_buckets_unwritten(spark, scratch):
+    full = _lake(spark, [(f"v{i}", i, 1, 1) for i in range(200)] + [("v7", 99, 2, 2)])
+    dimension.upsert_video_dimension(spark, full.where("day = 1"), scratch, buckets=8)
+    table = dimension.upsert_video_dimension(spark, full, scratch, buckets=8)
+    merges = spark.read.parquet(f"{scratch}/_merge_log").orderBy("version").collect()
+    assert [len(m["buckets"]) for m in merges] == [8, 1]
+    assert spark.read.parquet(f"{scratch}/{merges[1]['folder']}").select("bucket").distinct().count() == 1
+    assert {r["video_id"]: r["view_count"] for r in table.collect()} == {f"v{i}": i for i in range(200)} | {"v7": 99}

@@ -95,3 +95,21 @@ def test_streams_over_a_topic_without_their_messages_give_empty_results(spark, s
     _arrive(spark, topic, [topic_row("channel_stats", 0, "{}")])
     assert dedup.update_distinct_payloads(spark, VIDEO, topic, f"{scratch}/p", f"{scratch}/cp1").count() == 0
     assert counts.update_comment_counts(spark, topic, f"{scratch}/c", f"{scratch}/cp2").count() == 0
+
+
+def test_a_half_written_day_is_completed_with_new_offsets(spark, scratch):
+    from vidlake.sources.topic import publish, read_topic
+
+    # Made-up records, one of them twice; the first attempt stops after two messages, before its log entry.
+    rows = [("UCa", "v1"), ("UCa", "v1"), ("UCb", "v2"), ("UCc", "v3")]
+    recs = spark.createDataFrame(rows, "channel_id string, video_id string")
+    columns, path, day = ["channel_id", "video_id"], f"{scratch}/t", dt.date(2025, 3, 11)
+    assert publish(recs.where("channel_id in ('UCb')").union(spark.createDataFrame(rows[:1], recs.schema)),
+                   "video_stats", columns, path, day)
+    spark.createDataFrame([], "run_date date").write.mode("overwrite").parquet(f"{path}/_publish_log")
+    assert publish(recs, "video_stats", columns, path, day)
+    assert publish(recs, "video_stats", columns, path, day + dt.timedelta(days=1))
+    topic = read_topic(spark, path, "video_stats")
+    assert topic.count() == 8 == topic.select("partition", "offset").distinct().count()
+    values = [r["value"] for r in topic.collect()]
+    assert sorted(values.count(v) for v in set(values)) == [2, 2, 4]

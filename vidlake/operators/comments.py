@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vidlake.functions.parsing import date_prefix, parse_iso_utc
 from vidlake.operators.ranking import top_k_per_group
+from vidlake.session import stored
 from vidlake.sources.pages import COMMENT_FIELDS, distinct_pages, fields, page_items
 
 FEED = ["snapshot_date", "video_id"]
@@ -110,8 +111,11 @@ def same_day_comment_feed(comment_pages: DataFrame) -> DataFrame:
 
 
 def feed_cut_diagnostics(comment_pages: DataFrame) -> DataFrame:
-    """Per feed: items, kept by take-while, kept by a plain date filter, first break index."""
-    pages = feed_pages(comment_pages, fields(COMMENT_FIELDS, "publishedAt"))
+    """Per feed: items, kept by take-while, kept by a plain date filter, first break index.
+
+    Pages are read once, into a stored summary of a few numbers a page.
+    """
+    pages = stored(feed_pages(comment_pages, fields(COMMENT_FIELDS, "publishedAt")).drop("items"), "feed-pages")
     cuts = feed_cuts(pages)
     cut_pages = cuts.where(F.col("cut").isNotNull()).select(*FEED, F.col("cut.page_no").alias("_cut_page"))
     before = (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.functions.parsing import counter_or_zero, is_integer_text
-from vidlake.session import checkpoint_root
+from vidlake.session import checkpoint_root, stored
 from vidlake.sources.pages import (
     CHANNEL_FIELDS, COMMENT_FIELDS, PAGE_KEY, PLAYLIST_FIELDS, VIDEO_FIELDS, fields, page_items, page_keys,
 )
@@ -107,11 +107,22 @@ def page_chain_order(pages_by_endpoint: dict[str, DataFrame], checkpoint: bool =
     with the logarithm of the longest irregular feed; no feed is ever gathered
     into one task.
     """
-    pages = _chain_pages(pages_by_endpoint)
-    return _rank_chains(pages, checkpoint)[0]
+    order, _, held = _rank_chains(_chain_pages(pages_by_endpoint), checkpoint)
+    return _stored_and_released(order, held)
 
 
-def _rank_chains(pages: DataFrame, checkpoint: bool, checkpoint_every: int = 3) -> tuple[DataFrame, DataFrame]:
+def _stored_and_released(result: DataFrame, held: list[DataFrame]) -> DataFrame:
+    """Write the result, then free the cached tables that it came from."""
+    out = stored(result, "page-chains")
+    for df in held:
+        df.unpersist()
+    return out
+
+
+def _rank_chains(
+    pages: DataFrame, checkpoint: bool, checkpoint_every: int = 3
+) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """(chain positions, pages, tables cached for them)."""
     key = FEED_KEY + ["page_no"]
     if checkpoint:
         checkpoint_root(pages.sparkSession)
@@ -171,12 +182,12 @@ def _rank_chains(pages: DataFrame, checkpoint: bool, checkpoint_every: int = 3)
             reached, jump = reached.persist(), jump.persist()
             held += [reached, jump]
     order = simple.unionByName(reached).select(*key, F.col("chain_pos").cast("int"))
-    return order, pages
+    return order, pages, [pages, step, feeds, *held]
 
 
 def broken_page_chains(pages_by_endpoint: dict[str, DataFrame], checkpoint: bool = True) -> DataFrame:
     """Feeds whose pages do not form exactly one complete token chain."""
-    order, pages = _rank_chains(_chain_pages(pages_by_endpoint), checkpoint)
+    order, pages, held = _rank_chains(_chain_pages(pages_by_endpoint), checkpoint)
     tokens = pages.where(F.col("page_token").isNotNull()).select(
         *FEED_KEY, F.col("page_token").alias("next_page_token")
     ).distinct().withColumn("_matched", F.lit(True))
@@ -192,4 +203,4 @@ def broken_page_chains(pages_by_endpoint: dict[str, DataFrame], checkpoint: bool
         F.max(F.when(dangling, 1).otherwise(0)).cast("int").alias("dangling"),
     )
     broken = (F.col("first_pages") != 1) | (F.col("reached") < F.col("pages")) | (F.col("dangling") == 1)
-    return per_feed.where(broken)
+    return _stored_and_released(per_feed.where(broken), held)

@@ -78,11 +78,15 @@ def video_titles(video_pages: DataFrame) -> DataFrame:
 
 
 def chosen_video_items(video_pages: DataFrame) -> DataFrame:
-    """One detail item per (snapshot_date, id): smallest request_key, then earliest place."""
-    items = page_items(video_pages, DETAIL_FIELDS).where(F.col("item.id").isNotNull())
-    items = items.withColumn("video_id", F.col("item.id"))
+    """One detail item per (snapshot_date, id): smallest request_key, then earliest place.
+
+    Items without an id are no copies of each other: all of them stay.
+    """
+    items = page_items(video_pages, DETAIL_FIELDS).withColumn("video_id", F.col("item.id"))
+    place = F.when(F.col("video_id").isNull(), F.struct("request_key", "page_no", "pos"))
     return first_per_group(
-        items, ["snapshot_date", "video_id"], [asc("request_key"), asc("page_no"), asc("pos")],
+        items.withColumn("_place", place), ["snapshot_date", "video_id", "_place"],
+        [asc("request_key"), asc("page_no"), asc("pos")],
         ["snapshot_date", "video_id", "request_key", "page_no", "pos", "item"],
     )
 

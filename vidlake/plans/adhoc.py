@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidlake.entities import CHANNEL, COMMENT, VIDEO
-from vidlake.sources.warehouse import query
+from vidlake.entities import CHANNEL, COMMENT, ENTITIES, VIDEO
+from vidlake.plans.layout import Layout
+from vidlake.sources.warehouse import ensure_database, ensure_table, query, write_lake
 
 # Example report: per channel, its latest subscriber count, videos seen and
 # comments stored since a given day.  Each table is aggregated before the join.
@@ -29,9 +30,20 @@ FULL OUTER JOIN comments m ON m.channel_id = coalesce(c.channel_id, v.channel_id
 """
 
 
-def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame] | None = None,
-            args: dict | None = None) -> DataFrame:
-    """Run SQL with named parameters; ``tables`` are exposed as temporary views first."""
-    for name, df in (tables or {}).items():
-        df.createOrReplaceTempView(name)
-    return query(spark, text, args)
+def run_sql(spark: SparkSession, text: str, layout: Layout, args: dict | None = None) -> DataFrame:
+    """Run SQL with named parameters over a deployment's published tables."""
+    published_tables(spark, layout)
+    return query(spark, text, args, layout.database)
+
+
+def published_tables(spark: SparkSession, layout: Layout) -> dict[str, str]:
+    """Full table name per entity; tables that the session's catalog does not know yet are registered."""
+    ensure_database(spark, layout.database, layout.database_location)
+    return {e.name: ensure_table(spark, layout.database, e.table, e, layout.warehouse(e)) for e in (CHANNEL, VIDEO, COMMENT)}
+
+
+def publish_lakes(spark: SparkSession, lakes: dict[str, DataFrame], layout: Layout) -> None:
+    """Fill new published tables with all load days of the lakes, named by entity."""
+    tables = published_tables(spark, layout)
+    for name, lake in lakes.items():
+        write_lake(spark, lake, tables[name], ENTITIES[name])

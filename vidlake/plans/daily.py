@@ -30,10 +30,12 @@ from vidlake.plans.layout import Layout
 from vidlake.plans.publish import publish_day
 from vidlake.sources.lake import read_lake
 from vidlake.sources.pages import CHANNEL_FIELDS, fields, for_days
+from vidlake.sources.day_outputs import write_day_output
 from vidlake.sources.topic import is_published, publish
 from vidlake.sources.warehouse import ensure_database, ensure_table, table_day, write_day
 from vidlake.streaming.load import load_messages
 
+SLICES_PER_DAY = 16  # tasks that a backfill's rows of one day are spread over
 
 
 def _counter_text(c: str) -> Column:
@@ -41,23 +43,37 @@ def _counter_text(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit("0"))
 
 
-def _write_rejects(rejects: DataFrame, layout: Layout, entity: Entity, run_date: date) -> None:
-    folder = f"{layout.rejects(entity)}/run_date={run_date.isoformat()}"
-    rejects.write.mode("append").parquet(folder)
+def _set_rejects_aside(rejects: DataFrame, layout: Layout, entity: Entity, run_date: date, strict: bool) -> None:
+    enforce(write_day_output(rejects, layout.rejects(entity), run_date), strict)
 
 
 def _already_published(spark: SparkSession, entity: Entity, layout: Layout, run_date: date) -> bool:
-    return is_published(spark, layout.topic(entity), entity.topic, run_date)
+    return is_published(spark, layout.topic(entity), run_date)
 
 
-def _finish(spark: SparkSession, entity: Entity, layout: Layout, run_date: date, mode: str) -> DataFrame:
-    """Load the topic into the lake and publish the day to the catalog table."""
-    load_messages(spark, entity, run_date, layout.topic(entity), layout.lake(entity), layout.checkpoint(entity))
+def _publish(records: DataFrame, entity: Entity, layout: Layout, run_date: date) -> None:
+    publish(records, entity.topic, list(entity.fields), layout.topic(entity), run_date, **layout.topic_options)
+
+
+def load_day(spark: SparkSession, entity: Entity, layout: Layout, run_date: date) -> None:
+    """Drain the entity's topic into its lake, stamped with run_date."""
+    load_messages(spark, entity, run_date, layout.topic(entity), layout.lake(entity), layout.checkpoint(entity),
+                  **layout.read_options)
+
+
+def publish_lake_day(spark: SparkSession, entity: Entity, layout: Layout, run_date: date,
+                     mode: str = "overwrite") -> DataFrame:
+    """Publish the lake's rows loaded on run_date to the catalog table."""
     lake = read_lake(spark, layout.lake(entity), entity)
     return publish_day(spark, lake, entity, run_date, layout.database, layout.warehouse(entity), mode,
                        layout.database_location)
 
 
+def _finish(spark: SparkSession, entity: Entity, layout: Layout, run_date: date, mode: str) -> DataFrame:
+    load_day(spark, entity, layout, run_date)
+    return publish_lake_day(spark, entity, layout, run_date, mode)
+
+
 def channel_records(channel_pages: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
     """(message records, rejected items) of run_date's channel pages.
 
@@ -82,14 +98,19 @@ def channel_records(channel_pages: DataFrame, run_date: date) -> tuple[DataFrame
     return records, rejects.select("snapshot_date", "request_key", "page_no", "pos", "missing")
 
 
+def extract_channels(spark: SparkSession, channel_pages: DataFrame, run_date: date, layout: Layout,
+                     strict: bool = False) -> None:
+    """Put run_date's channel records on their topic, unless they are there."""
+    if not _already_published(spark, CHANNEL, layout, run_date):
+        records, rejects = channel_records(channel_pages, run_date)
+        _set_rejects_aside(rejects, layout, CHANNEL, run_date, strict)
+        _publish(records, CHANNEL, layout, run_date)
+
+
 def run_channels(spark: SparkSession, channel_pages: DataFrame, run_date: date, layout: Layout,
                  strict: bool = False, mode: str = "overwrite") -> DataFrame:
     """Daily channel snapshots: pages -> topic -> lake -> run_date partition of the table."""
-    if not _already_published(spark, CHANNEL, layout, run_date):
-        records, rejects = channel_records(channel_pages, run_date)
-        _write_rejects(rejects, layout, CHANNEL, run_date)
-        enforce(rejects, strict)
-        publish(records, CHANNEL.topic, list(CHANNEL.fields), path=layout.topic(CHANNEL), run_date=run_date)
+    extract_channels(spark, channel_pages, run_date, layout, strict)
     return _finish(spark, CHANNEL, layout, run_date, mode)
 
 
@@ -99,9 +120,12 @@ def day_listings(channel_pages: DataFrame, playlist_pages: DataFrame, run_date:
 
 
 def video_records(listings: DataFrame, video_pages: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
-    """(message records, rejected items): each listing joined to that day's chosen detail item."""
-    chosen = chosen_video_items(for_days(video_pages, run_date, run_date))
-    valid, rejects = split_valid(chosen, "videos")
+    """(message records, rejected items): each listing joined to that day's chosen detail item.
+
+    Of several items with one id only the chosen one counts; an item without an id
+    is rejected.
+    """
+    valid, rejects = split_valid(chosen_video_items(for_days(video_pages, run_date, run_date)), "videos")
     joined = listings.join(valid.select("video_id", "item"), on="video_id", how="inner")
     records = joined.select(
         "channel_id", "video_id",
@@ -116,20 +140,24 @@ def video_records(listings: DataFrame, video_pages: DataFrame, run_date: date) -
     return records, rejects.select("snapshot_date", "request_key", "page_no", "pos", "missing")
 
 
-def run_videos(spark: SparkSession, channel_pages: DataFrame, playlist_pages: DataFrame, video_pages: DataFrame,
-               run_date: date, layout: Layout, strict: bool = False, mode: str = "overwrite",
-               batch_size: int = 50) -> DataFrame:
-    """Daily video snapshots: uploads -> id batches -> details -> topic -> lake -> table."""
+def extract_videos(spark: SparkSession, channel_pages: DataFrame, playlist_pages: DataFrame, video_pages: DataFrame,
+                   run_date: date, layout: Layout, strict: bool = False, batch_size: int = 50) -> None:
+    """Put run_date's video records on their topic, unless they are there; write the id batches."""
     if not _already_published(spark, VIDEO, layout, run_date):
         # The day's listings feed the manifest and the records: computed once.
         listings = day_listings(channel_pages, playlist_pages, run_date).persist()
-        manifest = f"{layout.manifest('video_batches')}/run_date={run_date.isoformat()}"
-        video_id_batches(listings, batch_size).write.mode("append").parquet(manifest)
+        write_day_output(video_id_batches(listings, batch_size), layout.manifest("video_batches"), run_date)
         records, rejects = video_records(listings, video_pages, run_date)
-        _write_rejects(rejects, layout, VIDEO, run_date)
-        enforce(rejects, strict)
-        publish(records, VIDEO.topic, list(VIDEO.fields), path=layout.topic(VIDEO), run_date=run_date)
+        _set_rejects_aside(rejects, layout, VIDEO, run_date, strict)
+        _publish(records, VIDEO, layout, run_date)
         listings.unpersist()
+
+
+def run_videos(spark: SparkSession, channel_pages: DataFrame, playlist_pages: DataFrame, video_pages: DataFrame,
+               run_date: date, layout: Layout, strict: bool = False, mode: str = "overwrite",
+               batch_size: int = 50) -> DataFrame:
+    """Daily video snapshots: uploads -> id batches -> details -> topic -> lake -> table."""
+    extract_videos(spark, channel_pages, playlist_pages, video_pages, run_date, layout, strict, batch_size)
     return _finish(spark, VIDEO, layout, run_date, mode)
 
 
@@ -163,20 +191,24 @@ def comment_records(listings: DataFrame, items: DataFrame, typed: bool = False)
     return joined.select("snapshot_date", *_comment_columns(typed)), rejected
 
 
-def run_comments(spark: SparkSession, channel_pages: DataFrame, playlist_pages: DataFrame,
-                 comment_pages: DataFrame, run_date: date, layout: Layout, strict: bool = False,
-                 mode: str = "overwrite") -> DataFrame:
-    """Daily new comments: listed videos' feeds, newest first, up to the first other-day comment."""
+def extract_comments(spark: SparkSession, channel_pages: DataFrame, playlist_pages: DataFrame,
+                     comment_pages: DataFrame, run_date: date, layout: Layout, strict: bool = False) -> None:
+    """Put run_date's comment records on their topic, unless they are there."""
     if not _already_published(spark, COMMENT, layout, run_date):
         listings = day_listings(channel_pages, playlist_pages, run_date)
         # The day's kept feed items feed both the rejects and the records: cut once.
         kept = comment_items_of_day(comment_pages, run_date).persist()
         records, rejects = comment_records(listings, kept)
-        _write_rejects(rejects, layout, COMMENT, run_date)
-        enforce(rejects, strict)
-        publish(records.drop("snapshot_date"), COMMENT.topic, list(COMMENT.fields), path=layout.topic(COMMENT),
-                run_date=run_date)
+        _set_rejects_aside(rejects, layout, COMMENT, run_date, strict)
+        _publish(records.drop("snapshot_date"), COMMENT, layout, run_date)
         kept.unpersist()
+
+
+def run_comments(spark: SparkSession, channel_pages: DataFrame, playlist_pages: DataFrame,
+                 comment_pages: DataFrame, run_date: date, layout: Layout, strict: bool = False,
+                 mode: str = "overwrite") -> DataFrame:
+    """Daily new comments: listed videos' feeds, newest first, up to the first other-day comment."""
+    extract_comments(spark, channel_pages, playlist_pages, comment_pages, run_date, layout, strict)
     return _finish(spark, COMMENT, layout, run_date, mode)
 
 
@@ -195,14 +227,20 @@ def backfill_comments(spark: SparkSession, channel_pages: DataFrame, playlist_pa
     items = matching_items(for_days(comment_pages, first_date, last_date)).withColumnRenamed(
         "video_id", "request_key"
     )
-    records, rejects = comment_records(listings, items, typed=True)
+    # Pages are read once: rejects and records both come from the staged items.
+    items_path = layout.staging("backfill_items")
+    items.write.parquet(items_path)
+    records, rejects = comment_records(listings, spark.read.parquet(items_path), typed=True)
     rejects_path = layout.staging("backfill_rejects")
     rejects.write.parquet(rejects_path)
     enforce(spark.read.parquet(rejects_path), strict)
     staged_path = layout.staging("backfill_comments")
+    # Few files a day, and no day in a single task.
+    slice_of_day = F.pmod(F.xxhash64("comment_id"), F.lit(SLICES_PER_DAY))
     (records.withColumns({"year": F.year("snapshot_date"), "month": F.month("snapshot_date"),
                           "day": F.dayofmonth("snapshot_date")})
-     .drop("snapshot_date").write.partitionBy(*PARTITION_COLUMNS).parquet(staged_path))
+     .drop("snapshot_date").repartition(*PARTITION_COLUMNS, slice_of_day)
+     .write.partitionBy(*PARTITION_COLUMNS).parquet(staged_path))
     staged = read_lake(spark, staged_path, COMMENT)
     ensure_database(spark, layout.database, layout.database_location)
     name = ensure_table(spark, layout.database, COMMENT.table, COMMENT, layout.warehouse(COMMENT))

@@ -1,10 +1,12 @@
 """A current-state video table maintained by merging load days in order.
 
-The table is stored as numbered Parquet versions next to a merge log.  Merging
-a load day writes a new version folder (named uniquely per attempt) and then
-appends the day and that folder to the log; the log is the commit, so a run
-stopped midway resumes from the next unmerged day, a day already in the log is
-never merged again, and a half-written attempt is simply never referenced.
+The table is cut into buckets by a hash of ``video_id``.  Merging a load day reads
+and writes only the buckets that hold one of the day's videos, in a version folder
+named uniquely per attempt, and then appends the day, that folder and its buckets to
+a merge log.  The log is the commit: a run stopped midway resumes from the next
+unmerged day, a day already in the log is never merged again, and a half-written
+attempt is simply never referenced.  Each bucket's rows are in the last version that
+wrote it.
 
 The merge keeps, per video, the snapshot that :func:`video_day_snapshots`
 prefers: the later snapshot day, then the later load, then higher counters.
@@ -17,76 +19,81 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql import Window
-
-from vidlake.operators.ordering import asc, desc
 from vidlake.operators.video_history import video_day_snapshots
-from vidlake.sources.lake import for_load_day
 from vidlake.session import path_exists
+from vidlake.sources.lake import for_load_day
 
+BUCKETS = 32  # of a new table; one bucket is merged by one task, so large tables need more
+VALUES = ["channel_id", "title", "published_at", "view_count", "like_count", "comment_count", "last_snapshot", "loaded_on"]
+PREFERENCE = ["last_snapshot", "loaded_on", "view_count", "like_count", "comment_count"]
 DIMENSION_SCHEMA = (
     "video_id string, channel_id string, title string, published_at timestamp, view_count bigint, "
     "like_count bigint, comment_count bigint, last_snapshot date, loaded_on date, first_seen date"
 )
+LOG_SCHEMA = "version int, load_day date, folder string, buckets array<int>, bucket_count int"
 COLUMNS = ["video_id", "channel_id", "title", "view_count", "like_count", "comment_count",
            "last_snapshot", "first_seen"]
 
 
-def _merged_days(spark: SparkSession, root: str) -> list[tuple[int, date, str]]:
+def _merge_log(spark: SparkSession, root: str) -> list[Row]:
     if not path_exists(spark, f"{root}/_merge_log"):  # nothing merged yet
         return []
-    log = spark.read.parquet(f"{root}/_merge_log")
     # The log has one row per merged load day: a small, bounded list.
-    return sorted((r["version"], r["load_day"], r["folder"]) for r in log.collect())
+    return sorted(spark.read.schema(LOG_SCHEMA).parquet(f"{root}/_merge_log").collect(), key=lambda r: r["version"])
 
 
-def current(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """A committed version of the table (the latest one by default)."""
-    if folder is None:
-        merged = _merged_days(spark, root)
-        folder = merged[-1][2] if merged else None
-    if folder is None:
+def _read_buckets(spark: SparkSession, root: str, log: list[Row], wanted: set[int] | None = None) -> DataFrame:
+    """The table's rows in the ``wanted`` buckets (all by default)."""
+    latest = {bucket: merge["folder"] for merge in log for bucket in merge["buckets"]}
+    paths = [f"{root}/{folder}/bucket={b}" for b, folder in sorted(latest.items()) if wanted is None or b in wanted]
+    if not paths:
         return spark.createDataFrame([], DIMENSION_SCHEMA)
-    return spark.read.schema(DIMENSION_SCHEMA).parquet(f"{root}/{folder}")
-
-
-def merge_day(table: DataFrame, day_rows: DataFrame) -> DataFrame:
-    """Merge one load day's snapshots into the table (insert new videos, update newer ones)."""
-    incoming = video_day_snapshots(day_rows).select(
-        "video_id", "channel_id", "title", "published_at", "view_count", "like_count", "comment_count",
-        F.col("snapshot_date").alias("last_snapshot"), "loaded_on", F.col("snapshot_date").alias("first_seen"),
-    )
-    both = table.unionByName(incoming)
-    video = Window.partitionBy("video_id")
-    preferred = video.orderBy(desc("last_snapshot"), desc("loaded_on"), desc("view_count"), desc("like_count"),
-                              desc("comment_count"), asc("channel_id"), asc("title"), asc("published_at"))
-    ranked = both.withColumn("first_seen", F.min("first_seen").over(video)).withColumn(
-        "_pick", F.row_number().over(preferred))
-    return ranked.where(F.col("_pick") == 1).drop("_pick")
-
-
-def upsert_video_dimension(spark: SparkSession, video_lake: DataFrame, root: str) -> DataFrame:
-    """Merge every load day of the lake not yet merged; a day that arrives late gives the same table."""
-    merged = _merged_days(spark, root)
-    done = {d for _, d, _ in merged}
-    version = merged[-1][0] if merged else 0
-    folder = merged[-1][2] if merged else None
-    # One row per load partition present in the lake: the list of days to merge.
-    days = sorted(
-        date(r["year"], r["month"], r["day"])
-        for r in video_lake.select("year", "month", "day").distinct().collect()
-    )
-    for day in days:
+    return spark.read.schema(DIMENSION_SCHEMA).parquet(*paths)
+
+
+def current(spark: SparkSession, root: str) -> DataFrame:
+    """The table after the last committed merge."""
+    return _read_buckets(spark, root, _merge_log(spark, root))
+
+
+def _bucket(count: int) -> Column:
+    return F.pmod(F.xxhash64("video_id"), F.lit(count)).cast("int")
+
+
+def merge_day(table: DataFrame, day_rows: DataFrame, bucket_count: int = BUCKETS) -> DataFrame:
+    """Merge one load day's snapshots into the table (insert new videos, update older ones)."""
+    incoming = video_day_snapshots(day_rows).withColumnRenamed("snapshot_date", "last_snapshot")
+    both = table.unionByName(incoming.withColumn("first_seen", F.col("last_snapshot")))
+    # Dealt by bucket, as it is stored: the aggregation needs no second shuffle.
+    merged = both.withColumn("bucket", _bucket(bucket_count)).repartition("bucket").groupBy("bucket", "video_id").agg(
+        F.max_by(F.struct(*VALUES), F.struct(*PREFERENCE)).alias("_latest"), F.min("first_seen").alias("first_seen"))
+    return merged.select("video_id", "_latest.*", "first_seen", "bucket")
+
+
+def upsert_video_dimension(spark: SparkSession, video_lake: DataFrame, root: str, buckets: int = BUCKETS) -> DataFrame:
+    """Merge every load day of the lake not yet merged; a day that arrives late gives the same table.
+
+    ``buckets`` counts for a new table only; an existing one keeps its number.
+    """
+    log = _merge_log(spark, root)
+    bucket_count = log[0]["bucket_count"] if log else buckets
+    done = {merge["load_day"] for merge in log}
+    # The buckets that each load day touches: at most one short list per load partition.
+    touched = video_lake.groupBy("year", "month", "day").agg(F.sort_array(F.collect_set(
+        F.when(F.col("video_id").isNotNull() & F.col("date").isNotNull(), _bucket(bucket_count)))).alias("buckets"))
+    days = sorted((date(r["year"], r["month"], r["day"]), r["buckets"]) for r in touched.collect())
+    for day, day_buckets in days:
         if day in done:
             continue
-        table = current(spark, root, folder)
-        version += 1
-        attempt = f"v={version:06d}-{uuid.uuid4().hex[:8]}"
-        merge_day(table, for_load_day(video_lake, day)).write.parquet(f"{root}/{attempt}")
-        (spark.createDataFrame([(version, day, attempt)], "version int, load_day date, folder string")
-         .write.mode("append").parquet(f"{root}/_merge_log"))
-        folder = attempt
-    return current(spark, root, folder).select(*COLUMNS)
+        version = log[-1]["version"] + 1 if log else 1
+        folder = f"v={version:06d}-{uuid.uuid4().hex[:8]}"
+        table = _read_buckets(spark, root, log, set(day_buckets))
+        merged = merge_day(table, for_load_day(video_lake, day), bucket_count)
+        merged.write.partitionBy("bucket").parquet(f"{root}/{folder}")
+        merge = Row(version=version, load_day=day, folder=folder, buckets=day_buckets, bucket_count=bucket_count)
+        spark.createDataFrame([merge], LOG_SCHEMA).write.mode("append").parquet(f"{root}/_merge_log")
+        log.append(merge)
+    return _read_buckets(spark, root, log).select(*COLUMNS)

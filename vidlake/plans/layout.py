@@ -15,10 +15,27 @@ class Layout:
     ``root`` should be on storage every executor can reach (the cluster's shared
     file system); each entity gets its own topic, lake, checkpoint and table
     folders so that a stream's checkpoint and sink always move together.
+
+    Topics are folders below ``root`` unless ``kafka_servers`` names a Kafka
+    cluster.  A first load then starts at ``starting_offsets``, and messages that
+    expired before they were read stop it only with ``fail_on_data_loss``.
     """
 
     root: str
     database: str
+    kafka_servers: str | None = None
+    starting_offsets: str = "earliest"
+    fail_on_data_loss: bool = False
+
+    @property
+    def topic_options(self) -> dict[str, str]:
+        """Where messages are sent and read."""
+        return {"kind": "kafka", "bootstrap_servers": self.kafka_servers} if self.kafka_servers else {"kind": "file"}
+
+    @property
+    def read_options(self) -> dict:
+        return self.topic_options | {
+            "starting_offsets": self.starting_offsets, "fail_on_data_loss": self.fail_on_data_loss}
 
     def topic(self, entity: Entity) -> str:
         return f"{self.root}/topics/{entity.topic}"

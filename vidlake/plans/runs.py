@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from vidlake.operators import videos as vi
 from vidlake.plans import adhoc, daily, dimension
 from vidlake.plans.layout import Layout
 from vidlake.plans.publish import publish_day
-from vidlake.session import fresh_database_name, fresh_work_dir, read_table
+from vidlake.session import fresh_database_name, fresh_work_dir, read_table, stored
 from vidlake.sources.lake import read_lake
 from vidlake.sources.pages import ENDPOINT_TABLES
 from vidlake.streaming import counts, dedup
@@ -222,9 +223,12 @@ def comment_reply_leaders(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     return cm.comment_reply_leaders(_t(spark, data_dir, "comment_pages"), k)
 
 
-def rejected_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return va.rejected_items(_t(spark, data_dir, "channel_pages"), _t(spark, data_dir, "video_pages"),
-                             _t(spark, data_dir, "comment_pages"))
+def rejected_items(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Write all incomplete items aside and return them; ``strict`` fails if there are any."""
+    rejects = stored(va.rejected_items(_t(spark, data_dir, "channel_pages"), _t(spark, data_dir, "video_pages"),
+                                       _t(spark, data_dir, "comment_pages")), "rejects")
+    va.enforce(rejects, strict)
+    return rejects
 
 
 def landed_page_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,9 +313,10 @@ def publish_comment_day(spark: SparkSession, data_dir: str, run_date: date = PUB
 
 
 def sql_over_lakes(spark: SparkSession, data_dir: str, statement: str, params: dict | None = None) -> DataFrame:
-    """Run a user statement with the three lakes exposed under their published table names."""
-    tables = {e.table: _lake(spark, data_dir, e) for e in (CHANNEL, VIDEO, COMMENT)}
-    return adhoc.run_sql(spark, statement, tables, params)
+    """Publish all days of the three lakes to new catalog tables and run a user statement over those."""
+    layout = _layout(spark, "sql")
+    adhoc.publish_lakes(spark, {e.name: _lake(spark, data_dir, e) for e in (CHANNEL, VIDEO, COMMENT)}, layout)
+    return adhoc.run_sql(spark, statement, layout, params)
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str, since: date = date(1970, 1, 1)) -> DataFrame:
@@ -452,6 +457,7 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
-def score_comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _ = _trained(spark, data_dir)
+def score_comment_sentiment(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the comment lake with the model saved at ``model_path``; without one, train it first."""
+    model = PipelineModel.load(model_path) if model_path else _trained(spark, data_dir)[0]
     return se.comment_sentiment_by_video_day(model, _dedup_comments(spark, data_dir))

@@ -48,6 +48,13 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/vidlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new work folder and read from there, to use it more than once."""
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fresh_database_name(prefix: str = "vidlake") -> str:
     """A database name no earlier run has used, for isolated catalog tables."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -90,16 +90,15 @@ def next_offset(spark: SparkSession, path: str, topic: str) -> int:
     return 0 if last is None else last + 1
 
 
-def as_messages(records: DataFrame, topic: str, fields: list[str], published: date | None = None, first_offset: int = 0) -> DataFrame:
-    """Records as keyless JSON messages in topic-row shape (file topics).
+def as_messages(values: DataFrame, topic: str, published: date | None = None, first_offset: int = 0) -> DataFrame:
+    """Encoded records (a ``value`` column) as keyless messages in topic-row shape.
 
-    Each partition's offsets count up from ``first_offset``.
-
-    The message time is 00:00 UTC of the ``published`` day, so publishing never
-    reads a clock and a re-published day carries the same times.
+    Each partition's offsets count up from ``first_offset``.  The message time is
+    00:00 UTC of the ``published`` day, so publishing never reads a clock and a
+    day published in two attempts carries one time.
     """
     stamp = utc_midnight(published) if published else F.lit(None).cast("timestamp")
-    return records.select(
+    return values.select(
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
         # The id's lower 33 bits number the rows of a partition.
@@ -107,56 +106,63 @@ def as_messages(records: DataFrame, topic: str, fields: list[str], published: da
         stamp.alias("timestamp"),
         F.lit(1).alias("timestamp_type"),
         F.lit(None).cast("binary").alias("key"),
-        encode_json(fields).alias("value"),
+        "value",
     )
 
 
-def is_published(spark: SparkSession, path: str, topic: str, run_date: date) -> bool:
-    """Whether run_date is already on the file topic.
+def is_published(spark: SparkSession, path: str, run_date: date) -> bool:
+    """Whether the publish log in the topic's folder says that run_date is complete."""
+    if not path_exists(spark, f"{path}/_publish_log"):
+        return False
+    log = spark.read.parquet(f"{path}/_publish_log")
+    return log.where(F.col("run_date") == F.lit(run_date)).limit(1).count() > 0
+
 
-    The publish log answers quickly; without an entry, the topic itself is
-    checked for messages stamped with that day (a filter the Parquet scan
-    pushes down), which covers a run that stopped after writing its messages
-    but before logging them.
-    """
-    if path_exists(spark, f"{path}/_publish_log"):
-        log = spark.read.parquet(f"{path}/_publish_log")
-        if log.where(F.col("run_date") == F.lit(run_date)).limit(1).count() > 0:
-            return True
+def _not_yet_sent(values: DataFrame, path: str, topic: str, run_date: date) -> DataFrame | None:
+    """The values that an attempt stopped before its log entry did not write, or None; repeats count."""
+    spark = values.sparkSession
     if not path_exists(spark, path):
-        return False
-    messages = read_topic(spark, path, topic)
-    return messages.where(F.col("timestamp") == utc_midnight(run_date)).limit(1).count() > 0
+        return values
+    sent = read_topic(spark, path, topic).where(F.col("timestamp") == utc_midnight(run_date)).select("value")
+    if sent.isEmpty():
+        return values
+    missing = values.exceptAll(sent)
+    return None if missing.isEmpty() else missing
 
 
 def publish(
     records: DataFrame,
     topic: str,
     fields: list[str],
-    path: str | None = None,
+    path: str,
     run_date: date | None = None,
     kind: str = "file",
     bootstrap_servers: str | None = None,
 ) -> bool:
-    """Publish each record as one keyless JSON message.
+    """Publish each record as one keyless JSON message; False if all of run_date's were there.
 
-    File topics keep a publish log: a run date already published is skipped,
-    so re-running an extract does not put the same day on the topic twice.
-    Returns True when messages were written.
+    A publish log below ``path`` names the complete days, for Kafka topics too, so
+    running an extract again does not send the day twice.  A file topic that holds
+    part of a day, because an attempt was stopped, gets only the missing messages.
+    A Kafka topic gets the whole day again in that case: at least once.
     """
     spark = records.sparkSession
+    if run_date is not None and is_published(spark, path, run_date):
+        return False
+    values = records.select(encode_json(fields).alias("value"))
     if kind == "kafka":
-        (records.select(encode_json(fields).alias("value"))
-         .write.format("kafka")
+        (values.write.format("kafka")
          .option("kafka.bootstrap.servers", bootstrap_servers)
          .option("topic", topic).save())
-        return True
-    if run_date is not None and is_published(spark, path, topic, run_date):
-        return False
-    # New files land directly in the topic folder, where a file stream finds them;
-    # the log folder starts with '_' so readers of the topic skip it.
-    as_messages(records, topic, fields, run_date, next_offset(spark, path, topic)).write.mode("append").parquet(path)
+    else:
+        if run_date is not None:
+            values = _not_yet_sent(values, path, topic, run_date)
+        if values is not None:
+            # New files land directly in the topic folder, where a file stream finds them;
+            # the log folder starts with '_' so readers of the topic skip it.
+            messages = as_messages(values, topic, run_date, next_offset(spark, path, topic))
+            messages.write.mode("append").parquet(path)
     if run_date is not None:
         (spark.createDataFrame([(run_date,)], "run_date date")
          .write.mode("append").parquet(f"{path}/_publish_log"))
-    return True
+    return values is not None

@@ -55,6 +55,17 @@ def write_day(
     spark.catalog.dropTempView(view)
 
 
+def write_lake(spark: SparkSession, lake: DataFrame, table_name: str, entity: Entity) -> None:
+    """Add every row of a lake to its load day's partition of a new table."""
+    view = f"_vidlake_publish_{entity.name}"
+    lake.select(*entity.lake_columns).createOrReplaceTempView(view)
+    days = ", ".join(PARTITION_COLUMNS)
+    # Rebalancing writes few files a day and splits the days that are too large for one task.
+    spark.sql(f"INSERT INTO TABLE {table_name} PARTITION ({days}) "
+              f"SELECT /*+ REBALANCE({days}) */ {', '.join(f'`{c}`' for c in entity.lake_columns)} FROM {view}")
+    spark.catalog.dropTempView(view)
+
+
 def table_day(spark: SparkSession, table_name: str, run_date: date) -> DataFrame:
     """The rows the table holds for ``run_date`` (partition-pruned)."""
     return spark.table(table_name).where(
@@ -64,6 +75,14 @@ def table_day(spark: SparkSession, table_name: str, run_date: date) -> DataFrame
     )
 
 
-def query(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
-    """Run user SQL over the catalog, with optional named parameters (``:name``)."""
-    return spark.sql(text, args=args) if args else spark.sql(text)
+def query(spark: SparkSession, text: str, args: dict | None = None, database: str | None = None) -> DataFrame:
+    """Run user SQL over the catalog, with optional named parameters (``:name``).
+
+    Table names without a database are looked up in ``database``.
+    """
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database or before)
+    try:
+        return spark.sql(text, args=args) if args else spark.sql(text)
+    finally:
+        spark.catalog.setCurrentDatabase(before)

@@ -26,11 +26,13 @@ def running_counts(stream: DataFrame) -> DataFrame:
     rows = decode_records(stream, COMMENT).where(
         F.col("video_id").isNotNull() & F.col("comment_id").isNotNull() & F.col("published_at").isNotNull()
     ).withColumn("posted_date", utc_day("published_at"))
-    ids = rows.select(*KEYS, F.lit("comment").alias("kind"), F.col("comment_id").alias("fact"))
-    authors = rows.select(*KEYS, F.lit("author").alias("kind"), author_key("author").alias("fact")).where(
-        has_author_key("fact")
+    both = F.array(
+        F.struct(F.lit("comment").alias("kind"), F.col("comment_id").alias("fact")),
+        F.struct(F.lit("author").alias("kind"), author_key("author").alias("fact")),
     )
-    facts = ids.unionByName(authors).dropDuplicates([*KEYS, "kind", "fact"])
+    facts = rows.select(*KEYS, F.inline(both)).where(
+        (F.col("kind") == "comment") | has_author_key("fact")
+    ).dropDuplicates([*KEYS, "kind", "fact"])
     return facts.groupBy(*KEYS).agg(
         F.count_if(F.col("kind") == "comment").alias("comments"),
         F.count_if(F.col("kind") == "author").alias("authors"),
