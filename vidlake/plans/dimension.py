@@ -26,7 +26,8 @@ from vidlake.operators.video_history import video_day_snapshots
 from vidlake.session import path_exists
 from vidlake.sources.lake import for_load_day
 
-BUCKETS = 32  # of a new table; one bucket is merged by one task, so large tables need more
+LEAST_BUCKETS = 8
+ROWS_A_BUCKET = 5_000_000  # of the lake when the table is new; one task merges a bucket
 VALUES = ["channel_id", "title", "published_at", "view_count", "like_count", "comment_count", "last_snapshot", "loaded_on"]
 PREFERENCE = ["last_snapshot", "loaded_on", "view_count", "like_count", "comment_count"]
 DIMENSION_SCHEMA = (
@@ -63,7 +64,7 @@ def _bucket(count: int) -> Column:
     return F.pmod(F.xxhash64("video_id"), F.lit(count)).cast("int")
 
 
-def merge_day(table: DataFrame, day_rows: DataFrame, bucket_count: int = BUCKETS) -> DataFrame:
+def merge_day(table: DataFrame, day_rows: DataFrame, bucket_count: int = LEAST_BUCKETS) -> DataFrame:
     """Merge one load day's snapshots into the table (insert new videos, update older ones)."""
     incoming = video_day_snapshots(day_rows).withColumnRenamed("snapshot_date", "last_snapshot")
     both = table.unionByName(incoming.withColumn("first_seen", F.col("last_snapshot")))
@@ -73,13 +74,17 @@ def merge_day(table: DataFrame, day_rows: DataFrame, bucket_count: int = BUCKETS
     return merged.select("video_id", "_latest.*", "first_seen", "bucket")
 
 
-def upsert_video_dimension(spark: SparkSession, video_lake: DataFrame, root: str, buckets: int = BUCKETS) -> DataFrame:
+def upsert_video_dimension(spark: SparkSession, video_lake: DataFrame, root: str, buckets: int | None = None) -> DataFrame:
     """Merge every load day of the lake not yet merged; a day that arrives late gives the same table.
 
-    ``buckets`` counts for a new table only; an existing one keeps its number.
+    A new table gets ``buckets`` buckets, by default as many as the lake's size asks for;
+    an existing one keeps its number.
     """
     log = _merge_log(spark, root)
-    bucket_count = log[0]["bucket_count"] if log else buckets
+    if log:
+        bucket_count = log[0]["bucket_count"]
+    else:
+        bucket_count = buckets or max(LEAST_BUCKETS, video_lake.count() // ROWS_A_BUCKET)
     done = {merge["load_day"] for merge in log}
     # The buckets that each load day touches: at most one short list per load partition.
     touched = video_lake.groupBy("year", "month", "day").agg(F.sort_array(F.collect_set(
