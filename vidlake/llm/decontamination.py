@@ -8,9 +8,10 @@ a window's, and the weighted similarity of their shingles then decides.
 
 from __future__ import annotations
 
-import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,12 +33,26 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NEAR_BYTES = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= RADIUS // BLOCKS
 
 
-def word_hash(word: str) -> int:
-    """Hash of a word's letters and digits in lower case; zero if it has none."""
+def piece_hashes(word: str) -> list[int]:
+    """Hashes of the runs of letters and digits in ``word``, in lower case.
+
+    Apostrophes, accents of their own and invisible format characters such as soft
+    hyphens stand inside words; whatever else is no letter or digit ends one.
+    """
     plain = word.lower()
     if not plain.isalnum():
-        plain = re.sub(r"[\W_]+", "", plain)
-    return xxhash.xxh64_intdigest(plain) | 1 if plain else 0
+        plain = "".join(c if c.isalnum() else "" if c in "'’" or unicodedata.category(c) in ("Mn", "Mc", "Me", "Cf") else " " for c in plain)
+    return [xxhash.xxh64_intdigest(piece) | 1 for piece in plain.split()]
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and where each text's begin; the last start is the end."""
+    codes, starts, vocabulary = split_words(texts)
+    pieces = [piece_hashes(word) for word in vocabulary]
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    hashes = np.fromiter(chain.from_iterable(pieces), np.uint64, int(sizes.sum()))
+    lengths = sizes[codes]
+    return hashes[spread((np.cumsum(sizes) - sizes)[codes], lengths)], np.concatenate(([0], np.cumsum(lengths)))[starts]
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -73,7 +88,8 @@ class BenchmarkIndex:
     """Benchmark items by size, with the shingles that lead to them."""
 
     def __init__(self, texts: list[str]):
-        words = [np.array([h for w in t.split() if (h := word_hash(w))], np.uint64) for t in texts]
+        hashes, starts = word_hashes(pa.array(texts, pa.string()))
+        words = np.split(hashes, starts[1:-1])
         by_size = defaultdict(list)
         for place, item in enumerate(words):
             if len(item):
@@ -96,11 +112,7 @@ class BenchmarkIndex:
 
     def leaks(self, texts: pa.Array) -> list[tuple[int, int, float, int]]:
         """(row, item, similarity, first word) of the most similar window of each item in each text."""
-        codes, starts, vocabulary = split_words(texts)
-        hashes = np.fromiter(map(word_hash, vocabulary), np.uint64, len(vocabulary))[codes]
-        real = hashes != 0
-        starts = np.concatenate(([0], np.cumsum(real)))[starts]
-        hashes = hashes[real]
+        hashes, starts = word_hashes(texts)
         found: dict[tuple[int, int], tuple[float, int]] = {}
         for width, (present, known, sizes) in self.lookup.items():
             shingles = shingle_hashes(hashes, width)
