@@ -27,7 +27,14 @@ ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 # Looser candidates: private key blocks, prefixed service keys, signed web tokens, and long mixed strings.
-MARKED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----|\b(?:gh[pousr]_|glpat-|xox[abprs]-|sk[-_]|AIza|eyJ)[A-Za-z0-9_.-]{16,}")
+# A block reaches to its end line unless prose lies between; a cut one to the end of its base64 text.
+KEY_BLOCK = re.compile(
+    r"""-----BEGIN\ [A-Z ]*PRIVATE\ KEY-----
+    (?:(?:(?!-----(?:BEGIN|END)\ |\b[a-z]{1,12}\ [a-z]{1,12}\ ).)*+-----END\ [A-Z ]*PRIVATE\ KEY-----
+    |(?:BREAK(?:(?:Proc-Type|DEK-Info):[^\n\\]*+|[A-Za-z0-9+/]{16,}+={0,2}(?:BREAK[A-Za-z0-9+/]{1,15}={1,2}(?!\w))?))*+)""".replace("BREAK", r"(?:\\+[nrt]|[^A-Za-z0-9/=\\-])*+"),
+    re.VERBOSE | re.DOTALL,
+)
+MARKED = re.compile(r"\b(?:gh[pousr]_|glpat-|xox[abprs]-|sk[-_]|AIza|eyJ)[A-Za-z0-9_.-]{16,}")
 MIXED = re.compile(r"[A-Za-z0-9+/_=-]{24,}")
 KINDS = ("assign", "access", "hex", "marked", "mixed")
 MIXED_BITS = 4.0  # Shannon entropy a character; words and paths have less
@@ -39,6 +46,11 @@ def _random_looking(value: str) -> bool:
     return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()) >= MIXED_BITS
 
 
+def _key_body(block: str) -> str:
+    """Letters and digits of a private key, however its lines are broken or quoted; the block itself if it has none."""
+    return re.sub(r"-----(?:BEGIN|END) [A-Z ]*-----|\\+[nrt]|[\W_]", "", block) or block
+
+
 def find_candidates(text: str) -> list[tuple[int, int, int, int]]:
     """(start, kind, end, hash of the value) of all candidates, by start and then kind."""
     found = []
@@ -49,6 +61,10 @@ def find_candidates(text: str) -> list[tuple[int, int, int, int]]:
         found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
     taken = [(start, end) for start, _, end, _ in found]
+    # A plain pattern may match within a key, which is reported all the same.
+    blocks = [(m.start(), 3, m.end(), _key_body(m[0])) for m in KEY_BLOCK.finditer(text)] if "PRIVATE KEY-----" in text else []
+    taken += [(start, end) for start, _, end, _ in blocks]
+    found += blocks
     for kind, pattern in ((3, MARKED), (4, MIXED)):
         for m in pattern.finditer(text):
             if (kind == 3 or _random_looking(m[0])) and not any(a < m.end() and m.start() < b for a, b in taken):
