@@ -1,9 +1,9 @@
 """Secrets in texts, with the spread of each value over the corpus.
 
 Patterns find candidates; counting the distinct owners and repositories of each
-value then tells an example that everybody copies from a credential that one owner
+value then tells an example that is copied everywhere from a credential that one owner
 uses.  Plain patterns for assignments, access keys and hex strings always report
-their spans; the looser patterns report only values that few owners have.
+their spans; the looser patterns report only values that few owners have, in few repositories.
 """
 
 from __future__ import annotations
@@ -77,14 +77,15 @@ def join_spans(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-def scan_secrets(spark: SparkSession, docs: DataFrame, owner: str, repository: str, most_owners: int = 2) -> DataFrame:
+def scan_secrets(spark: SparkSession, docs: DataFrame, owner: str, repository: str, most_owners: int = 2, most_repositories: int = 20) -> DataFrame:
     """Secret spans of every row of ``docs`` (doc_id, text and the two columns named).
 
     Returns doc_id, n_assign, n_access, n_hex, base_sha256 (digest of the plain
     patterns' spans), spans (``kind:start:end`` in code points, all that are
-    reported), n_specific and n_copied: reported values that at most
-    ``most_owners`` owners have, and those that more have.  A null text has no
-    spans; rows without an owner or repository count as one unnamed owner each.
+    reported), owners and repositories (how many have the value of each span, in the
+    same order), n_specific and n_copied: reported values that at most ``most_owners``
+    owners have in at most ``most_repositories`` repositories, and the others.  A null
+    text has no spans; rows without an owner or repository count as one unnamed owner each.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,9 +109,9 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, owner: str, repository: s
     each = scanned.select("row", "owner", "repository", F.explode("found").alias("f")).select("row", "owner", "repository", "f.*")
     spread = each.groupBy("value", "owner", "repository").agg(F.count("*")).groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     spread = spread.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    judged = each.join(spread, "value").withColumn("copied", F.col("owners") > most_owners).where("kind < 3 or not copied")
+    judged = each.drop("owner", "repository").join(spread, "value").withColumn("copied", (F.col("owners") > most_owners) | (F.col("repositories") > most_repositories)).where("kind < 3 or not copied")
     spans = judged.groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("reported"),
+        F.array_sort(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories"))).alias("reported"),
         F.count(F.when(~F.col("copied"), 1)).alias("n_specific"),
         F.count(F.when(F.col("copied"), 1)).alias("n_copied"),
     )
@@ -119,6 +120,7 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, owner: str, repository: s
     return scanned.join(spans, "row", "left").select(
         "doc_id", "n_assign", "n_access", "n_hex", "base_sha256",
         F.coalesce(F.array_join(F.transform("reported", name), ","), F.lit("")).alias("spans"),
+        *(F.coalesce(F.col("reported")[c], F.array().cast("array<long>")).alias(c) for c in ("owners", "repositories")),
         *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_specific", "n_copied")),
     )
 
