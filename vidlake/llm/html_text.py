@@ -23,6 +23,7 @@ from vidlake.session import fresh_work_dir
 MIN_PAGES = 5  # a subtree on this many different pages of a host is part of its template
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEAD_TAGS = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 UNREAD = frozenset("script style noscript template head title svg math iframe object audio video canvas select textarea button".split())
 CHROME = frozenset("nav aside footer header form menu dialog".split())
 CHROME_ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alert alertdialog".split())
@@ -67,7 +68,14 @@ class PageParser(HTMLParser):
         self.root = self.open = Element("html", {}, None)
         self.unread: list[str] = []
 
+    def end_head(self):
+        """End a head whose end tag is left out, at the first thing that can't stand in one."""
+        if self.unread == ["head"]:
+            self.unread.clear()
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag in UNREAD:
             self.unread.append(tag)
         elif self.unread or tag == "html":
@@ -104,6 +112,8 @@ class PageParser(HTMLParser):
             self.end_open({tag}, () if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         if not self.unread:
             self.open.parts.append(data)
 
