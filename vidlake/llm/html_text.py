@@ -1,7 +1,7 @@
 """Main text of web pages, without the parts that a site repeats on its pages.
 
 Element subtrees are hashed page by page, and Spark counts on how many different
-pages of a host each occurs.  Those on many pages belong to the site's template and
+pages of a host each occurs.  Those on a large share of them belong to the site's template and
 are deleted, as are elements that are navigation, adverts, forms and the like by
 their tag, role or class; what is left of the article is the text.
 """
@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 from vidlake.llm.words import chunks
 from vidlake.session import fresh_work_dir
 
-MIN_PAGES = 5  # a subtree on this many different pages of a host is part of its template
+# A subtree is part of a host's template if it is on this share of its different pages, and on
+# so many of them; on all pages of a smaller host, of which three at least must be known.
+MIN_SHARE = 0.5
+MIN_PAGES = 5
+FEWEST_PAGES = 3
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEAD_TAGS = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
@@ -192,11 +196,12 @@ def main_text(html: str, templates: frozenset[int] | set[int]) -> str:
     return "\n".join(blocks)
 
 
-def extract_text(spark: SparkSession, pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_text(spark: SparkSession, pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """Return page_id, url, text and n_chars (code points) for every row of ``pages`` (page_id, url, html).
 
     A subtree is a template's if ``min_pages`` pages of the host with different
-    articles have it.  Null and empty pages have an empty text; pages without a url
+    articles have it, or all pages of a smaller host, and they are at least
+    ``min_share`` of the host's.  Null and empty pages have an empty text; pages without a url
     share one unnamed host.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
@@ -207,10 +212,18 @@ def extract_text(spark: SparkSession, pages: DataFrame, min_pages: int = MIN_PAG
             found = [subtrees(html) if html else [0] for html in chunk.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays([chunk.column("host"), pa.array([f[0] for f in found], pa.int64()), pa.array([f[1:] for f in found], pa.list_(pa.int64()))], ["host", "page", "digests"])
 
-    found = rows.select("host", "html").mapInArrow(find, "host string, page long, digests array<long>")
-    spread = found.select("host", "page", F.explode("digests").alias("digest")).distinct().groupBy("host", "digest").agg(F.count("*").alias("pages"))
+    found = rows.where("html != ''").select("host", "html").mapInArrow(find, "host string, page long, digests array<long>")
+    # The digest null stands for the page itself, so that its count is that of the host's pages.
+    each = found.select("host", "page", F.explode(F.concat("digests", F.array(F.lit(None).cast("long")))).alias("digest"))
+    spread = each.distinct().groupBy("host", "digest").agg(F.count("*").alias("pages"))
+    counted = fresh_work_dir(spark, "site-subtrees")
+    spread.where(F.col("digest").isNull() | (F.col("pages") >= min(min_pages, FEWEST_PAGES))).write.parquet(counted)
+    spread = spark.read.schema("host string, digest long, pages long").parquet(counted)
+    hosts = spread.where("digest is null").select("host", F.col("pages").alias("all_pages"))
+    enough = F.greatest(F.least(F.lit(min_pages), F.greatest("all_pages", F.lit(FEWEST_PAGES))), min_share * F.col("all_pages"))
+    common = spread.where("digest is not null").join(hosts, "host").where(F.col("pages") >= enough)
     path = fresh_work_dir(spark, "site-templates")
-    spread.where(F.col("pages") >= min_pages).groupBy("host").agg(F.collect_list("digest").alias("templates")).write.parquet(path)
+    common.groupBy("host").agg(F.collect_list("digest").alias("templates")).write.parquet(path)
     # Read from files, the table's size is known: Spark broadcasts it when small and joins by host otherwise.
     templates = spark.read.schema("host string, templates array<long>").parquet(path)
 
