@@ -39,7 +39,6 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html"
     " legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul caption".split()
 )
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt blockquote pre figcaption td th caption".split())
 # A start tag of the first kind ends an open element of the second, unless a third lies between.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -148,31 +147,28 @@ def parse_page(html: str) -> list[Element]:
     return elements
 
 
-def _may_be_template(element: Element, article: int, has_article: bool) -> bool:
-    """Prose of an article isn't deleted because other pages have it too, nor is what makes up most of the article."""
-    if not element.size or element.tag in ("html", "body"):
-        return False
-    return not element.inside or (not has_article or element.tag not in PROSE) and 2 * element.size <= article
+def _may_be_template(element: Element, article: int) -> bool:
+    """What makes up most of the article isn't deleted because other pages have it too; text outside it is left out anyway."""
+    return element.inside and element.tag not in ("html", "body") and 0 < 2 * element.size <= article
 
 
-def _article(elements: list[Element]) -> tuple[int, int, bool]:
-    """Size and digest of a page's article, and whether it is marked as one."""
+def _article(elements: list[Element]) -> tuple[int, int]:
+    """Size and digest of a page's article."""
     tops = [e for e in elements if e.inside and not (e.parent is not None and e.parent.inside)]
-    return sum(e.size for e in tops), sum(e.digest for e in tops) & (1 << 62) - 1, tops[0] is not elements[0]
+    return sum(e.size for e in tops), sum(e.digest for e in tops) & (1 << 62) - 1
 
 
 def subtrees(html: str) -> list[int]:
     """The page's identity (its article's digest), then digests of all subtrees that a template may have."""
     elements = parse_page(html)
-    size, identity, marked = _article(elements)
-    # A list item or paragraph outside the article counts with the element around it.
-    return [identity, *{e.digest for e in elements if _may_be_template(e, size, marked) and not (marked and e.tag in PROSE) and e.tag in BLOCKS}]
+    size, identity = _article(elements)
+    return [identity, *{e.digest for e in elements if e.tag in BLOCKS and _may_be_template(e, size)}]
 
 
 def main_text(html: str, templates: frozenset[int] | set[int]) -> str:
     """Blocks of the article, without chrome and subtrees of ``templates``, joined by newlines."""
     elements = parse_page(html)
-    size, _, marked = _article(elements)
+    size, _ = _article(elements)
     blocks, line = [], []
 
     def end_block() -> None:
@@ -187,7 +183,7 @@ def main_text(html: str, templates: frozenset[int] | set[int]) -> str:
             end_block()
         elif isinstance(part, str):
             line.append(part)
-        elif not (part.chrome or part.digest in templates and _may_be_template(part, size, marked)):
+        elif not (part.chrome or part.digest in templates and _may_be_template(part, size)):
             if part.tag in BLOCKS:
                 end_block()
                 ahead.append(None)
