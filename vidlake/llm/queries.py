@@ -10,14 +10,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.llm import decontamination, html_text, mixing, quality_model, quality_rules, repeats, secrets, simhash, token_counts, token_files
+from vidlake.llm import decontamination, html_text, mixing, phrases, quality_model, quality_rules, repeats, secrets, simhash, token_counts, token_files, url_reputation
+from vidlake.llm.url_reputation import Rule
 from vidlake.session import fresh_work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEPARATOR_ID = 49407  # the tokenizer's end-of-text id, which no text encodes to
 GOOD_SCORE = 0.7
+BEST_PHRASES = 2_000
 LANGUAGE_SHARES = {"en": 0.60, "de": 0.15, "fr": 0.15, "es": 0.10}
+TITLE_LENGTH = 60  # page titles are cut there
+# Words of host names whose pages count as labelled bad.
+UNWANTED_WORDS = ("ads", "adult", "bet", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
+URL_RULES = (
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+)
 
 
 def tokenizer_path() -> str:
@@ -99,3 +111,34 @@ def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each web page."""
     return html_text.extract_text(spark, table(spark, data_dir, "pages"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(spark, table(spark, data_dir, "documents"), BEST_PHRASES)
+
+
+def labelled_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled and bad pages per host and title: (host, n, bad).
+
+    Pages of a host with an unwanted word in its name are bad.  Any other page is labelled if its title
+    is how a labelled document begins, and bad if most such documents are of low quality or toxic.
+    """
+    labels = table(spark, data_dir, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("double").alias("bad"))
+    openings = table(spark, data_dir, "documents").select("doc_id", _one_line(F.substring("text", 1, TITLE_LENGTH)).alias("title"))
+    openings = openings.join(labels.dropna(), "doc_id").where("title != ''").groupBy("title").agg((F.avg("bad") > 0.5).cast("long").alias("bad"))
+    title = _one_line(F.regexp_extract("html", r"(?i)<title[^>]*>([^<]*)", 1))
+    pages = table(spark, data_dir, "pages").select(url_reputation.host_of(F.col("url")).alias("host"), title.alias("title"))
+    unwanted = F.arrays_overlap(F.split("host", r"[.-]"), F.array(*map(F.lit, UNWANTED_WORDS)))
+    pages = pages.groupBy("host", F.when(~unwanted, F.col("title")).alias("title"), unwanted.alias("unwanted")).agg(F.count("*").alias("n"))
+    known = pages.where("not unwanted").join(openings, "title").select("host", "n", (F.col("n") * F.col("bad")).alias("bad"))
+    return known.union(pages.where("unwanted").select("host", "n", "n"))
+
+
+def _one_line(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each web page by its URL."""
+    return url_reputation.judge_urls(table(spark, data_dir, "pages"), URL_RULES, labelled_page_outcomes(spark, data_dir))
