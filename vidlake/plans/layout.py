@@ -54,6 +54,21 @@ class Layout:
         """Folder of the catalog database itself, kept inside the layout."""
         return f"{self.root}/warehouse/_database/{self.database}.db"
 
+    @property
+    def published_log(self) -> str:
+        """Versions of the lake's days that the catalog tables hold."""
+        return f"{self.root}/warehouse/_published_days"
+
+    @property
+    def mart_log(self) -> str:
+        """Versions of the published days that the reporting mart reflects."""
+        return f"{self.root}/warehouse/_mart_days"
+
+    @property
+    def erasures(self) -> str:
+        """Comments erased on request, as counts per load day."""
+        return f"{self.root}/erasures"
+
     def rejects(self, entity: Entity) -> str:
         return f"{self.root}/rejects/{entity.name}"
 

@@ -12,13 +12,14 @@ fresh catalog database, so runs never interfere with each other.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.entities import CHANNEL, COMMENT, VIDEO
+from vidlake.entities import CHANNEL, COMMENT, PARTITION_COLUMNS, VIDEO
 from vidlake.operators import channels as ch
 from vidlake.operators import comment_lake as cl
 from vidlake.operators import commenter_cohorts as cc
@@ -31,7 +32,7 @@ from vidlake.operators import topic_audit as ta
 from vidlake.operators import validation as va
 from vidlake.operators import video_history as vh
 from vidlake.operators import videos as vi
-from vidlake.plans import adhoc, daily, dimension
+from vidlake.plans import adhoc, catch_up, daily, dimension, erasure, mart
 from vidlake.plans.layout import Layout
 from vidlake.plans.publish import publish_day
 from vidlake.session import fresh_database_name, fresh_work_dir, read_table, stored
@@ -43,6 +44,7 @@ from vidlake.streaming.load import load_messages
 DAILY_RUN_DATE = date(2025, 3, 11)
 PUBLISH_RUN_DATE = date(2025, 3, 12)
 LOAD_RUN_DATE = date(2025, 3, 16)
+ERASED_AUTHORS = ("Minh Quan", "Lan Vireo", "Ngọc Lũy", "Zuri Ôn", "Pax Yeats")
 BACKFILL_FIRST, BACKFILL_LAST = date(2025, 3, 3), date(2025, 3, 16)
 
 
@@ -294,6 +296,13 @@ def load_comment_messages(spark: SparkSession, data_dir: str, run_date: date = L
     return _load(spark, data_dir, COMMENT, run_date)
 
 
+def catch_up_from_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and publish all days that wait on the three topics; return the published rows."""
+    layout = _layout(spark, "catch_up")
+    catch_up.catch_up(spark, layout, _topic_path(data_dir))
+    return catch_up.published_messages(spark, layout)
+
+
 def _publish(spark: SparkSession, data_dir: str, entity, run_date: date) -> DataFrame:
     layout = _layout(spark, f"publish_{entity.name}")
     return publish_day(spark, _lake(spark, data_dir, entity), entity, run_date, layout.database,
@@ -324,6 +333,24 @@ def adhoc_sql(spark: SparkSession, data_dir: str, since: date = date(1970, 1, 1)
     return sql_over_lakes(spark, data_dir, adhoc.CHANNEL_ACTIVITY_SQL, {"since": since})
 
 
+def erase_commenters(spark: SparkSession, data_dir: str, authors: Iterable[str] = ERASED_AUTHORS) -> DataFrame:
+    """Copy and publish the comment lake, erase the authors from both and return what is left of the lake."""
+    layout = _layout(spark, "erase")
+    path = layout.lake(COMMENT)
+    _lake(spark, data_dir, COMMENT).hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(path)
+    adhoc.publish_lakes(spark, {COMMENT.name: read_lake(spark, path, COMMENT)}, layout)
+    erasure.erase_commenters(spark, authors, layout)
+    return read_lake(spark, path, COMMENT)
+
+
+def channel_day_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three lakes and build the channel reporting mart from the published tables."""
+    layout = _layout(spark, "channel_mart")
+    adhoc.publish_lakes(spark, {e.name: _lake(spark, data_dir, e) for e in (CHANNEL, VIDEO, COMMENT)}, layout)
+    mart.refresh_channel_mart(spark, layout)
+    return mart.channel_mart(spark, layout)
+
+
 # Streams over the topic
 
 def stream_comment_counts_per_video_day(spark: SparkSession, data_dir: str) -> DataFrame:

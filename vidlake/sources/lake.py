@@ -41,3 +41,8 @@ def stamp(df: DataFrame, run_date: date) -> DataFrame:
         "month": F.lit(run_date.month).cast("int"),
         "day": F.lit(run_date.day).cast("int"),
     })
+
+
+def stamp_from(df: DataFrame, day: str) -> DataFrame:
+    """Stamp each row with the partition values of its DATE column ``day``."""
+    return df.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})

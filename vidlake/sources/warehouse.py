@@ -8,12 +8,14 @@ other days stay intact; ``mode="append"`` reproduces plain appends instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.entities import PARTITION_COLUMNS, Entity
+from vidlake.sources.lake import load_day
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -55,6 +57,26 @@ def write_day(
     spark.catalog.dropTempView(view)
 
 
+def overwrite_partitions(spark: SparkSession, table_name: str, rows: DataFrame, partition_columns: Iterable[str]) -> None:
+    """Replace the partitions of ``table_name`` that ``rows`` has rows for, in one write; the others stay.
+
+    Rebalancing writes few files a partition and splits those that are too large for one task.
+    """
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        rows.hint("rebalance", *partition_columns).select(*spark.table(table_name).columns).write.mode("overwrite").insertInto(table_name)
+    finally:
+        spark.conf.set(setting, before)
+
+
+def write_days(spark: SparkSession, lake: DataFrame, table_name: str, entity: Entity, days: Iterable[date]) -> None:
+    """Replace the given load days of the table by the lake's rows for them."""
+    rows = lake.where(load_day().isin(list(days))).select(*entity.lake_columns)
+    overwrite_partitions(spark, table_name, rows, PARTITION_COLUMNS)
+
+
 def write_lake(spark: SparkSession, lake: DataFrame, table_name: str, entity: Entity) -> None:
     """Add every row of a lake to its load day's partition of a new table."""
     view = f"_vidlake_publish_{entity.name}"
