@@ -29,6 +29,7 @@ SHARDS = 4
 ABSORBED_PERCENT = 50  # a phrase goes if a longer one accounts for this much of it
 FILTER_BITS = 28
 RANGE_BYTES = 16 << 20  # text per range of hashes, which bounds what one merge holds
+CHUNK_BYTES = 3 << 20  # counting takes some 40 times the memory of its text
 SCORE_UNIT = 1_000_000
 UNKNOWN_LANGUAGE = "und"
 _COUNT_BITS = 4  # of a hash, to carry its count up to 15
@@ -87,7 +88,7 @@ def frequent_phrase_filter(docs: DataFrame, support: int, shards: int, filter_bi
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
-        for chunk in chunks(batches, "text"):
+        for chunk in chunks(batches, "text", CHUNK_BYTES):
             words = split_pieces(chunk.column("text"))
             _, pairs, triples = _phrase_starts(words)
             hashes = np.concatenate(_phrase_hashes(words, _language_of_words(chunk, words)[2], pairs, triples))
@@ -138,7 +139,7 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, support: int = SUPPORT,
             places = hashes >> np.uint64(64 - filter_bits)
             return bits[places >> np.uint64(3)] >> (np.uint64(7) - (places & np.uint64(7))).astype(np.uint8) & 1 == 1
 
-        for chunk in chunks(batches, "text"):
+        for chunk in chunks(batches, "text", CHUNK_BYTES):
             words = split_pieces(chunk.column("text"))
             if not len(words.codes):
                 continue
