@@ -24,6 +24,8 @@ KERNEL_FEATURES = 256
 RIDGE = 1.0
 SAMPLE_ROWS = 40_000  # labelled documents used for the fit, at most
 SCORE_BINS = 2_000
+_PIECE_WORDS = 1 << 16
+_ROWS_A_STEP = 4_096
 _CHARACTERS = ("#*$%&<>", "|", "!", ".,;:", "0123456789")
 
 
@@ -44,11 +46,16 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         [(len(w), len(w) ** 2, w.isupper() and len(w) > 1, w[:1].isupper(), any(map(str.isalpha, w)), len(w) < 4, *(sum(map(w.count, c)) for c in _CHARACTERS)) for w in vocabulary],
         np.float64,
     ).reshape(len(vocabulary), 6 + len(_CHARACTERS))
-    same = np.zeros(len(codes))
-    same[1:] = codes[1:] == codes[:-1]
-    sums = np.concatenate((np.zeros((1, per_word.shape[1] + 1)), np.cumsum(np.column_stack((per_word[codes], same)), axis=0)))
     counts = np.diff(starts)
-    rates = (sums[starts[1:]] - sums[starts[:-1]]) / np.maximum(counts, 1)[:, None]
+    rates = np.zeros((len(counts), per_word.shape[1] + 1))
+    for begin in range(0, len(codes), _PIECE_WORDS):  # memory doesn't grow with the length of a text
+        piece = codes[begin : begin + _PIECE_WORDS]
+        same = piece == np.concatenate((codes[begin - 1 : begin] if begin else [-1], piece[:-1]))
+        sums = np.concatenate((np.zeros((1, rates.shape[1])), np.cumsum(np.column_stack((per_word[piece], same)), axis=0)))
+        first, last = np.searchsorted(starts, (begin, begin + len(piece)), "right") - 1
+        edges = np.clip(starts[first : last + 2] - begin, 0, len(piece))
+        rates[first : last + 1] += (sums[edges[1:]] - sums[edges[:-1]])[: len(rates) - first]
+    rates /= np.maximum(counts, 1)[:, None]
     variety = np.zeros((len(counts), 2))
     for i, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
         if b > a:
@@ -143,13 +150,15 @@ def quality_scores(model: QualityModel, texts: pa.Array) -> np.ndarray:
     """Probability of label 1 for each text; within a flat stretch of the curve a trace of the ridge score keeps the order."""
     if model.weights is None:
         return np.full(len(texts), 0.5)
-    ridge = _kernel_features(model, text_statistics(texts)) @ model.weights
+    statistics = text_statistics(texts)
+    steps = range(0, max(len(statistics), 1), _ROWS_A_STEP)
+    ridge = np.concatenate([_kernel_features(model, statistics[i : i + _ROWS_A_STEP]) @ model.weights for i in steps])
     level = np.interp(np.clip((ridge + 0.5) / 2 * SCORE_BINS, 0, SCORE_BINS - 1), model.knots, model.levels)
     return np.clip(0.998 * level + 0.002 * np.clip((ridge + 0.5) / 2, 0, 1), 0, 1)
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Return doc_id and score of every row of ``docs`` (doc_id, text)."""
+    """Return doc_id and score of every row of ``docs`` (doc_id, text); null texts score like empty ones."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
