@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidlake.llm.lookup import look_up
 from vidlake.llm.words import chunks, spread
 from vidlake.session import fresh_work_dir
 
@@ -95,14 +96,14 @@ def split_runs(data: np.ndarray, length: int, width: int, first: np.ndarray, las
     return run, common[cuts + width - 1 - begin].view(np.int64), _content(windows, low - begin, high - begin), low, high
 
 
-def without_windows(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, str]:
-    """Remove the bytes of ``[starts[i], ends[i])``: bytes removed, runs removed, SHA-256 of the rest."""
+def without_windows(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, bytes]:
+    """Remove the bytes of ``[starts[i], ends[i])``: bytes removed, runs removed, the rest."""
     steps = np.zeros(len(data) + 1, np.int64)
     np.add.at(steps, starts, 1)
     np.add.at(steps, ends, -1)
     gone = np.cumsum(steps[:-1]) > 0
     spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1])) if len(gone) else 0
-    return int(gone.sum()), spans, hashlib.sha256(np.frombuffer(data, np.uint8)[~gone].tobytes()).hexdigest()
+    return int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -110,8 +111,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
 
     A byte goes if a string of ``length`` UTF-8 bytes that covers it also starts
     anywhere else in the corpus, the same text included.  Returns doc_id, n_bytes,
-    n_removed, n_spans (removed runs) and kept_sha256 for every row; a null text has no
-    bytes, and texts shorter than ``length`` stay whole.  ``length`` must exceed the
+    n_removed, n_spans (removed runs), kept_sha256 and the text that is left for every row; a null text has no
+    bytes, and texts shorter than ``length`` stay whole.  A character that is cut apart is left out of the text.  ``length`` must exceed the
     anchor length of 128 bytes.
     """
     if length <= ANCHOR:
@@ -125,10 +126,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
             data = [value.as_buffer() for value in chunk.column("data")]
             runs = [anchored_runs(np.frombuffer(d, np.uint8), length) for d in data]
             lists = [pa.array([r[k] for r in runs], pa.list_(pa.int64() if k < 2 else pa.int32())) for k in range(5)]
-            whole = [pa.array([d.size for d in data], pa.int64()), pa.array([hashlib.sha256(d).hexdigest() for d in data])]
-            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), chunk.column("text_hash"), *whole, *lists], ["doc_id", "text_hash", "n_bytes", "sha256", *_RUN])
+            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), chunk.column("text_hash"), *lists], ["doc_id", "text_hash", *_RUN])
 
-    schema = "doc_id long, text_hash long, n_bytes long, sha256 string, key array<long>, content array<long>, first array<int>, last array<int>, place array<int>"
+    schema = "doc_id long, text_hash long, key array<long>, content array<long>, first array<int>, last array<int>, place array<int>"
     texts.mapInArrow(find_runs, schema).write.parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
     groups = rows.select("text_hash", F.explode(F.arrays_zip(*_RUN)).alias("r")).select("text_hash", "r.*", F.lit(False).alias("known"))
@@ -158,25 +158,24 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
         more, models = _compare(spark, spark.read.parquet(f"{path}/groups-{width}"), f"{path}/compared-{width}")
         repeated = repeated.union(more)
     found = repeated.distinct().groupBy("text_hash").agg(F.collect_list(F.struct("first", "last")).alias("repeated"))
+    copies = rows.groupBy("text_hash").agg(F.count("*").alias("copies"))
+    found.join(copies, "text_hash").write.parquet(f"{path}/found")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "data"):
             results = []
             for data, runs in zip(chunk.column("data"), chunk.column("repeated"), strict=True):
-                first, last = np.array([(r["first"], r["last"]) for r in runs.as_py()], np.int64).T
-                results.append(without_windows(data.as_buffer(), first, last + length))
-            columns = [pa.array(c, t) for c, t in zip(zip(*results, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=True)]
-            yield pa.RecordBatch.from_arrays([chunk.column("text_hash"), *columns], ["text_hash", "removed", "spans", "kept"])
-
-    cut = again.join(found, "text_hash").select("text_hash", "data", "repeated")
-    cut = cut.mapInArrow(remove, "text_hash long, removed long, spans long, kept string").dropDuplicates(["text_hash"])
-    return rows.select("doc_id", "text_hash", "n_bytes", "sha256").join(cut, "text_hash", "left").select(
-        "doc_id",
-        "n_bytes",
-        F.coalesce("removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("spans", F.lit(0)).alias("n_spans"),
-        F.coalesce("kept", "sha256").alias("kept_sha256"),
-    )
+                whole = data.as_buffer()
+                removed, spans, rest = 0, 0, whole.to_pybytes()
+                if runs.is_valid:
+                    first, last = (runs.values.field(k).to_numpy().astype(np.int64) for k in ("first", "last"))
+                    removed, spans, rest = without_windows(whole, first, last + length)
+                results.append((whole.size, removed, spans, hashlib.sha256(rest).hexdigest(), rest.decode("utf-8", "ignore")))
+            columns = [pa.array(c, t) for c, t in zip(zip(*results, strict=True), (*[pa.int64()] * 3, pa.string(), pa.string()), strict=True)]
+            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
+
+    whole = look_up(texts, spark.read.parquet(f"{path}/found"), ["text_hash"], "copies", F.col("doc_id"))
+    return whole.select("doc_id", "data", "repeated").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
 
 
 _RUN = ("key", "content", "first", "last", "place")
@@ -189,10 +188,15 @@ def _compare(spark: SparkSession, groups: DataFrame, path: str) -> tuple[DataFra
     content for keys under which contents differ: those are to be compared more finely.
     """
     keys = groups.groupBy("key").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
-    groups.join(keys.select("key", (F.col("low") != F.col("high")).alias("mixed")), "key").drop("key").write.parquet(path)
+    keys.select("key", "n", (F.col("low") != F.col("high")).alias("mixed")).write.parquet(f"{path}-keys")
+    found = look_up(groups, spark.read.parquet(f"{path}-keys"), ["key"], "n", F.col("text_hash"))
+    found.where("mixed is not null").drop("key", "n").write.parquet(path)
     shared = spark.read.parquet(path)
     model = F.min(F.struct("text_hash", "first", "last", "place")).alias("model")
-    contents = shared.where("mixed").groupBy("content").agg(model, (F.max("known") | (F.count("*") > 1)).alias("known"))
-    contents = contents.select("content", "model.*", "known")
-    single = contents.where("not known").select("content")
-    return shared.join(single, "content", "left_anti").where("not known").select("text_hash", "first", "last"), contents
+    contents = shared.where("mixed").groupBy("content").agg(model, F.max("known").alias("before"), F.count("*").alias("n"))
+    contents.select("content", "model.*", (F.col("before") | (F.col("n") > 1)).alias("known"), "n").write.parquet(f"{path}-contents")
+    contents = spark.read.parquet(f"{path}-contents")
+    mixed = shared.where("mixed and not known").select("text_hash", "first", "last", "content")
+    judged = look_up(mixed, contents.select("content", "n", F.col("known").alias("again")), ["content"], "n", F.col("text_hash")).where("again")
+    whole = shared.where("not mixed and not known").select("text_hash", "first", "last")
+    return whole.union(judged.select("text_hash", "first", "last")), contents.drop("n")
