@@ -78,7 +78,7 @@ class TextEncoder:
         memo = self.memo
         table = [memo.get(w) for w in words]
         missing = [i for i, ids in enumerate(table) if ids is None]
-        stems = {i: words[i][:-1] for i in missing if words[i][-1:] in (",", ".") and words[i][:-1].isalpha()}
+        stems = {i: words[i][:-1] for i in missing if words[i][-1:] in (",", ".") and self._ends_in_letter(words[i][:-1])}
         new = list({stems.get(i, words[i]) for i in missing}.union(",." if stems else ()) - memo.keys())
         fresh = dict(zip(new, self._encode_apart(new), strict=True))
         for i in missing:
@@ -90,6 +90,12 @@ class TextEncoder:
             memo[word] = ids
         return table, np.fromiter(map(len, table), np.int64, len(table)) // 4
 
+    def _ends_in_letter(self, word: str) -> bool:
+        """Whether a word is of letters and still ends in one when normalised; a mark at its end joins what follows."""
+        if not word.isalpha() or word.isascii() or self.tokenizer.normalizer is None:
+            return word.isalpha()
+        return self.tokenizer.normalizer.normalize_str(word)[-1:].isalpha()
+
     def _encode_apart(self, words: list[str]) -> list[bytes]:
         """Ids of words; those of letters alone go through the tokenizer as lists, which is faster."""
         found: dict[str, bytes] = {}
