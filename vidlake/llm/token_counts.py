@@ -19,6 +19,7 @@ from vidlake.llm.tokenizing import text_encoder, with_end
 from vidlake.llm.words import chunks
 
 BLOCK_IDS = 1 << 19
+FILES = "part int, block int, ids binary, doc_ids array<long>, kind string"
 ID_TYPE = "<u2"  # holds vocabularies of up to 65,536 ids
 
 
@@ -55,7 +56,7 @@ def write_flat_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             yield row("tokens", block, left.tobytes(), None)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    encoded = rows.mapInArrow(encode, "part int, block int, ids binary, doc_ids array<long>, kind string")
+    encoded = rows.mapInArrow(encode, FILES)
     encoded.write.partitionBy("kind").option("compression", "zstd").parquet(path)
 
 
@@ -93,7 +94,7 @@ def count_documents(blocks: DataFrame, end_id: int) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, path: str, end_id: int) -> DataFrame:
     """Per document below ``path`` (see ``write_flat_tokens``): doc_id, part, place, start and n_tokens."""
-    files = spark.read.parquet(path)
+    files = spark.read.schema(FILES).parquet(path)
     counted = count_documents(files.where("kind = 'tokens'"), end_id)
     earlier = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     order = files.where("kind = 'order'").select("part", "block", "doc_ids")
