@@ -2,8 +2,7 @@
 
 Patterns find candidates; counting the distinct owners and repositories of each
 value then tells an example that is copied everywhere from a credential that one owner
-uses.  Plain patterns for assignments, access keys and hex strings always report
-their spans; the looser patterns report only values that few owners have, in few repositories.
+uses.  Every span is reported, those of widely copied values too, with these counts beside it.
 """
 
 from __future__ import annotations
@@ -60,15 +59,16 @@ def find_candidates(text: str) -> list[tuple[int, int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-    taken = [(start, end) for start, _, end, _ in found]
     # A plain pattern may match within a key, which is reported all the same.
     blocks = [(m.start(), 3, m.end(), _key_body(m[0])) for m in KEY_BLOCK.finditer(text)] if "PRIVATE KEY-----" in text else []
-    taken += [(start, end) for start, _, end, _ in blocks]
     found += blocks
+    taken = bytearray(len(text))  # marks the characters of all spans, so that a further one is checked in one look
+    for start, _, end, _ in found:
+        taken[start:end] = b"\1" * (end - start)
     for kind, pattern in ((3, MARKED), (4, MIXED)):
         for m in pattern.finditer(text):
-            if (kind == 3 or _random_looking(m[0])) and not any(a < m.end() and m.start() < b for a, b in taken):
-                taken.append(m.span())
+            if (kind == 3 or _random_looking(m[0])) and taken.find(1, *m.span()) < 0:
+                taken[m.start() : m.end()] = b"\1" * (m.end() - m.start())
                 found.append((m.start(), kind, m.end(), m[0]))
     return [(start, kind, end, xxhash.xxh64_intdigest(value) - (1 << 63)) for start, kind, end, value in sorted(found)]
 
@@ -81,9 +81,8 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, owner: str, repository: s
     """Secret spans of every row of ``docs`` (doc_id, text and the two columns named).
 
     Returns doc_id, n_assign, n_access, n_hex, base_sha256 (digest of the plain
-    patterns' spans), spans (``kind:start:end`` in code points, all that are
-    reported), owners and repositories (how many have the value of each span, in the
-    same order), n_specific and n_copied: reported values that at most ``most_owners``
+    patterns' spans), spans (``kind:start:end`` in code points), owners and repositories (how many have the value of each span, in the
+    same order), n_specific and n_copied: values that at most ``most_owners``
     owners have in at most ``most_repositories`` repositories, and the others.  A null
     text has no spans; rows without an owner or repository count as one unnamed owner each.
     """
@@ -109,7 +108,7 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, owner: str, repository: s
     each = scanned.select("row", "owner", "repository", F.explode("found").alias("f")).select("row", "owner", "repository", "f.*")
     spread = each.groupBy("value", "owner", "repository").agg(F.count("*")).groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     spread = spread.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    judged = each.drop("owner", "repository").join(spread, "value").withColumn("copied", (F.col("owners") > most_owners) | (F.col("repositories") > most_repositories)).where("kind < 3 or not copied")
+    judged = each.drop("owner", "repository").join(spread, "value").withColumn("copied", (F.col("owners") > most_owners) | (F.col("repositories") > most_repositories))
     spans = judged.groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories"))).alias("reported"),
         F.count(F.when(~F.col("copied"), 1)).alias("n_specific"),
