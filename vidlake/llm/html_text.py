@@ -31,14 +31,16 @@ HEAD_TAGS = frozenset("base basefont bgsound head html link meta noframes noscri
 UNREAD = frozenset("script style noscript template head title svg math iframe object audio video canvas select textarea button".split())
 CHROME = frozenset("nav aside footer header form menu dialog".split())
 CHROME_ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alert alertdialog".split())
+# Names like "no-sidebar" or "has-comments" say how a page is laid out, not what an element is.
 CHROME_NAMES = re.compile(
-    r"(?:^|.*[-_])(?:ads?|advert(?:s|isements?|ising)?|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|signup"
+    r"(?!(?:no|not|with|without|has|have|is|hide|show|single|page)[-_])(?:.*[-_])?(?:ads?|advert(?:s|isements?|ising)?|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|signup"
     r"|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|comment-list|respond|disqus_thread|replies|share|sharing|social|related|recommended)(?:[-_]\d+)?"
 )
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html"
     " legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul caption".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag of the first kind ends an open element of the second, unless a third lies between.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -51,16 +53,18 @@ ENDS = {
 
 
 class Element:
-    __slots__ = ("tag", "chrome", "article", "parts", "parent", "digest", "size", "inside")
+    __slots__ = ("tag", "chrome", "article", "parts", "parent", "named", "digest", "size", "titles", "inside", "marked")
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None):
         role = (attributes.get("role") or "").lower()
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
         self.tag, self.parent, self.parts = tag, parent, []
-        self.chrome = tag != "body" and (tag in CHROME or role in CHROME_ROLES or any(map(CHROME_NAMES.fullmatch, names)))
+        self.chrome = tag != "body" and (tag in CHROME or role in CHROME_ROLES)
         self.article = 2 if tag == "article" or attributes.get("itemprop") == "articleBody" else int(tag == "main" or role == "main")
-        self.digest = self.size = 0
+        self.named = tag != "body" and not self.article and any(map(CHROME_NAMES.fullmatch, names))  # chrome by its class or id
+        self.digest = self.size = self.titles = 0  # titles: how much of the text stands in headings
         self.inside = False  # in the page's article
+        self.marked = False  # in an article that the page marks as such
 
 
 class PageParser(HTMLParser):
@@ -132,23 +136,32 @@ def parse_page(html: str) -> list[Element]:
     for element in reversed(elements):
         content = [" ".join(part.split()) if isinstance(part, str) else part for part in element.parts]
         element.size = sum(len(part) if isinstance(part, str) else part.size for part in content)
+        element.titles = element.size if element.tag in HEADINGS else sum(part.titles for part in content if not isinstance(part, str))
         shown = "\x00".join(part if isinstance(part, str) else f"\x01{part.digest:x}" for part in content if part != "")
         element.digest = xxhash.xxh64_intdigest(f"{element.tag}\x02{shown}") - (1 << 63)
     buried: set[int] = set()  # elements in chrome
     for element in elements:
+        # Whatever its name says, what holds most of a page's text isn't chrome.
+        element.chrome |= element.named and 2 * element.size <= parser.root.size
         if element.chrome or id(element.parent) in buried:
             buried.add(id(element))
     best = max((e.article for e in elements if id(e) not in buried), default=0)
     for element in elements:
         if best:
             element.inside = id(element) not in buried and element.article == best or element.parent is not None and element.parent.inside
+            element.marked = element.inside
         else:
             element.inside = True
     return elements
 
 
 def _may_be_template(element: Element, article: int) -> bool:
-    """What makes up most of the article isn't deleted because other pages have it too; text outside it is left out anyway."""
+    """Whether a part of the article may be deleted because other pages have it too; text outside it is left out anyway.
+
+    What makes up most of the article stays, and so do headings of a marked article, which sites reuse.
+    """
+    if element.marked and element.titles == element.size:
+        return False
     return element.inside and element.tag not in ("html", "body") and 0 < 2 * element.size <= article
 
 
