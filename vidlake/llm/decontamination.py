@@ -28,7 +28,7 @@ RADIUS = 19  # of 64 bits; shingle sets 0.8 alike differ in about 10, with a dev
 BLOCKS = 8
 BENCHMARK_CHARS = 8 << 20  # of benchmark text that one pass over the corpus holds in memory
 _FILTER_BITS = 22
-_WINDOWS_A_STEP = 1 << 14
+_STEP_BITS = 14  # windows are compared in stretches of this many words, so far apart hits cost no memory
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NEAR_BYTES = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= RADIUS // BLOCKS
 
@@ -135,8 +135,10 @@ class BenchmarkIndex:
                 last = np.minimum(hits[2, a:b], end - span)
                 first[1:] = np.maximum(first[1:], last[:-1] + 1)
                 windows = spread(first, np.maximum(last - first + 1, 0))
-                for step in range(0, len(windows), _WINDOWS_A_STEP):
-                    for item, similarity, place in self._compare(shingles, windows[step : step + _WINDOWS_A_STEP], span - width + 1, self.classes[size]):
+                if not len(windows):
+                    continue
+                for part in np.split(windows, np.flatnonzero(np.diff(windows >> _STEP_BITS)) + 1):
+                    for item, similarity, place in self._compare(shingles, part, span - width + 1, self.classes[size]):
                         if similarity > found.get((row, item), (0.0, 0))[0]:
                             found[row, item] = similarity, place - begin
         return [(row, item, similarity, place) for (row, item), (similarity, place) in sorted(found.items())]

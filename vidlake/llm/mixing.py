@@ -8,6 +8,7 @@ targets.  A round's gradient needs only sums over the domains, which Spark compu
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -25,14 +26,16 @@ BUCKETS = 1 << 13
 EVIDENCE = 60.0  # character trigrams that a text's average counts for, which keeps memberships soft
 SAMPLE_ROWS = 8_000  # labelled documents used for the fit, at most
 ROUNDS = 40
+MOST_GAP = 0.01
 
 
 class Mix(NamedTuple):
-    """``steps`` moves a document's rate away from one, by its memberships."""
+    """``steps`` moves a document's rate away from one, by its memberships; ``reached`` holds the domains' token shares."""
 
     classifier: np.ndarray
     steps: np.ndarray
     least_rate: float
+    reached: Mapping[str, float] = {}
 
 
 def trigrams(text: str | None) -> np.ndarray:
@@ -85,8 +88,9 @@ def fit_mix(spark: SparkSession, docs: DataFrame, domain: str, targets: Mapping[
 
     ``tokens`` is the size of the mixed corpus; by default it is the smallest for which
     no domain has to lose tokens.  Returns the fit and, for each row of ``docs``
-    (doc_id, text and column ``domain``), doc_id, n_tokens and members.  Null texts
-    have no tokens; rows of unknown domain take part by their text alone.
+    (doc_id, text and column ``domain``), doc_id, n_tokens and members.  Targets that the
+    documents can't reach, such as a language that none is in, give a warning, and the fit
+    says what is reached.  Null texts have no tokens; rows of unknown domain take part by their text alone.
     """
     domains = sorted(targets)
     shares = np.array([targets[d] for d in domains], float) / sum(targets.values())
@@ -118,6 +122,7 @@ def fit_mix(spark: SparkSession, docs: DataFrame, domain: str, targets: Mapping[
         sums = sum_arrays(described.select("n_tokens", "members"), gradient)
         if sums is None or not sums[: len(domains)].sum():
             break
+        mix = mix._replace(reached=dict(zip(domains, (sums[: len(domains)] / sums[: len(domains)].sum()).tolist())))
         reached, curvature = sums[: len(domains)], sums[len(domains) :].reshape(len(domains), -1)
         if wanted is None:
             wanted = shares * (tokens or (reached / np.maximum(shares, 1e-9)).max())
@@ -125,6 +130,9 @@ def fit_mix(spark: SparkSession, docs: DataFrame, domain: str, targets: Mapping[
             break
         scale = np.trace(curvature) / len(domains) + 1e-9
         mix = mix._replace(steps=mix.steps + np.linalg.solve(curvature + 1e-6 * scale * np.eye(len(domains)), reached - wanted))
+    missed = {d: round(r, 4) for (d, r), share in zip(mix.reached.items(), shares, strict=False) if abs(r - share) > MOST_GAP}
+    if missed:
+        warnings.warn(f"target shares not reached, only {missed}", stacklevel=2)
     return mix, described
 
 
