@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.functions.parsing import counter_or_zero, parse_iso_utc
@@ -77,12 +77,14 @@ def video_titles(video_pages: DataFrame) -> DataFrame:
     return items.select("snapshot_date", F.col("item.id").alias("video_id"), F.col("item.title").alias("title"))
 
 
-def chosen_video_items(video_pages: DataFrame) -> DataFrame:
+def chosen_video_items(video_pages: DataFrame, wanted: Column | None = None) -> DataFrame:
     """One detail item per (snapshot_date, id): smallest request_key, then earliest place.
 
-    Items without an id are no copies of each other: all of them stay.
+    Items without an id are no copies of each other: all of them stay.  With ``wanted``
+    only items that meet this condition on ``item`` are chosen from.
     """
     items = page_items(video_pages, DETAIL_FIELDS).withColumn("video_id", F.col("item.id"))
+    items = items if wanted is None else items.where(wanted)
     place = F.when(F.col("video_id").isNull(), F.struct("request_key", "page_no", "pos"))
     return first_per_group(
         items.withColumn("_place", place), ["snapshot_date", "video_id", "_place"],

@@ -23,9 +23,11 @@ from vidlake.entities import CHANNEL, COMMENT, PARTITION_COLUMNS, VIDEO
 from vidlake.operators import channels as ch
 from vidlake.operators import comment_lake as cl
 from vidlake.operators import commenter_cohorts as cc
+from vidlake.operators import comment_words as cw
 from vidlake.operators import comments as cm
 from vidlake.operators import page_audit as pa
 from vidlake.operators import profile as pr
+from vidlake.operators import reconciliation as rc
 from vidlake.operators import sentiment as se
 from vidlake.operators import sketches as sk
 from vidlake.operators import topic_audit as ta
@@ -102,6 +104,14 @@ def commenter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.commenter_retention(_dedup_comments(spark, data_dir))
 
 
+def trending_comment_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return cw.trending_words(_dedup_comments(spark, data_dir), k)
+
+
+def spam_campaigns(spark: SparkSession, data_dir: str, min_words: int = 6) -> DataFrame:
+    return cw.spam_campaigns(_dedup_comments(spark, data_dir), min_words)
+
+
 def newest_first_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.newest_first_positions(_lake(spark, data_dir, COMMENT))
 
@@ -162,6 +172,10 @@ def comment_collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame
     return vh.comment_collection_coverage(gains, volume)
 
 
+def reconcile_video_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rc.reconcile_video_lake(_t(spark, data_dir, "video_pages"), _lake(spark, data_dir, VIDEO))
+
+
 def upsert_video_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_work_dir(spark, "video_dimension")
     return dimension.upsert_video_dimension(spark, _lake(spark, data_dir, VIDEO), root)
