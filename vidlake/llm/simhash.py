@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.llm.components import connected_components, join_sets
+from vidlake.llm.components import join_sets
 from vidlake.llm.words import chunks
+from vidlake.operators.linking import connected_components
 from vidlake.session import fresh_work_dir
 
 SEED = 42
