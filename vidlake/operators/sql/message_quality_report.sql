@@ -17,7 +17,7 @@ SELECT topic, broker_date, count(*) AS messages, count(*) FILTER (WHERE j IS NUL
        count(*) FILTER (WHERE j IS NOT NULL AND (CASE topic WHEN 'channel_stats' THEN json_extract_string(j, '$.channel_id')
                                                      WHEN 'video_stats' THEN json_extract_string(j, '$.video_id')
                                                      WHEN 'comment_feed' THEN json_extract_string(j, '$.comment_id') END) IS NULL) AS missing_id,
-       count(*) FILTER (WHERE j IS NOT NULL AND json_extract_string(j, '$.published_at') IS NOT NULL
+       count(*) FILTER (WHERE j IS NOT NULL AND json_type(j, '$.published_at') = 'VARCHAR'
                         AND (CASE WHEN json_extract_string(j, '$.published_at') LIKE '%Z' THEN coalesce(try_strptime(json_extract_string(j, '$.published_at'), '%Y-%m-%dT%H:%M:%S.%fZ'), try_strptime(json_extract_string(j, '$.published_at'), '%Y-%m-%dT%H:%M:%SZ')) END) IS NULL) AS bad_published_at,
        count(*) FILTER (WHERE j IS NOT NULL AND j IN (SELECT j FROM bad)) AS bad_counter
 FROM msgs GROUP BY 1, 2

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,12 @@ def _id_field() -> F.Column:
     return expr
 
 
+def _is_text(field: str) -> Column:
+    """Whether a message holds a field as text, not as a number or anything else."""
+    value = F.try_variant_get(F.try_parse_json(message_text()), f"$.{field}", "variant")
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+
 def message_quality_report(messages: DataFrame) -> DataFrame:
     """Per topic and broker day: undecodable messages, missing ids, bad instants and counters."""
     rows = _decoded(messages)
@@ -44,7 +50,7 @@ def message_quality_report(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.count_if(~decodable).alias("undecodable"),
         F.count_if(decodable & _id_field().isNull()).alias("missing_id"),
-        F.count_if(decodable & published.isNotNull() & parse_iso_utc(published).isNull()).alias("bad_published_at"),
+        F.count_if(decodable & published.isNotNull() & parse_iso_utc(published).isNull() & _is_text("published_at")).alias("bad_published_at"),
         F.count_if(decodable & F.coalesce(bad_counter, F.lit(False))).alias("bad_counter"),
     )
 
