@@ -9,13 +9,18 @@ Readers name the item fields they need.  Each field is taken from the items
 as its own array *before* copies are removed, which lets the Parquet scan read
 just those leaves (a feed check never reads comment texts, a counter check
 never reads descriptions); the arrays are zipped back into slim items after.
+
+Copies are rare, so the keys are counted first, and only pages that may have
+landed more than once are shuffled.  What is known of repeated keys is a bitmap
+of fixed size: where many keys share it, more pages are shuffled, and the result
+is the same.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAGE_KEY = ["snapshot_date", "request_key", "page_no"]
@@ -28,6 +33,9 @@ ENDPOINT_TABLES = {
     "comment_threads": "comment_pages",
 }
 
+BITMAP_BITS = 32_768  # in one of Spark's bitmaps
+BITMAPS = 64
+
 _TOP = "snippet.topLevelComment.snippet"
 
 # Item fields used per endpoint: short name -> path inside an item.
@@ -67,14 +75,27 @@ def for_days(pages: DataFrame, first: date | None = None, last: date | None = No
     return out
 
 
+def _may_repeat(pages: DataFrame) -> Column:
+    """False only for pages that landed once."""
+    place = F.pmod(F.xxhash64(*PAGE_KEY), F.lit(BITMAPS * BITMAP_BITS))
+    number, bit = F.floor(place / BITMAP_BITS), place % BITMAP_BITS
+    repeated = pages.groupBy(*PAGE_KEY).agg(F.count("*").alias("copies")).where("copies > 1")
+    bitmaps = repeated.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    known = bitmaps.agg(F.map_from_entries(F.collect_list(F.struct("number", "bits")))).scalar()
+    byte = F.substring(known[number], F.floor(bit / 8).cast("int") + 1, F.lit(1))
+    return F.coalesce(F.getbit(F.conv(F.hex(byte), 16, 10).cast("bigint"), (bit % 8).cast("int")) == 1, F.lit(False))
+
+
 def distinct_pages(pages: DataFrame, item_fields: dict[str, str], *extra: str) -> DataFrame:
     """One row per landed page, ``items`` narrowed to ``item_fields``.
 
     Later copies of the same page count once; ``extra`` page columns are kept.
     """
     arrays = [F.col(f"items.{path}").alias(name) for name, path in item_fields.items()]
-    narrow = pages.select(*PAGE_KEY, *extra, *arrays).dropDuplicates(PAGE_KEY)
-    return narrow.select(*PAGE_KEY, *extra, F.arrays_zip(*[F.col(n) for n in item_fields]).alias("items"))
+    narrow = pages.select(*PAGE_KEY, *extra, *arrays)
+    may_repeat = _may_repeat(pages)
+    distinct = narrow.where(~may_repeat).union(narrow.where(may_repeat).dropDuplicates(PAGE_KEY))
+    return distinct.select(*PAGE_KEY, *extra, F.arrays_zip(*[F.col(n) for n in item_fields]).alias("items"))
 
 
 def page_keys(pages: DataFrame, *extra: str) -> DataFrame:
