@@ -65,3 +65,40 @@ def test_merging_a_small_day_leaves_other_buckets_unwritten(spark, scratch):
     assert [len(m["buckets"]) for m in merges] == [8, 1]
     assert spark.read.parquet(f"{scratch}/{merges[1]['folder']}").select("bucket").distinct().count() == 1
     assert {r["video_id"]: r["view_count"] for r in table.collect()} == {f"v{i}": i for i in range(200)} | {"v7": 99}
+
+
+def test_buckets_split_as_the_table_grows(spark, scratch):
+    days = [(f"v{i}", i + load, load, load) for load in range(1, 5) for i in range(40 * load)]
+    full = _lake(spark, days)
+    counts = []
+    for last in range(1, 5):
+        table = dimension.upsert_video_dimension(spark, full.where(F.col("day") <= last), scratch, buckets=3, rows_a_bucket=9)
+        log = dimension._merge_log(spark, scratch)
+        counts.append(log[-1]["bucket_count"])
+        assert {r["video_id"]: r["view_count"] for r in table.collect()} == {
+            f"v{i}": i + last for i in range(40 * last)}
+    assert counts == [3, 4, 8, 13]
+    assert [m["load_day"] is None for m in log] == [False, True, False, True, False, True, False]
+    assert log[1]["buckets"] == [0, 3] and table.count() == table.select("video_id").distinct().count()
+
+
+def test_split_buckets_without_rows_are_left_out(spark, scratch):
+    lake = _lake(spark, [("v1", 1, 1, 1), ("v2", 2, 1, 1), ("v1", 5, 2, 2)])
+    dimension.upsert_video_dimension(spark, lake.where("day = 1"), scratch, buckets=1)
+    dimension.split_buckets(spark, scratch, dimension._merge_log(spark, scratch), 11)
+    assert dimension.current(spark, scratch).count() == 2
+    table = dimension.upsert_video_dimension(spark, lake, scratch)
+    assert {r["video_id"]: r["view_count"] for r in table.collect()} == {"v1": 5, "v2": 2}
+
+
+def test_merged_days_are_not_read_again(spark, scratch):
+    path = f"{scratch}/lake"
+    _lake(spark, [("v1", 10, 1, 1), ("v2", 7, 2, 2)]).write.partitionBy("year", "month", "day").parquet(path)
+    dimension.upsert_video_dimension(spark, read_lake(spark, path, VIDEO), f"{scratch}/dimension")
+    # A merged day's file that can no longer be read would stop the run if it were opened.
+    for file in (f.removeprefix("file://") for f in read_lake(spark, path, VIDEO).inputFiles()):
+        with open(file, "wb") as broken:
+            broken.write(b"no parquet")
+    _lake(spark, [("v3", 1, 3, 3)]).write.mode("append").partitionBy("year", "month", "day").parquet(path)
+    table = dimension.upsert_video_dimension(spark, read_lake(spark, path, VIDEO), f"{scratch}/dimension")
+    assert table.count() == 3
