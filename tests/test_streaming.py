@@ -113,3 +113,38 @@ def test_a_half_written_day_is_completed_with_new_offsets(spark, scratch):
     assert topic.count() == 8 == topic.select("partition", "offset").distinct().count()
     values = [r["value"] for r in topic.collect()]
     assert sorted(values.count(v) for v in set(values)) == [2, 2, 4]
+
+
+def test_snapshots_replace_old_batches_and_a_stopped_compaction_loses_nothing(spark, scratch):
+    from vidlake.streaming import state
+
+    topic, out, cp = f"{scratch}/topic", f"{scratch}/counts", f"{scratch}/cp"
+
+    def comment(cid, author):
+        return f'{{"video_id":"v1","comment_id":"{cid}","author":"{author}","published_at":"2025-03-10T08:00:00Z"}}'
+
+    def arrive_and_count(number):  # one made-up comment a run
+        _arrive(spark, topic, [topic_row("comment_feed", number, comment(f"c{number}", f"Ann {number}"))])
+        return [(r["comments"], r["authors"]) for r in counts.update_comment_counts(spark, topic, out, cp, batches_a_snapshot=2).collect()]
+
+    assert arrive_and_count(0) == [(1, 1)]
+    assert not spark.read.parquet(out).isEmpty()
+    assert arrive_and_count(1) == [(2, 2)]
+    through, folder = state._snapshot(spark, out)
+    assert folder and spark.read.parquet(f"{out}/{folder}").count() == 1
+    assert state._later_batches(spark, out, through) == []
+    assert arrive_and_count(2) == [(3, 3)]
+    # A compaction that stopped before its line in the log: its folder, wrong on purpose, isn't read.
+    spark.createDataFrame([("v1", dt.date(2025, 3, 10), 99, 99, 9)], f"{counts.SCHEMA}, batch_id bigint").write.parquet(f"{out}/_snapshots/stopped")
+    files = {f.split("/counts/")[1].split("/part-")[0] for f in state.versions(spark, out, counts.SCHEMA).inputFiles()}
+    assert files == {folder, f"batch_id={through + 1}"}
+    assert arrive_and_count(3) == [(4, 4)]
+
+
+def test_distinct_payloads_keep_their_earliest_copy_in_snapshots(spark, scratch):
+    topic, out, cp = f"{scratch}/topic", f"{scratch}/payloads", f"{scratch}/cp"
+    payload = _video("v1", 7)
+    for offset, ts in ((5, "2025-03-11 10:00:00"), (6, "2025-03-11 11:00:00"), (1, "2025-03-11 09:00:00"), (7, "2025-03-11 12:00:00")):
+        _arrive(spark, topic, [topic_row("video_stats", offset, payload, ts=ts)])
+        rows = dedup.update_distinct_payloads(spark, VIDEO, topic, out, cp, batches_a_snapshot=1).collect()
+    assert [(r["offset"], r["video_id"]) for r in rows] == [(1, "v1")]

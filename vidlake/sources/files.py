@@ -34,3 +34,10 @@ def put_in_place(spark: SparkSession, source: str, target: str) -> None:
     old = _path(spark, target)
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(old.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
     context.rename(_path(spark, source), old, options)
+
+
+def folders_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly below ``folder``; none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in files.listStatus(path) if s.isDirectory()) if files.exists(path) else []

@@ -16,7 +16,7 @@ from vidlake.entities import COMMENT
 from vidlake.functions.codec import decode_records
 from vidlake.functions.parsing import author_key, has_author_key, utc_day
 from vidlake.sources.topic import subscribe
-from vidlake.streaming.state import current_versions, version_writer
+from vidlake.streaming.state import BATCHES_A_SNAPSHOT, compact, latest, version_writer, versions
 
 KEYS = ["video_id", "posted_date"]
 SCHEMA = "video_id string, posted_date date, comments bigint, authors bigint"
@@ -40,7 +40,8 @@ def running_counts(stream: DataFrame) -> DataFrame:
 
 
 def update_comment_counts(
-    spark: SparkSession, topic_path: str | None, output_path: str, checkpoint_path: str, kind: str = "file", **source_options
+    spark: SparkSession, topic_path: str | None, output_path: str, checkpoint_path: str, kind: str = "file",
+    batches_a_snapshot: int = BATCHES_A_SNAPSHOT, **source_options,
 ) -> DataFrame:
     """Consume new comment messages, update the counts, and return the current counts."""
     stream = subscribe(spark, COMMENT.topic, path=topic_path, kind=kind, **source_options)
@@ -52,8 +53,9 @@ def update_comment_counts(
         .start()
     )
     query.awaitTermination()
+    compact(spark, output_path, SCHEMA, latest(KEYS), batches_a_snapshot)
     return current_counts(spark, output_path)
 
 
 def current_counts(spark: SparkSession, output_path: str) -> DataFrame:
-    return current_versions(spark, output_path, KEYS, SCHEMA).select(*KEYS, "comments", "authors")
+    return latest(KEYS)(versions(spark, output_path, SCHEMA)).select(*KEYS, "comments", "authors")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from vidlake.entities import Entity
 from vidlake.functions.codec import decode_records
 from vidlake.sources.topic import subscribe
-from vidlake.streaming.state import version_writer
-from vidlake.session import path_exists
+from vidlake.streaming.state import BATCHES_A_SNAPSHOT, compact, version_writer, versions
+
+FIRST_SCHEMA = "digest string, first struct<timestamp: timestamp, partition: int, offset: bigint, value: binary>"
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def first_copies(stream: DataFrame) -> DataFrame:
 
 def update_distinct_payloads(
     spark: SparkSession, entity: Entity, topic_path: str | None, output_path: str, checkpoint_path: str,
-    kind: str = "file", **source_options,
+    kind: str = "file", batches_a_snapshot: int = BATCHES_A_SNAPSHOT, **source_options,
 ) -> DataFrame:
     """Consume new messages of the entity's topic and return every distinct payload, decoded."""
     stream = subscribe(spark, entity.topic, path=topic_path, kind=kind, **source_options)
@@ -39,17 +40,16 @@ def update_distinct_payloads(
         .start()
     )
     query.awaitTermination()
+    compact(spark, output_path, FIRST_SCHEMA, earliest, batches_a_snapshot)
     return distinct_payloads(spark, entity, output_path)
 
 
-FIRST_SCHEMA = (
-    "digest string, first struct<timestamp: timestamp, partition: int, offset: bigint, value: binary>, batch_id int"
-)
+def earliest(rows: DataFrame) -> DataFrame:
+    """Resolve versions to each payload's earliest copy."""
+    return rows.groupBy("digest").agg(F.min("first").alias("first"), F.max("batch_id").alias("batch_id"))
 
 
 def distinct_payloads(spark: SparkSession, entity: Entity, output_path: str) -> DataFrame:
     """Every distinct payload seen so far, from its earliest copy, decoded."""
-    written = path_exists(spark, output_path)  # not before the stream's first batch
-    versions = spark.read.parquet(output_path) if written else spark.createDataFrame([], FIRST_SCHEMA)
-    firsts = versions.groupBy("digest").agg(F.min("first").alias("first")).select("first.*")
+    firsts = earliest(versions(spark, output_path, FIRST_SCHEMA)).select("first.*")
     return decode_records(firsts, entity, keep=("partition", "offset"))
