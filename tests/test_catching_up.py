@@ -14,6 +14,7 @@ from vidlake.plans import catch_up, erasure, mart
 from vidlake.plans.adhoc import publish_lakes
 from vidlake.plans.layout import Layout
 from vidlake.session import fresh_database_name
+from vidlake.sources import files
 from vidlake.sources.lake import read_lake
 from vidlake.sources.warehouse import write_days
 
@@ -86,7 +87,7 @@ def test_erasing_rewrites_only_files_with_a_match_and_can_be_stopped(spark, layo
     before = _files(layout.root)
 
     moved = []
-    put_in_place = erasure.put_in_place
+    put_in_place = files.put_in_place
 
     def stop_after_two(spark, source, target):
         if len(moved) == 2:
@@ -94,7 +95,7 @@ def test_erasing_rewrites_only_files_with_a_match_and_can_be_stopped(spark, layo
         moved.append(target)
         put_in_place(spark, source, target)
 
-    monkeypatch.setattr(erasure, "put_in_place", stop_after_two)
+    monkeypatch.setattr(files, "put_in_place", stop_after_two)
     with pytest.raises(KeyboardInterrupt):
         erasure.erase_commenters(spark, ["aNN ", " "], layout)
     monkeypatch.undo()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.functions.parsing import counter_or_zero
-from vidlake.operators.videos import chosen_video_items
+from vidlake.operators.videos import complete_video_items
 from vidlake.operators.video_history import video_day_snapshots
 
 KEY = ["video_id", "snapshot_date"]
@@ -18,11 +18,7 @@ def reconcile_video_lake(video_pages: DataFrame, video_lake: DataFrame) -> DataF
 
     Only days with landed pages are compared.  A counter that is NULL on both sides is the same.
     """
-    required = ("id", "title", "description", "publishedAt")
-    complete = F.lit(True)
-    for name in required:
-        complete &= F.col(f"item.{name}").isNotNull()
-    landed = chosen_video_items(video_pages, complete).select(
+    landed = complete_video_items(video_pages).select(
         *KEY, F.lit(True).alias("_landed"), *[counter_or_zero(F.col(f"item.{api}")).alias(f"landed_{c}") for c, (api, _) in COUNTERS.items()])
     days = video_pages.select("snapshot_date").distinct()
     held = video_day_snapshots(video_lake).join(days, "snapshot_date", "left_semi").select(

@@ -54,7 +54,7 @@ def video_id_batches(uploads: DataFrame, size: int = 50) -> DataFrame:
     )
 
 
-def _detail_columns(item: str = "item") -> list:
+def detail_columns(item: str = "item") -> list:
     return [
         F.col(f"{item}.id").alias("video_id"),
         F.col(f"{item}.channelId").alias("channel_id"),
@@ -68,7 +68,7 @@ def _detail_columns(item: str = "item") -> list:
 def video_detail_items(video_pages: DataFrame) -> DataFrame:
     """One typed row per returned video detail item and day."""
     items = page_items(video_pages, DETAIL_FIELDS)
-    return items.select("snapshot_date", "request_key", "page_no", "pos", *_detail_columns())
+    return items.select("snapshot_date", "request_key", "page_no", "pos", *detail_columns())
 
 
 def video_titles(video_pages: DataFrame) -> DataFrame:
@@ -93,6 +93,14 @@ def chosen_video_items(video_pages: DataFrame, wanted: Column | None = None) ->
     )
 
 
+def complete_video_items(video_pages: DataFrame) -> DataFrame:
+    """The chosen detail items among those that have all fields a snapshot needs."""
+    complete = F.lit(True)
+    for name in ("id", "title", "description", "publishedAt"):
+        complete &= F.col(f"item.{name}").isNotNull()
+    return chosen_video_items(video_pages, complete)
+
+
 def missing_video_details(uploads: DataFrame, video_pages: DataFrame) -> DataFrame:
     """Listed videos for which that day's detail lookups returned no item."""
     returned = page_items(video_pages, fields(VIDEO_FIELDS, "id")).select(

@@ -18,7 +18,7 @@ from vidlake.functions.parsing import author_key
 from vidlake.plans.adhoc import published_tables
 from vidlake.plans.layout import Layout
 from vidlake.session import path_exists
-from vidlake.sources.files import file_in, plain_path, put_in_place
+from vidlake.sources.files import rewrite_files
 from vidlake.sources.lake import read_lake
 
 REPORT = "target string, year int, month int, day int, erased bigint"
@@ -36,16 +36,7 @@ def _erase(spark: SparkSession, comments: DataFrame, keys: list[str], staging: s
     files = comments.where(matches).groupBy(F.col("_metadata.file_path").alias("file"), *PARTITION_COLUMNS).agg(F.count("*").alias("erased")).collect()
     if not files:
         return []
-    stored = spark.read.schema(COMMENT.record_schema).parquet(*[plain_path(spark, r.file) for r in files])
-    kept = stored.withColumn("_file", F.md5(F.col("_metadata.file_path").cast("binary"))).where(~matches)
-    kept.repartition("_file").write.partitionBy("_file").parquet(f"{staging}/kept")  # one file for each
-    names = spark.createDataFrame([(r.file,) for r in files], "file string").select("file", F.md5(F.col("file").cast("binary")).alias("name"))
-    for number, row in enumerate(names.collect()):
-        folder = f"{staging}/kept/_file={row.name}"
-        if not path_exists(spark, folder):  # nothing is left of this file
-            folder = f"{staging}/empty-{number}"
-            spark.createDataFrame([], COMMENT.record_schema).coalesce(1).write.parquet(folder)
-        put_in_place(spark, file_in(spark, folder), row.file)
+    rewrite_files(spark, [r.file for r in files], COMMENT.record_schema, lambda rows: rows.where(~matches), staging)
     totals: dict[tuple[int, int, int], int] = {}
     for r in files:
         totals[r.year, r.month, r.day] = totals.get((r.year, r.month, r.day), 0) + r.erased

@@ -20,21 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.entities import CHANNEL, COMMENT, PARTITION_COLUMNS, VIDEO
+from vidlake.operators import audience as au
 from vidlake.operators import channels as ch
 from vidlake.operators import comment_lake as cl
 from vidlake.operators import commenter_cohorts as cc
 from vidlake.operators import comment_words as cw
 from vidlake.operators import comments as cm
+from vidlake.operators import forecast as fc
 from vidlake.operators import page_audit as pa
 from vidlake.operators import profile as pr
 from vidlake.operators import reconciliation as rc
 from vidlake.operators import sentiment as se
+from vidlake.operators import sharing as sh
 from vidlake.operators import sketches as sk
 from vidlake.operators import topic_audit as ta
 from vidlake.operators import validation as va
 from vidlake.operators import video_history as vh
 from vidlake.operators import videos as vi
-from vidlake.plans import adhoc, catch_up, daily, dimension, erasure, mart
+from vidlake.plans import adhoc, catch_up, comment_search, daily, dimension, erasure, mart, repair
 from vidlake.plans.layout import Layout
 from vidlake.plans.publish import publish_day
 from vidlake.session import fresh_database_name, fresh_work_dir, read_table, stored
@@ -47,6 +50,8 @@ DAILY_RUN_DATE = date(2025, 3, 11)
 PUBLISH_RUN_DATE = date(2025, 3, 12)
 LOAD_RUN_DATE = date(2025, 3, 16)
 ERASED_AUTHORS = ("Minh Quan", "Lan Vireo", "Ngọc Lũy", "Zuri Ôn", "Pax Yeats")
+FORECAST_DATE = date(2025, 3, 9)
+SEARCHES = ("new song", "please watch again", "Episode LOL")
 BACKFILL_FIRST, BACKFILL_LAST = date(2025, 3, 3), date(2025, 3, 16)
 
 
@@ -112,6 +117,27 @@ def spam_campaigns(spark: SparkSession, data_dir: str, min_words: int = 6) -> Da
     return cw.spam_campaigns(_dedup_comments(spark, data_dir), min_words)
 
 
+def channel_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return au.channel_audience_overlap(_dedup_comments(spark, data_dir))
+
+
+def search_comments(spark: SparkSession, data_dir: str, searches: Iterable[str] = SEARCHES, k: int = 20) -> DataFrame:
+    """Index all comments and return the best ones for each search."""
+    root = fresh_work_dir(spark, "comment_index")
+    comment_search.update_index(spark, _lake(spark, data_dir, COMMENT), root)
+    return comment_search.search(spark, root, searches, k)
+
+
+def share_comments(spark: SparkSession, data_dir: str, secret_path: str | None = None) -> DataFrame:
+    """Write a copy of all comments without commenters' names and return it.
+
+    ``secret_path`` is a text file with the secret behind the commenters' codes; without one, a new secret is made,
+    and the codes match those of no other copy.
+    """
+    secret_path = secret_path or sh.new_secret(spark, fresh_work_dir(spark, "sharing_secret"))
+    return stored(sh.shared_comments(_dedup_comments(spark, data_dir), secret_path), "shared_comments")
+
+
 def newest_first_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.newest_first_positions(_lake(spark, data_dir, COMMENT))
 
@@ -142,6 +168,16 @@ def unusual_view_gains(spark: SparkSession, data_dir: str, factor: float = 3.0)
     return vh.unusual_view_gains(vh.video_daily_view_gain(_video_snapshots(spark, data_dir)), factor)
 
 
+def forecast_video_views(spark: SparkSession, data_dir: str, as_of: date = FORECAST_DATE) -> DataFrame:
+    """Forecast the week after ``as_of``; errors on days that already have snapshots are written beside the forecasts."""
+    root = fresh_work_dir(spark, "view_forecast")
+    snapshots = _video_snapshots(spark, data_dir)
+    fc.forecast_video_views(snapshots, as_of).write.parquet(f"{root}/forecasts")
+    forecasts = spark.read.parquet(f"{root}/forecasts")
+    fc.forecast_errors(forecasts, snapshots).coalesce(1).write.json(f"{root}/errors")
+    return forecasts
+
+
 def video_engagement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return vh.video_engagement_rates(vh.latest_video_snapshot(_video_snapshots(spark, data_dir)))
 
@@ -176,6 +212,15 @@ def reconcile_video_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.reconcile_video_lake(_t(spark, data_dir, "video_pages"), _lake(spark, data_dir, VIDEO))
 
 
+def repair_video_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy and publish the video lake, repair both from the landed pages and return the lake."""
+    layout = _layout(spark, "repair")
+    lake = _lake(spark, data_dir, VIDEO).hint("rebalance", *PARTITION_COLUMNS)
+    lake.write.partitionBy(*PARTITION_COLUMNS).parquet(layout.lake(VIDEO))
+    catch_up.publish_changed_days(spark, VIDEO, layout)
+    return repair.repair_video_lake(spark, _t(spark, data_dir, "video_pages"), layout)
+
+
 def upsert_video_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_work_dir(spark, "video_dimension")
     return dimension.upsert_video_dimension(spark, _lake(spark, data_dir, VIDEO), root)

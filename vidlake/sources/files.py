@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from vidlake.session import path_exists
 
 
 def _path(spark: SparkSession, uri: str):
@@ -41,3 +47,24 @@ def folders_in(spark: SparkSession, folder: str) -> list[str]:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(s.getPath().getName() for s in files.listStatus(path) if s.isDirectory()) if files.exists(path) else []
+
+
+def rewrite_files(
+    spark: SparkSession, files: Iterable[str], schema: StructType, change: Callable[[DataFrame], DataFrame], staging: str
+) -> None:
+    """Replace each file by what ``change`` makes of its rows; ``change`` must keep the column ``_file``.
+
+    The new files are written aside and then take the old ones' places one by one, so a run that stops
+    leaves every file either old or new.
+    """
+    files = list(files)
+    stored = spark.read.schema(schema).parquet(*[plain_path(spark, f) for f in files])
+    changed = change(stored.withColumn("_file", F.md5(F.col("_metadata.file_path").cast("binary"))))
+    changed.repartition("_file").write.partitionBy("_file").parquet(f"{staging}/changed")  # one file for each
+    names = spark.createDataFrame([(f,) for f in files], "file string").select("file", F.md5(F.col("file").cast("binary")).alias("name"))
+    for number, row in enumerate(names.collect()):
+        folder = f"{staging}/changed/_file={row.name}"
+        if not path_exists(spark, folder):  # nothing is left of this file
+            folder = f"{staging}/empty-{number}"
+            spark.createDataFrame([], schema).coalesce(1).write.parquet(folder)
+        put_in_place(spark, file_in(spark, folder), row.file)
