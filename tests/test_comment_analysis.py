@@ -34,6 +34,12 @@ def test_audiences_are_compared_in_blocks_of_any_size(spark, block):
     assert got == want
 
 
+def test_pairs_of_channels_are_counted_where_they_arise(spark):
+    rows = [(c, f"{n}{c}", "hi", n, 1) for n in ("Ann", "Bob") for c in "abc"]
+    plan = channel_audience_overlap(_comments(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("Exchange")
+
+
 def test_codes_stand_for_commenters_and_need_the_secret(spark, scratch):
     texts = ["thanks @ann and me@mail.example!", "no mail\n here  ", "(@x),@y a@", "@", "", None, "word" * 50_000 + " @a"]
     rows = [("c", f"k{i}", t, a, 1) for i, (t, a) in enumerate(zip(texts, ["Ann", " ANN ", "Bob", " ", None, "bob", "Ann"]))]
