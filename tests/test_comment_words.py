@@ -4,7 +4,9 @@ import datetime as dt
 import random
 import re
 
-from vidlake.operators.comment_words import spam_campaigns
+import pytest
+
+from vidlake.operators.comment_words import similar_word_sets, spam_campaigns, word_sets_to_compare
 
 SCHEMA = "comment_id string, author string, video_id string, text string, published_at timestamp"
 
@@ -48,3 +50,25 @@ def test_campaigns_equal_a_comparison_of_all_pairs(spark):
 
 def test_no_comments_no_campaigns(spark):
     assert spam_campaigns(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_sets_with_a_few_common_words_are_not_compared(spark):
+    sets = [(i, ["sale", "today", "shop", *(f"w{i}-{j}" for j in range(7))]) for i in range(200)]
+    sets.append((200, [*sets[0][1][:-1], "other"]))
+    pairs = word_sets_to_compare(spark.createDataFrame(sets, "set_id long, words array<string>")).collect()
+    assert [tuple(p) for p in pairs] == [(0, 200)]
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_similar_sets_of_all_sizes_are_linked(spark, percent):
+    rng = random.Random(percent)
+    words = [f"w{i}" for i in range(400)]
+    sets = []
+    for size in (1, 2, 3, 4, 5, 6, 9, 10, 14, 17, 28, 34, 35, 42, 49, 50, 60) + ((109, 110, 135) if percent == 80 else ()):
+        text = rng.sample(words, size)
+        for changes in (0, size // 10, size // 9, size // 5, size // 4):
+            sets.append(text[changes:])
+            sets.append(text[changes:] + rng.sample(sorted(set(words) - set(text)), changes))
+    found = similar_word_sets(spark.createDataFrame(list(enumerate(sets)), "set_id long, words array<string>"), percent).collect()
+    pairs = [(a, b, set(sets[a]), set(sets[b])) for b in range(len(sets)) for a in range(b)]
+    assert sorted(map(tuple, found)) == sorted((a, b) for a, b, x, y in pairs if 100 * len(x & y) >= percent * len(x | y))

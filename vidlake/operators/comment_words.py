@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import comb
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.functions.parsing import author_key, has_author_key, utc_day
@@ -13,6 +15,8 @@ from vidlake.session import fresh_work_dir, stored
 
 DAY = ["channel_id", "posted_date"]
 COMMON_WORDS = 256
+MOST_WORDS_IN_KEY = 4
+MOST_KEYS = 256  # of a set, where keys join more than one word
 
 
 def trending_words(comments: DataFrame, k: int = 10) -> DataFrame:
@@ -39,32 +43,64 @@ def trending_words(comments: DataFrame, k: int = 10) -> DataFrame:
                       (F.col("_rise") / (F.col("n") * F.col("before"))).alias("rise"))
 
 
-def similar_word_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
-    """Links (a, b) between all ``sets`` (set_id, words) that share ``percent`` of their words or more.
+def _words_in_key(size: Column, percent: int) -> Column:
+    """How many common words a key joins for sets of this size: as many as leave the set few keys."""
+    needed = F.ceil(size * percent / 100).cast("int")
+    most = F.lit(1)
+    for k in range(2, MOST_WORDS_IN_KEY + 1):
+        spare = max(e for e in range(MOST_KEYS) if comb(e + k, k) <= MOST_KEYS)
+        most = F.when(size - needed <= spare, k).otherwise(most)
+    return F.least(most, F.greatest(needed, F.lit(1)))
+
+
+def _keys(hashes: Column, k: int) -> Column:
+    """One hash for every choice of ``k`` of the words, in their order."""
+    chosen = F.array(F.struct(F.lit(0).alias("at"), F.lit(k).cast("long").alias("key")))
+    for _ in range(k):
+        chosen = F.flatten(F.transform(chosen, lambda c: F.transform(
+            F.slice(hashes, c["at"] + 1, F.size(hashes)), lambda h, i: F.struct((c["at"] + i + 1).alias("at"), F.xxhash64(c["key"], h).alias("key")))))
+    return chosen["key"]
+
 
-    With the words of every set in one order, two such sets share a word among the first few of each, so
-    only sets with a common word there are compared.  The most common words are put last, which
-    keeps them out of those places; the result is the same in any order.
+def word_sets_to_compare(sets: DataFrame, percent: int = 80) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (set_id, words) among which are all that share ``percent`` of their words or more.
+
+    With the words of every set in one order, the first k words that two such sets share are among the
+    first few of each: at most k more than a set can have without the other.  So only sets that
+    have k words in common there are compared, which few others do, however many sets use each word.
+    The most common words are put last, which keeps them out of those places; the result is the same in any order.
     """
     counts = sets.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     common = [r.word for r in counts.orderBy(F.col("n").desc(), "word").limit(COMMON_WORDS).collect()][::-1]
     places = F.array(*map(F.lit, common)) if common else F.array().cast("array<string>")
-    ordered = F.array_sort(F.transform("words", lambda w: F.struct(F.array_position(places, w).alias("place"), F.xxhash64(w).alias("hash"), w.alias("word"))))
-    size = F.size("words")
-    needed = F.ceil(size * percent / 100)
-    sorted_sets = sets.select("set_id", F.col("words"), size.alias("size"), F.slice(ordered["word"], 1, (size - needed + 1).cast("int")).alias("first"))
-    keyed = sorted_sets.select("set_id", "words", "size", F.posexplode("first").alias("pos", "word"))
+    ordered = F.array_sort(F.transform("words", lambda w: F.struct(F.array_position(places, w).alias("place"), F.xxhash64(w).alias("hash"))))
+    size = F.col("size")
+    needed = F.ceil(size * percent / 100).cast("int")
+    sized = sets.select("set_id", F.size("words").alias("size"), ordered["hash"].alias("hashes")).where("size > 0")
+    # Two sets use the keys of the smaller one's size, so a set has keys for all sizes down to the least that can be like it.
+    ks = F.array_distinct(F.transform(F.sequence(F.greatest(needed, F.lit(1)), size), lambda n: _words_in_key(n, percent)))
+    sized = sized.select("set_id", "size", "hashes", F.explode(ks).alias("k"))
+    first = F.slice("hashes", 1, size - needed + F.col("k"))
+    sized = sized.select("set_id", "size", "k", first.alias("first"))
+    keys = F.lit(None).cast("array<bigint>")
+    for k in range(1, MOST_WORDS_IN_KEY + 1):
+        keys = F.when(F.col("k") == k, _keys(F.col("first"), k)).otherwise(keys)
+    keyed = sized.select("set_id", "size", F.explode(keys).alias("key"))
     a, b = keyed.alias("a"), keyed.alias("b")
-    # From the shared word on, no more words can be common than the shorter rest has.
-    both = F.col("a.size") + F.col("b.size")
-    possible = F.least(F.col("a.pos"), F.col("b.pos")) + F.least(F.col("a.size") - F.col("a.pos"), F.col("b.size") - F.col("b.pos"))
-    shared = F.size(F.array_intersect("a.words", "b.words"))
-    alike = (
-        (F.col("a.word") == F.col("b.word")) & (F.col("a.set_id") < F.col("b.set_id"))
+    near = (
+        (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id"))
         & (F.col("a.size") * 100 >= F.col("b.size") * percent) & (F.col("b.size") * 100 >= F.col("a.size") * percent)
-        & (possible * (100 + percent) >= both * percent) & (shared * (100 + percent) >= both * percent)
     )
-    return a.join(b, alike).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    return a.join(b, near).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+
+
+def similar_word_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
+    """Links (a, b) between all ``sets`` (set_id, words) that share ``percent`` of their words or more."""
+    pairs = word_sets_to_compare(sets, percent)
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("words").alias(f"words_{side}")), side)
+    shared, both = F.size(F.array_intersect("words_a", "words_b")), F.size("words_a") + F.size("words_b")
+    return pairs.where(shared * (100 + percent) >= both * percent).select("a", "b")
 
 
 def spam_campaigns(comments: DataFrame, min_words: int = 6, percent: int = 80) -> DataFrame:
